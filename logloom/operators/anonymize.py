@@ -13,13 +13,13 @@ against the full name. The work grows with the text, not with text times diction
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.sources.logfiles import number_in_order
 
 # Longest prefix used as the join key between names and text grams.
-KEY_CHARS = 4
+KEY_CHARS = 3
 # Dictionaries with at most this many rows are broadcast to the gram scan.
 BROADCAST_MAX_ROWS = 2_000_000
 # Pseudonym text: this prefix followed by the user's ordinal.
@@ -29,13 +29,13 @@ PSEUDONYM_PREFIX = "user-"
 def user_ordinals(starts: DataFrame) -> DataFrame:
     """``host, ordinal, user_name``: each host's non-empty names in byte order, from 0.
 
-    Numbering runs in chunks of names sharing their first two characters, and chunk offsets come
-    from a prefix sum over chunk sizes, so a host with very many users is spread over many tasks.
+    The window sorts the distinct users of one host, so its size is bounded by the user
+    population of that host, never by the number of its lines.
     """
-    users = (starts.where(F.col("user_name") != "").select("host", "user_name").distinct()
-             .withColumn("_chunk", F.substring("user_name", 1, 2)))
-    numbered = number_in_order(users, "host", ["_chunk"], "user_name")
-    return numbered.select("host", (F.col("position") - 1).alias("ordinal"), "user_name")
+    users = starts.where(F.col("user_name") != "").select("host", "user_name").distinct()
+    w = Window.partitionBy("host").orderBy("user_name")
+    return users.select("host", (F.row_number().over(w) - 1).cast("bigint").alias("ordinal"),
+                        "user_name")
 
 
 def pseudonym_map(starts: DataFrame) -> DataFrame:
@@ -79,17 +79,26 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     texts.
     """
     keys = _dictionary_keys(dictionary)
-    stats = keys.agg(F.count("*").alias("n"), F.collect_set("klen").alias("klens")).first()
+    stats = keys.agg(F.count("*").alias("n"), F.collect_set("klen").alias("klens"),
+                     F.collect_set(F.substring("user_name", 1, 1)).alias("firsts")).first()
     if not stats or stats["n"] == 0:
         return texts.sparkSession.createDataFrame(
             [], f"{key} bigint, pos int, nlen int, user_name string, ordinal bigint, "
                 "pseudonym string")
     klens = sorted(stats["klens"])
+    # Only positions whose character starts some name can start a match; the set of first
+    # characters is bounded by the alphabet, whatever the size of the dictionary.
     positions = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    grams = texts.select(key, "host", text, F.explode(positions).alias("pos"))
-    grams = grams.select(key, "host", text, "pos", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("klen"), F.substring(text, F.col("pos"), F.lit(k)).alias("gram"))
-        for k in klens])).alias("g")).select(key, "host", text, "pos", "g.klen", "g.gram")
+    grams = (texts.select(key, "host", text, F.explode(positions).alias("pos"))
+             .where(F.substring(F.col(text), F.col("pos"), F.lit(1)).isin(sorted(stats["firsts"]))))
+    if len(klens) == 1:
+        grams = grams.select(key, "host", text, "pos", F.lit(klens[0]).alias("klen"),
+                             F.substring(text, F.col("pos"), F.lit(klens[0])).alias("gram"))
+    else:
+        grams = grams.select(key, "host", text, "pos", F.explode(F.array(*[
+            F.struct(F.lit(k).alias("klen"),
+                     F.substring(text, F.col("pos"), F.lit(k)).alias("gram"))
+            for k in klens])).alias("g")).select(key, "host", text, "pos", "g.klen", "g.gram")
     check: Column = F.substring(F.col(text), F.col("pos"), F.col("nlen")) == F.col("user_name")
     out = [key, "pos", "nlen", "user_name", "ordinal", "pseudonym"]
     if stats["n"] <= broadcast_max_rows:

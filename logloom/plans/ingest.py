@@ -68,3 +68,5 @@ def write_host_log_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     expected = number_in_order(lines, "host", ["source_id", "file_name"], ["line_no", "line_id"])
     return (back.join(expected.select("host", "position", "line_id"), ["host", "position"])
             .select("host", "line_id", "line"))
+
+LOG_STREAM_INGEST_SQL = LOG_INGEST_SQL.replace("l.source_id, s.source_path,", "l.source_id,")

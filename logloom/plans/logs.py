@@ -468,3 +468,87 @@ def log_lines_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = load_logs(spark, tables_dir, with_path=True)
     return logs.select("line_id", "host", "source_id", "source_path", "file_name", "line_no",
                        "line", "received_at").distinct()
+
+
+_TIMED_STARTS_SQL = f""",
+tstarts AS (
+  SELECT line_id, host, regexp_extract(line, '(?i)of user (\\S+?)\\.?\\s*$', 1) AS user_name,
+         {_EVENT_TIME_SQL} AS ts
+  FROM ln
+  WHERE contains(lower(line), 'systemd: starting session ')
+    AND regexp_matches(line, '(?i)of user (\\S+?)\\.?\\s*$'))
+"""
+
+_TIMED_ERRORS_SQL = f""",
+terrs AS (
+  SELECT line_id, host, {_EVENT_TIME_SQL} AS ts FROM ln WHERE contains(lower(line), 'error'))
+"""
+
+LATE_LINES_PER_HOST_SQL = "WITH" + _BASE_SQL.replace(
+    "SELECT DISTINCT l.line_id, s.host, l.line",
+    "SELECT DISTINCT l.line_id, s.host, l.line, l.received_at") + f""",
+d AS (SELECT host, epoch_us(received_at) - epoch_us({_EVENT_TIME_SQL}) AS delay_us FROM ln)
+SELECT host, count(*) AS n_late, CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d WHERE delay_us > 3600000000 GROUP BY host
+"""
+
+ERROR_BURST_WINDOWS_SQL = "WITH" + _BASE_SQL + _TIMED_ERRORS_SQL + """
+SELECT host, to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start, count(*) AS n_errors
+FROM terrs WHERE ts IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+DAILY_ERROR_ANOMALIES_SQL = "WITH" + _BASE_SQL + _TIMED_ERRORS_SQL + """,
+d AS (SELECT host, CAST(ts AS DATE) AS day, count(*) AS n_errors FROM terrs
+      WHERE ts IS NOT NULL AND CAST(ts AS DATE) BETWEEN DATE '2026-03-01' AND DATE '2026-03-30'
+      GROUP BY 1, 2),
+s AS (SELECT host, sum(n_errors) / 30.0 AS mean,
+             sqrt(greatest(sum(n_errors * n_errors) / 30.0 - (sum(n_errors) / 30.0) ^ 2, 0)) AS std
+      FROM d GROUP BY host)
+SELECT d.host, d.day, d.n_errors, s.mean, s.std FROM d JOIN s ON d.host = s.host
+WHERE s.std > 0 AND d.n_errors > s.mean + 3 * s.std
+"""
+
+HOURLY_SESSION_STARTS_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + """
+SELECT host, date_trunc('hour', ts) AS hour, count(*) AS n_starts,
+       count(DISTINCT user_name) AS n_users
+FROM tstarts WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+SUDO_COMMANDS_SQL = "WITH" + _BASE_SQL + r"""
+SELECT host, regexp_extract(line, 'sudo: (\S+) : .*COMMAND=(.*)$', 1) AS user_name,
+       regexp_replace(regexp_extract(line, 'sudo: (\S+) : .*COMMAND=(.*)$', 2), '\s+$', '')
+         AS command,
+       count(*) AS n
+FROM ln WHERE regexp_matches(line, 'sudo: (\S+) : .*COMMAND=(.*)$') GROUP BY 1, 2, 3
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + r""",
+su AS (SELECT regexp_extract(line, 'su: \(to (\S+?)\) (\S+) on ', 2) AS user_name,
+              count(*) AS n_su
+       FROM ln WHERE regexp_matches(line, 'su: \(to (\S+?)\) (\S+) on ') GROUP BY 1),
+p AS (SELECT user_name, count(DISTINCT host) AS n_hosts, count(*) AS n_sessions,
+             min(ts) AS first_session, max(ts) AS last_session FROM tstarts GROUP BY 1)
+SELECT p.*, coalesce(su.n_su, 0) AS n_su FROM p LEFT JOIN su ON p.user_name = su.user_name
+"""
+
+NEW_USERS_PER_DAY_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + """,
+f AS (SELECT user_name, min(ts) AS first_ts FROM tstarts WHERE ts IS NOT NULL GROUP BY 1)
+SELECT CAST(first_ts AS DATE) AS day, count(*) AS n_new_users FROM f GROUP BY 1
+"""
+
+LOGIN_VISITS_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + """,
+g AS (SELECT host, user_name, ts,
+             CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS nv
+      FROM tstarts WHERE ts IS NOT NULL
+      WINDOW w AS (PARTITION BY host, user_name ORDER BY ts)),
+v AS (SELECT *, sum(nv) OVER (PARTITION BY host, user_name ORDER BY ts
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vid FROM g)
+SELECT host, user_name, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS n_starts
+FROM v GROUP BY host, user_name, vid
+"""
+
+ERROR_WINDOWS_SQL = "WITH" + _BASE_SQL + _TIMED_ERRORS_SQL + """
+SELECT host, to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start, count(*) AS n_errors
+FROM terrs WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

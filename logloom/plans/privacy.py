@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import anonymize as A
 from logloom.operators import errors, sessions
-from logloom.session import job_dir
+from logloom.session import ensure_checkpoint_dir, job_dir
 from logloom.sources.logfiles import write_host_logs
 from logloom.sources.tables import load_logs
 
@@ -20,7 +20,13 @@ def _texts(logs: DataFrame) -> DataFrame:
 
 
 def _dictionary(logs: DataFrame) -> DataFrame:
-    return A.pseudonym_map(sessions.session_starts(logs, case_sensitive=True))
+    """The per-host pseudonym dictionary, checkpointed to the shared folder.
+
+    It is read twice (sized, then broadcast or joined), so it is computed once and its lineage
+    cut; a lost executor then re-reads the checkpoint instead of rescanning the logs.
+    """
+    ensure_checkpoint_dir(logs.sparkSession)
+    return A.pseudonym_map(sessions.session_starts(logs, case_sensitive=True)).checkpoint()
 
 
 def user_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
