@@ -119,17 +119,18 @@ def event_time(line: ColumnOrName) -> Column:
     """Event time from the syslog prefix (first 15 characters), in ``LOG_YEAR``, UTC.
 
     Null when the prefix is not 'Mon dd HH:MM:SS' with a space-padded day, or names a date that
-    does not exist (such as Feb 30).
+    does not exist (such as Feb 30). One anchored pattern test validates the prefix; its fields
+    then sit at fixed positions.
     """
     c = _col(line)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, SYSLOG_TIME_PATTERN, i)
+    def field(start: int, length: int) -> Column:
+        return F.substring(c, start, length)
 
-    month = ((F.instr(F.lit(MONTHS), part(1)) + 2) / 3).cast("int")
+    month = ((F.instr(F.lit(MONTHS), field(1, 3)) + 2) / 3).cast("int")
     ts = F.try_make_timestamp(
-        F.lit(LOG_YEAR), month, F.trim(part(2)).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("decimal(8,6)"), F.lit("UTC"))
+        F.lit(LOG_YEAR), month, F.trim(field(5, 2)).cast("int"), field(8, 2).cast("int"),
+        field(11, 2).cast("int"), field(14, 2).cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(c.rlike(SYSLOG_TIME_PATTERN), ts)
 
 

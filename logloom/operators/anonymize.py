@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import materialize
 from logloom.sources.logfiles import number_in_order
 
 # Longest prefix used as the join key between names and text grams.
@@ -164,8 +165,10 @@ def anonymize_first_match(texts: DataFrame, dictionary: DataFrame, text: str = "
 
     Names other than the chosen one stay in clear text (they leak), and a name that is a prefix
     of a longer one cuts that longer name apart. Kept for comparison with the default rule.
+    The first step's output is written once to the shared folder, since both the unchanged
+    lines and the second step read it.
     """
-    once = _first_match_step(texts, dictionary, text, key)
+    once = materialize(_first_match_step(texts, dictionary, text, key), "first-match-step")
     needs_second = F.col(text).contains("su:")
     again = _first_match_step(once.where(needs_second), dictionary, text, key)
     return once.where(~needs_second).unionByName(again)

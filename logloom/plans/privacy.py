@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import anonymize as A
 from logloom.operators import errors, sessions
-from logloom.session import ensure_checkpoint_dir, job_dir
+from logloom.session import job_dir, materialize
 from logloom.sources.logfiles import write_host_logs
 from logloom.sources.tables import load_logs
 
@@ -20,13 +20,13 @@ def _texts(logs: DataFrame) -> DataFrame:
 
 
 def _dictionary(logs: DataFrame) -> DataFrame:
-    """The per-host pseudonym dictionary, checkpointed to the shared folder.
+    """The per-host pseudonym dictionary, written once to the shared folder.
 
-    It is read twice (sized, then broadcast or joined), so it is computed once and its lineage
-    cut; a lost executor then re-reads the checkpoint instead of rescanning the logs.
+    It is read more than once (sized, then broadcast or joined), so it is computed a single
+    time; a lost executor then re-reads the files instead of rescanning the logs.
     """
-    ensure_checkpoint_dir(logs.sparkSession)
-    return A.pseudonym_map(sessions.session_starts(logs, case_sensitive=True)).checkpoint()
+    return materialize(A.pseudonym_map(sessions.session_starts(logs, case_sensitive=True)),
+                       "pseudonyms")
 
 
 def user_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def anonymize_and_write_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     The output folder is stable below the shared folder, so a rerun replaces the folders of the
     hosts it writes. The dictionary is never written.
     """
-    rewritten = anonymized_lines(spark, tables_dir)
+    rewritten = materialize(anonymized_lines(spark, tables_dir), "anonymized-lines")
     write_host_logs(rewritten, job_dir(spark, "anonymized-logs"))
     return rewritten.select("host", "line_id", "line")
 

@@ -20,7 +20,7 @@ from logloom.streaming import ratings as RS
 def log_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream log lines into the host-labelled line table, one row per line_id."""
     out = run_dir(spark, "line-stream")
-    stream = S.read_line_stream(spark, tables_dir, "log_lines.parquet")
+    stream = S.read_table_stream(spark, tables_dir, "log_lines")
     S.ingest_line_stream(stream, read_table(spark, tables_dir, "log_sources"), out + "/table",
                          out + "/checkpoint")
     return spark.read.parquet(out + "/table")
@@ -29,7 +29,7 @@ def log_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session starts per user and host, maintained over the line stream."""
     out = run_dir(spark, "session-stream")
-    stream = S.read_line_stream(spark, tables_dir, "log_lines.parquet")
+    stream = S.read_table_stream(spark, tables_dir, "log_lines")
     S.stream_session_counts(stream, read_table(spark, tables_dir, "log_sources"),
                             out + "/deltas", out + "/checkpoint")
     return S.read_delta_table(spark, out + "/deltas", ["host", "user_name"], "n_sessions")
@@ -38,7 +38,7 @@ def streaming_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_error_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error lines per host and ten-minute event window, maintained over the line stream."""
     out = run_dir(spark, "error-window-stream")
-    stream = S.read_line_stream(spark, tables_dir, "log_lines.parquet")
+    stream = S.read_table_stream(spark, tables_dir, "log_lines")
     S.stream_error_windows(stream, read_table(spark, tables_dir, "log_sources"),
                            out + "/deltas", out + "/checkpoint")
     return S.read_delta_table(spark, out + "/deltas", ["host", "window_start"], "n_errors")
@@ -47,7 +47,7 @@ def streaming_error_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Login visits per user and host, maintained over the line stream."""
     out = run_dir(spark, "visit-stream")
-    stream = S.read_line_stream(spark, tables_dir, "log_lines.parquet")
+    stream = S.read_table_stream(spark, tables_dir, "log_lines")
     S.stream_user_visits(stream, read_table(spark, tables_dir, "log_sources"),
                          out + "/visits", out + "/checkpoint")
     return S.read_visit_table(spark, out + "/visits")
@@ -56,7 +56,7 @@ def streaming_user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream rating lines into the ratings table and the quarantine; return the ratings."""
     out = run_dir(spark, "rating-stream")
-    stream = S.read_line_stream(spark, tables_dir, "rating_lines.parquet")
+    stream = S.read_table_stream(spark, tables_dir, "rating_lines")
     RS.ingest_rating_stream(stream, out + "/ratings", out + "/quarantine", out + "/checkpoint")
     return spark.read.parquet(out + "/ratings")
 
@@ -66,6 +66,6 @@ def streaming_predicted_ratings(spark: SparkSession, tables_dir: str) -> DataFra
     ensure_checkpoint_dir(spark)
     _, model_path, _ = fit_and_save(spark, tables_dir)
     out = run_dir(spark, "score-stream")
-    stream = S.read_line_stream(spark, tables_dir, "score_requests.parquet")
+    stream = S.read_table_stream(spark, tables_dir, "score_requests")
     RS.score_request_stream(stream, model_path, out + "/scores", out + "/checkpoint")
     return spark.read.parquet(out + "/scores")

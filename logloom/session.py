@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,3 +37,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """The stable folder of ``job`` below the shared folder (reruns write to the same place)."""
     return f"{shared_dir(spark)}/logloom/{job}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and return a reader of it.
+
+    Used where a result is read more than once: it is computed a single time, later readers
+    start from files every executor can reach, and a lost executor never forces the upstream
+    work to run again.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -34,14 +34,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_STORE)
 
 
-def read_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_glob`` as log-line rows."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet table ``name`` of a folder of tables, as its files arrive.
+
+    A table stored as a folder of part files is streamed from that folder; a table stored as a
+    single file is streamed from its parent folder with a file-name filter.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    single_file = any(f.rstrip("/").endswith(f"/{name}.parquet") for f in batch.inputFiles())
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def unique_labelled(stream: DataFrame, sources: DataFrame) -> DataFrame:
