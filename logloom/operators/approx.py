@@ -86,8 +86,12 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.01,
     Each task summarises its rows with at most ``capacity`` counters; the summaries are summed
     per item after a shuffle of at most ``capacity + 1`` rows per task. The summed estimate is
     low by at most N/(capacity+1) over N rows, so with the cut at ``support`` minus that error
-    every item at or above ``support`` is reported, and no item below the cut can pass.
+    every item at or above ``support`` is reported, and no item below the cut can pass. With
+    ``capacity + 1 >= 2/support`` the cut is at least half the support and every estimate is
+    within half the support of the true count.
     """
+    if capacity + 1 < 2 / support:
+        raise ValueError("capacity must be at least 2/support - 1 for the error bound to hold")
     summaries = df.select(column).mapInPandas(_partition_summaries(column, capacity),
                                               _SUMMARY_SCHEMA)
     merged = summaries.groupBy("item").agg(F.sum("count").alias("n"), F.sum("rows").alias("r"))
