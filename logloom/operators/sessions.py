@@ -120,3 +120,28 @@ def users_on_both_hosts(logs: DataFrame, host_a: str, host_b: str) -> DataFrame:
     b = session_starts(logs.where(F.col("host") == host_b), case_sensitive=False)
     return (a.select("user_name").distinct()
             .join(b.select("user_name").distinct(), "user_name", "left_semi"))
+
+
+def case_variant_users(starts: DataFrame) -> DataFrame:
+    """``folded_name, variants, n_sessions`` for names that differ only in letter case.
+
+    'Kalo' and 'kalo' are different users to every other report; listing them together shows
+    identities that were probably meant to be one. Variants are byte-sorted.
+    """
+    per_name = starts.groupBy("user_name").agg(F.count("*").alias("n"))
+    return (per_name.groupBy(F.lower("user_name").alias("folded_name"))
+            .agg(F.sort_array(F.collect_list("user_name")).alias("variants"),
+                 F.sum("n").cast("bigint").alias("n_sessions"))
+            .where(F.size("variants") >= 2))
+
+
+def users_on_every_host(pairs: DataFrame) -> DataFrame:
+    """``user_name, n_hosts`` for users with session starts on every host that has any.
+
+    Such accounts (root, deploy, backup and monitoring users) are shared service identities
+    rather than people.
+    """
+    n_hosts = pairs.select("host").distinct().agg(F.count("*").alias("all_hosts"))
+    per_user = pairs.groupBy("user_name").agg(F.count("*").alias("n_hosts"))
+    return (per_user.join(n_hosts, per_user["n_hosts"] == n_hosts["all_hosts"], "left_semi")
+            .select("user_name", "n_hosts"))

@@ -552,3 +552,27 @@ ERROR_WINDOWS_SQL = "WITH" + _BASE_SQL + _TIMED_ERRORS_SQL + """
 SELECT host, to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start, count(*) AS n_errors
 FROM terrs WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def case_variant_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session users whose names differ only in letter case."""
+    return sessions.case_variant_users(sessions.session_starts(load_logs(spark, tables_dir)))
+
+
+CASE_VARIANT_USERS_SQL = "WITH" + _BASE_SQL + """,
+n AS (SELECT user_name, count(*) AS n FROM starts GROUP BY user_name)
+SELECT lower(user_name) AS folded_name, list_sort(list(user_name)) AS variants,
+       sum(n) AS n_sessions
+FROM n GROUP BY lower(user_name) HAVING count(*) >= 2
+"""
+
+
+def users_on_every_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session users seen on every host that has session starts (shared service accounts)."""
+    return sessions.users_on_every_host(_pairs(spark, tables_dir))
+
+
+USERS_ON_EVERY_HOST_SQL = "WITH" + _BASE_SQL + """
+SELECT user_name, count(DISTINCT host) AS n_hosts FROM starts GROUP BY user_name
+HAVING count(DISTINCT host) = (SELECT count(DISTINCT host) FROM starts)
+"""

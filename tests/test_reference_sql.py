@@ -52,6 +52,8 @@ CASES = {
     "new_users_per_day": (logs.new_users_per_day, logs.NEW_USERS_PER_DAY_SQL),
     "login_visits": (logs.login_visits, logs.LOGIN_VISITS_SQL),
     "host_labels": (logs.host_labels, logs.HOST_LABELS_SQL),
+    "case_variant_users": (logs.case_variant_users, logs.CASE_VARIANT_USERS_SQL),
+    "users_on_every_host": (logs.users_on_every_host, logs.USERS_ON_EVERY_HOST_SQL),
     "log_ingest": (ingest.log_ingest, ingest.LOG_INGEST_SQL),
     "user_ordinals": (privacy.user_ordinals, privacy.USER_ORDINALS_SQL),
     "pseudonym_map": (privacy.pseudonym_map, privacy.PSEUDONYM_MAP_SQL),
