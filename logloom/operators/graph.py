@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.session import materialize
+
 
 def user_host_components(pairs: DataFrame, max_iterations: int = 50) -> DataFrame:
     """``kind, name, component`` for every user and host linked by ``user_name, host`` pairs.
 
     ``component`` is the byte-wise smallest host label reachable from the node. Each round
     gives every user the smallest label among its hosts and every host the smallest label among
-    its users; rounds stop when no label changes. Labels are checkpointed each round so the
-    lineage stays one round long, and a lost executor only repeats the current round.
+    its users; rounds stop when no label changes. Edges and each round's labels are written to
+    the shared folder, so the lineage stays one round long and a lost executor only repeats the
+    current round.
     """
-    edges = pairs.select("user_name", "host").distinct().checkpoint()
+    edges = materialize(pairs.select("user_name", "host").distinct(), "graph-edges")
     hosts = edges.select("host").distinct().withColumn("label", F.col("host"))
     for _ in range(max_iterations):
         users = (edges.join(hosts, "host").groupBy("user_name")
                  .agg(F.min("label").alias("label")))
-        new_hosts = (edges.join(users, "user_name").groupBy("host")
-                     .agg(F.min("label").alias("label"))).checkpoint()
+        new_hosts = materialize(edges.join(users, "user_name").groupBy("host")
+                                .agg(F.min("label").alias("label")), "graph-labels")
         changed = (new_hosts.join(hosts.withColumnRenamed("label", "old"), "host")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         hosts = new_hosts

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logloom.operators import approx, errors, graph, sessions
 from logloom.operators.sessions import zero_fill
-from logloom.session import ensure_checkpoint_dir
 from logloom.sources.tables import load_hosts, load_logs, unique_lines
 
 # Seed of the repeatable one-percent line sample.
@@ -48,6 +47,5 @@ def approx_top_error_messages(spark: SparkSession, tables_dir: str,
 
 def user_host_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of users and hosts linked by session starts."""
-    ensure_checkpoint_dir(spark)
     pairs = sessions.user_host_pairs(sessions.session_starts(load_logs(spark, tables_dir)))
     return graph.user_host_components(pairs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import anonymize as A
@@ -20,13 +21,15 @@ def _texts(logs: DataFrame) -> DataFrame:
 
 
 def _dictionary(logs: DataFrame) -> DataFrame:
-    """The per-host pseudonym dictionary, written once to the shared folder.
+    """The per-host pseudonym dictionary, kept in executor storage while the job runs.
 
-    It is read more than once (sized, then broadcast or joined), so it is computed a single
-    time; a lost executor then re-reads the files instead of rescanning the logs.
+    It is read more than once (sized, then broadcast or joined), so it is computed once and
+    persisted. It is deliberately not written to the shared folder: the map undoes the
+    pseudonyms, so it never lands on storage next to the anonymised output. A lost executor
+    recomputes its part from the logs.
     """
-    return materialize(A.pseudonym_map(sessions.session_starts(logs, case_sensitive=True)),
-                       "pseudonyms")
+    return A.pseudonym_map(sessions.session_starts(logs, case_sensitive=True)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def user_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -212,9 +212,10 @@ def approx_distinct_raters_per_item(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def fit_and_save(spark: SparkSession, tables_dir: str) -> tuple[ALSModel, str, DataFrame]:
-    """Fit the rank-10 model on all valid ratings and save it; returns (model, path, ratings)."""
+    """Parse and quarantine the rating lines, fit the rank-10 model on the valid ratings and
+    save it; returns (model, model path, ratings table)."""
     ensure_checkpoint_dir(spark)
-    ratings = load_ratings(spark, tables_dir)
+    ratings = parsed_ratings(spark, tables_dir)
     model = recommend.train_als(ratings)
     path = run_dir(spark, "als-model")
     model.save(path)
