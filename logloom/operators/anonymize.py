@@ -148,9 +148,11 @@ def anonymize_longest(texts: DataFrame, dictionary: DataFrame, text: str = "line
     return joined.withColumn(text, rewritten).drop("_hits")
 
 
-def _first_match_step(texts: DataFrame, dictionary: DataFrame, text: str, key: str) -> DataFrame:
+def _first_match_step(texts: DataFrame, dictionary: DataFrame, text: str, key: str,
+                      hits: DataFrame | None = None) -> DataFrame:
     """One step of the first-match rule: replace all occurrences of the lowest-ordinal name."""
-    hits = find_names(texts, dictionary, text, key)
+    if hits is None:
+        hits = find_names(texts, dictionary, text, key)
     first = hits.groupBy(key).agg(F.min_by(F.struct("user_name", "pseudonym"), "ordinal")
                                   .alias("_first"))
     joined = texts.join(first, key, "left")
@@ -160,32 +162,40 @@ def _first_match_step(texts: DataFrame, dictionary: DataFrame, text: str, key: s
 
 
 def anonymize_first_match(texts: DataFrame, dictionary: DataFrame, text: str = "line",
-                          key: str = "line_id") -> DataFrame:
+                          key: str = "line_id", hits: DataFrame | None = None) -> DataFrame:
     """The original rule: replace only the lowest-ordinal name found, again if 'su:' remains.
 
     Names other than the chosen one stay in clear text (they leak), and a name that is a prefix
     of a longer one cuts that longer name apart. Kept for comparison with the default rule.
     The first step's output is written once to the shared folder, since both the unchanged
-    lines and the second step read it.
+    lines and the second step read it. ``hits`` may pass in :func:`find_names` results for
+    ``texts`` that were already computed.
     """
-    once = materialize(_first_match_step(texts, dictionary, text, key), "first-match-step")
+    once = materialize(_first_match_step(texts, dictionary, text, key, hits), "first-match-step")
     needs_second = F.col(text).contains("su:")
     again = _first_match_step(once.where(needs_second), dictionary, text, key)
     return once.where(~needs_second).unionByName(again)
 
 
 def leaked_names(original: DataFrame, rewritten: DataFrame, dictionary: DataFrame,
-                 text: str = "line", key: str = "line_id") -> DataFrame:
+                 text: str = "line", key: str = "line_id",
+                 hits: DataFrame | None = None) -> DataFrame:
     """``key, host, leaked``: known names of a line still readable after its rewrite.
 
     A name leaks when it occurred in the original text and still occurs in the rewritten text
     outside the pseudonyms ``user-<digits>`` (the pseudonyms are masked before searching).
+    ``hits`` may pass in :func:`find_names` results for ``original``.
+
+    A rewrite step replaces every occurrence of its chosen name, so a line can only leak a name
+    if its original text held at least two different names; only those lines are searched again.
     """
-    before = find_names(original, dictionary, text, key).select(key, "user_name").distinct()
-    masked = rewritten.select(key, "host", F.regexp_replace(
+    if hits is None:
+        hits = find_names(original, dictionary, text, key)
+    before = hits.select(key, "user_name").distinct()
+    several = before.groupBy(key).agg(F.count("*").alias("_n")).where("_n >= 2").select(key)
+    masked = rewritten.join(several, key, "left_semi").select(key, "host", F.regexp_replace(
         F.col(text), PSEUDONYM_PREFIX + "[0-9]+", "\u0000").alias(text))
-    candidates = masked.join(before.select(key).distinct(), key, "left_semi")
-    after = find_names(candidates, dictionary, text, key).select(key, "user_name").distinct()
+    after = find_names(masked, dictionary, text, key).select(key, "user_name").distinct()
     leaks = after.join(before, [key, "user_name"], "inner")
     return (leaks.groupBy(key).agg(F.sort_array(F.collect_list("user_name")).alias("leaked"))
             .join(rewritten.select(key, "host"), key))

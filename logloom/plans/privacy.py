@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import anonymize as A
+from logloom.functions.text import is_error_line
 from logloom.operators import errors, sessions
 from logloom.session import job_dir, materialize
 from logloom.sources.logfiles import write_host_logs
@@ -137,14 +138,24 @@ def anonymization_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = load_logs(spark, tables_dir)
     texts = _texts(logs).select("line_id", "host", "line")
     dictionary = _dictionary(logs)
-    rewritten = A.anonymize_first_match(texts, dictionary)
-    return A.leaked_names(texts, rewritten, dictionary).select("line_id", "host", "leaked")
+    hits = materialize(A.find_names(texts, dictionary), "name-hits")
+    rewritten = A.anonymize_first_match(texts, dictionary, hits=hits)
+    return A.leaked_names(texts, rewritten, dictionary, hits=hits).select(
+        "line_id", "host", "leaked")
 
 
 def anonymized_top_errors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Top error messages per host computed on the anonymised lines."""
-    rewritten = anonymized_lines(spark, tables_dir).select("line_id", "host", "line")
-    return errors.top_error_messages(errors.error_messages(rewritten), k)
+    """Top error messages per host computed on the anonymised lines.
+
+    Only original error lines are rewritten: a pseudonym 'user-<digits>' cannot form the word
+    'error' with its neighbours, so rewriting never turns a line into an error line (it can
+    turn one into a non-error line, which the error test on the rewritten text handles).
+    """
+    logs = load_logs(spark, tables_dir)
+    error_texts = _texts(logs.where(is_error_line("line")))
+    rewritten = A.anonymize_longest(error_texts, _dictionary(logs))
+    return errors.top_error_messages(errors.error_messages(rewritten.select(
+        "line_id", "host", "line")), k)
 
 
 USER_ORDINALS_SQL = _user_ordinals_sql()
