@@ -34,12 +34,16 @@ def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     host over several writers instead of one.
     """
     out = run_dir(spark, "line-table")
-    known, unknown = ingest_lines(read_table(spark, tables_dir, "log_lines"),
-                                  read_table(spark, tables_dir, "log_sources"))
-    known.repartitionByRange("host", "line_id").write.partitionBy("host").parquet(out + "/lines")
+    lines = read_table(spark, tables_dir, "log_lines")
+    sources = read_table(spark, tables_dir, "log_sources")
+    _, unknown = ingest_lines(lines, sources)
+    # Range-partition the labelled rows first and drop copies inside each range: copies share
+    # (host, line_id), so they already sit in one task and the write needs a single shuffle.
+    labelled = lines.join(folder_hosts(sources), "source_id", "inner").select(*INGEST_COLUMNS)
+    table = labelled.repartitionByRange("host", "line_id").dropDuplicates(["host", "line_id"])
+    table.write.partitionBy("host").parquet(out + "/lines")
     unknown.write.parquet(out + "/unknown-folders")
-    table = spark.read.schema(known.schema).parquet(out + "/lines")
-    return table.select(*INGEST_COLUMNS)
+    return spark.read.schema(table.schema).parquet(out + "/lines").select(*INGEST_COLUMNS)
 
 
 LOG_INGEST_SQL = """
@@ -59,11 +63,12 @@ def write_host_log_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns ``host, line_id, line`` read back from the folders: the n-th text line of a host's
     folder is matched with the host's n-th line in the written order.
     """
-    known, _ = ingest_lines(read_table(spark, tables_dir, "log_lines"),
-                            read_table(spark, tables_dir, "log_sources"))
-    lines = known.select("host", *LINE_ORDER, "line")
+    raw = read_table(spark, tables_dir, "log_lines")
+    labelled = raw.join(folder_hosts(read_table(spark, tables_dir, "log_sources")), "source_id")
+    lines = labelled.select("host", *LINE_ORDER, "line")
     path = run_dir(spark, "host-folders")
-    write_host_logs(lines, path)
+    write_host_logs(lines, path, drop_copies=True)
+    lines = lines.distinct()
     back = read_host_folders(spark, path)
     expected = number_in_order(lines, "host", ["source_id", "file_name"], ["line_no", "line_id"])
     return (back.join(expected.select("host", "position", "line_id"), ["host", "position"])

@@ -75,17 +75,20 @@ def read_host_logs(spark: SparkSession, sources: Mapping[str, str] | Sequence[st
 
 
 def write_host_logs(lines: DataFrame, path: str, order: Sequence[str] = LINE_ORDER,
-                    num_partitions: int | None = None) -> None:
+                    num_partitions: int | None = None, drop_copies: bool = False) -> None:
     """Write ``host, line`` rows as text, one folder ``host=<label>`` per host, in ``order``.
 
     Rows are range-partitioned on (host, order) and sorted inside each task, so every output
     file holds a contiguous run of one host's lines and file names follow that run's position.
     Dynamic partition overwrite replaces the folders of the hosts being written and leaves the
-    folders of other hosts as they were.
+    folders of other hosts as they were. With ``drop_copies`` rows repeating the whole sort key
+    are written once; they share a range, so this needs no further shuffle.
     """
     keys = ["host", *order]
-    ordered = lines.repartitionByRange(*([num_partitions] if num_partitions else []), *keys) \
-        .sortWithinPartitions(*keys)
+    ranged = lines.repartitionByRange(*([num_partitions] if num_partitions else []), *keys)
+    if drop_copies:
+        ranged = ranged.dropDuplicates(keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     (ordered.select("host", "line").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
      .partitionBy("host").text(path))
