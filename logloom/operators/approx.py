@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logloom.session import materialize
+
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str,
                             rsd: float = 0.02) -> DataFrame:
@@ -83,8 +85,9 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.01,
                    capacity: int = 1000) -> DataFrame:
     """``item, n_est`` for items whose share of rows is at least ``support``.
 
-    Each task summarises its rows with at most ``capacity`` counters; the summaries are summed
-    per item after a shuffle of at most ``capacity + 1`` rows per task. The summed estimate is
+    Each task summarises its rows with at most ``capacity`` counters; the summaries (at most
+    ``capacity + 1`` rows per task) are written once, their row counts give N, and they are
+    summed per item after a shuffle. The summed estimate is
     low by at most N/(capacity+1) over N rows, so with the cut at ``support`` minus that error
     every item at or above ``support`` is reported, and no item below the cut can pass. With
     ``capacity + 1 >= 2/support`` the cut is at least half the support and every estimate is
@@ -92,11 +95,11 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.01,
     """
     if capacity + 1 < 2 / support:
         raise ValueError("capacity must be at least 2/support - 1 for the error bound to hold")
-    summaries = df.select(column).mapInPandas(_partition_summaries(column, capacity),
-                                              _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("n"), F.sum("rows").alias("r"))
-    total = F.sum("r").over(Window.partitionBy())
-    cut = (F.lit(support) - F.lit(1.0) / (capacity + 1)) * total
-    return (merged.withColumn("_cut", cut)
-            .where(F.col("item").isNotNull() & (F.col("n") >= F.col("_cut")))
-            .select("item", F.col("n").cast("bigint").alias("n_est")))
+    summaries = materialize(df.select(column).mapInPandas(
+        _partition_summaries(column, capacity), _SUMMARY_SCHEMA), "frequent-item-summaries")
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    cut = (support - 1.0 / (capacity + 1)) * total
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
+        F.sum("count").alias("n"))
+    return merged.where(F.col("n") >= F.lit(cut)).select(
+        "item", F.col("n").cast("bigint").alias("n_est"))
