@@ -11,9 +11,8 @@ rewrites exactly the same rows under the same id, so readers stay exact by ignor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.text import event_time, floor_time, is_error_line, is_session_start, session_user
@@ -135,9 +134,23 @@ def stream_error_windows(stream: DataFrame, sources: DataFrame, delta_path: str,
     return query
 
 
-def read_visit_table(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
+# Visit snapshots are partitioned by a hash bucket of (host, user_name), so a batch reads only
+# the buckets of the users it touches.
+VISIT_BUCKETS = 64
+VISIT_SCHEMA = ("host string, user_name string, visit_start timestamp, visit_end timestamp, "
+                "n_starts bigint, batch_id bigint, bucket int")
+
+
+def _visit_bucket() -> Column:
+    return F.pmod(F.xxhash64("host", "user_name"), F.lit(VISIT_BUCKETS)).cast("int")
+
+
+def read_visit_table(spark: SparkSession, path: str, before_batch: int | None = None,
+                     buckets: list[int] | None = None) -> DataFrame:
     """Current visits: for each (host, user_name) the snapshot of its latest batch."""
-    snaps = spark.read.parquet(path)
+    snaps = spark.read.schema(VISIT_SCHEMA).parquet(path)
+    if buckets is not None:
+        snaps = snaps.where(F.col("bucket").isin(buckets))
     if before_batch is not None:
         snaps = snaps.where(F.col("batch_id") < before_batch)
     latest = snaps.groupBy("host", "user_name").agg(F.max("batch_id").alias("batch_id"))
@@ -145,16 +158,10 @@ def read_visit_table(spark: SparkSession, path: str, before_batch: int | None =
             .select("host", "user_name", "visit_start", "visit_end", "n_starts").distinct())
 
 
-VISIT_SCHEMA = ("host string, user_name string, visit_start timestamp, visit_end timestamp, "
-                "n_starts bigint, batch_id bigint")
-
-
 def _create_visit_table(spark: SparkSession, path: str) -> None:
     """Create the empty visit table on the first start; a restart finds it and keeps it."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        spark.createDataFrame([], VISIT_SCHEMA).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], VISIT_SCHEMA).write.mode("ignore").partitionBy("bucket") \
+        .parquet(path)
 
 
 def _visit_sink(path: str, gap_seconds: int):
@@ -162,13 +169,18 @@ def _visit_sink(path: str, gap_seconds: int):
         spark = batch.sparkSession
         new = batch.select("host", "user_name", F.col("event_time").alias("visit_start"),
                            F.col("event_time").alias("visit_end"),
-                           F.lit(1).cast("bigint").alias("n_starts"))
-        keys = new.select("host", "user_name").distinct()
-        current = read_visit_table(spark, path, before_batch=batch_id)
-        pieces = current.join(keys, ["host", "user_name"], "left_semi").unionByName(new)
+                           F.lit(1).cast("bigint").alias("n_starts")).persist()
+        keys = new.select("host", "user_name").distinct().withColumn("bucket", _visit_bucket())
+        touched = [r.bucket for r in keys.select("bucket").distinct().collect()]
+        current = read_visit_table(spark, path, before_batch=batch_id, buckets=touched)
+        pieces = current.join(keys.drop("bucket"), ["host", "user_name"], "left_semi") \
+            .unionByName(new)
         merged = _sessionize(pieces, ["host", "user_name"], "visit_start", "visit_end",
                              gap_seconds, F.sum("n_starts").cast("bigint").alias("n_starts"))
-        merged.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        (merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .withColumn("bucket", _visit_bucket())
+         .write.mode("append").partitionBy("bucket").parquet(path))
+        new.unpersist()
     return write
 
 
