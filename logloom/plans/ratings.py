@@ -179,20 +179,16 @@ def ratings_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the ratings file by file into a latest-rating-per-pair table.
 
     The files are merged newest name first, to show that the result does not depend on the
-    order of the batches; each merge writes a new version of the table.
+    order of the batches; each merge rewrites only the key buckets its batch touches.
     """
-    from logloom.operators.upsert import merge_latest
-    ensure_checkpoint_dir(spark)
+    from logloom.operators.upsert import merge_latest, read_latest
     table = run_dir(spark, "latest-ratings")
-    ratings = load_rating_lines(spark, tables_dir)
-    files = sorted(r["file_name"] for r in ratings.select("file_name").distinct().collect())
-    parsed = load_ratings(spark, tables_dir).join(
-        ratings.select("line_id", "file_name"), "line_id")
-    current = None
-    for i, name in enumerate(reversed(files)):
-        batch = parsed.where(F.col("file_name") == name).drop("file_name")
-        current = merge_latest(spark, current, batch, f"{table}/v{i}")
-    return current
+    lines = load_rating_lines(spark, tables_dir)
+    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
+    parsed = load_ratings(spark, tables_dir).join(lines.select("line_id", "file_name"), "line_id")
+    for version, name in enumerate(reversed(files), start=1):
+        merge_latest(spark, table, parsed.where(F.col("file_name") == name), version)
+    return read_latest(spark, table)
 
 
 RATINGS_LATEST_UPSERT_SQL = "WITH" + _RATINGS_SQL + """

@@ -58,16 +58,19 @@ def test_reference_join_weighs_repeats_squared(spark, tables):
 
 
 def test_upsert_is_order_independent_and_idempotent(spark, tables, tmp_path):
-    from logloom.operators.upsert import merge_latest
+    from logloom.operators.upsert import merge_latest, read_latest
     parsed = ratings.parsed_ratings(spark, tables)
     a, b = parsed.where("line_id <= 6"), parsed.where("line_id > 6")
-    one = merge_latest(spark, merge_latest(spark, None, a, str(tmp_path / "x0")), b,
-                       str(tmp_path / "x1"))
-    two = merge_latest(spark, merge_latest(spark, None, b, str(tmp_path / "y0")), a,
-                       str(tmp_path / "y1"))
-    again = merge_latest(spark, two, a, str(tmp_path / "y2"))
-    assert rows(one) == rows(two) == rows(again)
-    assert (3, 30, 3, 7) in rows(one, "user_id", "item_id", "rating", "line_id")
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    merge_latest(spark, one, a, 1)
+    merge_latest(spark, one, b, 2)
+    merge_latest(spark, two, b, 1)
+    merge_latest(spark, two, a, 2)
+    first = rows(read_latest(spark, two))
+    merge_latest(spark, two, a, 3)
+    assert rows(read_latest(spark, one)) == first == rows(read_latest(spark, two))
+    assert (3, 30, 3, 7) in rows(read_latest(spark, one), "user_id", "item_id", "rating",
+                                 "line_id")
 
 
 def test_als_fit_predicts_dot_products_and_drops_unseen(spark, tables):
