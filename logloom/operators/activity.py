@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.text import floor_time, python_strip, utc_day
+from logloom.functions.text import floor_time, utc_day
 from logloom.sources.tables import unique_lines
 
 # 'su: (to <target>) <user> on ' – an identity switch with su (sudo lines do not match).
@@ -89,13 +89,13 @@ def login_visits(starts: DataFrame, gap_seconds: int = 1800,
     timed = (starts.where(F.col("event_time").isNotNull())
              .select("host", "user_name", "event_time",
                      floor_time("event_time", bucket_seconds).alias("bucket")))
-    pieces = _sessionize(timed, ["host", "user_name", "bucket"], "event_time", "event_time",
+    pieces = sessionize(timed, ["host", "user_name", "bucket"], "event_time", "event_time",
                          gap_seconds, F.count("*").alias("n_starts"))
-    return _sessionize(pieces, ["host", "user_name"], "visit_start", "visit_end", gap_seconds,
+    return sessionize(pieces, ["host", "user_name"], "visit_start", "visit_end", gap_seconds,
                        F.sum("n_starts").cast("bigint").alias("n_starts"))
 
 
-def _sessionize(df: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int,
+def sessionize(df: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int,
                 count_expr) -> DataFrame:
     """Merge rows of ``keys`` whose [start, end] spans are within ``gap_seconds`` of each other."""
     w = Window.partitionBy(*keys).orderBy(start, end)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.text import event_time, floor_time, is_error_line, is_session_start, session_user
-from logloom.operators.activity import _sessionize
+from logloom.operators.activity import sessionize
 from logloom.sources.tables import folder_hosts
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -175,7 +175,7 @@ def _visit_sink(path: str, gap_seconds: int):
         current = read_visit_table(spark, path, before_batch=batch_id, buckets=touched)
         pieces = current.join(keys.drop("bucket"), ["host", "user_name"], "left_semi") \
             .unionByName(new)
-        merged = _sessionize(pieces, ["host", "user_name"], "visit_start", "visit_end",
+        merged = sessionize(pieces, ["host", "user_name"], "visit_start", "visit_end",
                              gap_seconds, F.sum("n_starts").cast("bigint").alias("n_starts"))
         (merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .withColumn("bucket", _visit_bucket())
