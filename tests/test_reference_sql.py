@@ -124,5 +124,10 @@ def test_matches_sql_on_fixture_tables(spark, tables, name):
     _compare(spark, tables, name)
 
 
-def test_odd_tables_available(data_root):
-    assert os.path.isdir(os.path.join(data_root, "sf0.001"))
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_tables(spark, data_root, name):
+    """The copy with nulls, repeated rows and repeated keys, when the data folder has it."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables in this data folder")
+    _compare(spark, odd, name)
