@@ -199,3 +199,19 @@ def leaked_names(original: DataFrame, rewritten: DataFrame, dictionary: DataFram
     leaks = after.join(before, [key, "user_name"], "inner")
     return (leaks.groupBy(key).agg(F.sort_array(F.collect_list("user_name")).alias("leaked"))
             .join(rewritten.select(key, "host"), key))
+
+
+def anonymize_logs(texts: DataFrame, dictionary: DataFrame, mode: str = "all",
+                   text: str = "line", key: str = "line_id") -> DataFrame:
+    """Rewrite ``texts`` with the per-host ``dictionary``; one output row per input row.
+
+    ``mode='all'`` replaces every known name, longest first at each position. ``mode=
+    'first_match'`` applies the original rule (only the lowest-ordinal name found, a second step
+    on lines containing 'su:'), which leaves other names readable. Both know only the names in
+    the dictionary and match them as case-sensitive substrings, even inside words.
+    """
+    if mode == "all":
+        return anonymize_longest(texts, dictionary, text, key)
+    if mode == "first_match":
+        return anonymize_first_match(texts, dictionary, text, key)
+    raise ValueError(f"unknown mode {mode!r}")
