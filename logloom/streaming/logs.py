@@ -51,10 +51,25 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
-def unique_labelled(stream: DataFrame, sources: DataFrame) -> DataFrame:
-    """Stream rows with their host, one per line_id across all batches and restarts."""
+def unique_labelled(stream: DataFrame, sources: DataFrame,
+                    horizon: str | None = None) -> DataFrame:
+    """Stream rows with their host, one per line_id across all batches and restarts.
+
+    Without ``horizon`` every line_id ever seen stays in the state store, which is exact for
+    copies arriving at any time. With ``horizon`` (such as ``"72 hours"``) rows that carry a
+    ``received_at`` are deduplicated within a watermark on it, so their state is dropped once
+    the watermark passes; a copy is identical to its original, so both share ``received_at``
+    and meet while the key is still held. Rows without ``received_at`` keep the exact rule.
+    ``stream`` must then still have its ``received_at`` column.
+    """
     hosts = folder_hosts(sources).drop("source_path")
-    return stream.join(hosts, "source_id", "inner").dropDuplicates(["line_id"])
+    labelled = stream.join(hosts, "source_id", "inner")
+    if horizon is None:
+        return labelled.dropDuplicates(["line_id"])
+    timed = (labelled.where(F.col("received_at").isNotNull())
+             .withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["line_id"]))
+    untimed = labelled.where(F.col("received_at").isNull()).dropDuplicates(["line_id"])
+    return timed.unionByName(untimed)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -64,14 +79,16 @@ def _run(query: StreamingQuery) -> None:
 
 
 def ingest_line_stream(stream: DataFrame, sources: DataFrame, table_path: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                       checkpoint: str, available_now: bool = True,
+                       horizon: str | None = None) -> StreamingQuery:
     """Append each new line once to the Parquet line table at ``table_path``.
 
     The file sink commits each batch in its metadata log, so a restarted query neither loses
     nor repeats rows. With ``available_now`` the call returns after the input is consumed.
+    ``horizon`` bounds the deduplication state (see :func:`unique_labelled`).
     """
     use_rocksdb_state(stream.sparkSession)
-    rows = unique_labelled(stream, sources).select(*LINE_TABLE_COLUMNS)
+    rows = unique_labelled(stream, sources, horizon).select(*LINE_TABLE_COLUMNS)
     writer = (rows.writeStream.format("parquet").option("path", table_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer

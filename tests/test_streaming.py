@@ -59,6 +59,20 @@ def test_ingest_survives_restart_without_loss_or_copies(spark, arriving, tmp_pat
     assert rows(got.select(*S.LINE_TABLE_COLUMNS)) == rows(expected)
 
 
+def test_ingest_with_a_retention_horizon(spark, arriving, tmp_path):
+    stage, inbox, sources, lines = arriving
+    out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _deliver(stage, inbox, ["part-001", "part-002"])
+    S.ingest_line_stream(_stream(spark, inbox, lines.schema), sources, out, ckpt,
+                         horizon="72 hours")
+    _deliver(stage, inbox, ["part-003", "part-004"])
+    S.ingest_line_stream(_stream(spark, inbox, lines.schema), sources, out, ckpt,
+                         horizon="72 hours")
+    got = spark.read.parquet(out)
+    expected = unique_lines(labelled_lines(lines, sources), S.LINE_TABLE_COLUMNS)
+    assert rows(got.select(*S.LINE_TABLE_COLUMNS)) == rows(expected)
+
+
 def test_session_counts_and_windows_after_restart(spark, arriving, tmp_path):
     stage, inbox, sources, lines = arriving
     _deliver(stage, inbox, ["part-001"])
