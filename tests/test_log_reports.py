@@ -110,8 +110,27 @@ def test_components_link_users_and_hosts(spark, tables):
     assert comp[("user", "Kalo")] == "pike-1,old"
 
 
+def physical_plan(spark, df) -> str:
+    df.createOrReplaceTempView("plan_under_test")
+    return spark.sql("EXPLAIN FORMATTED SELECT * FROM plan_under_test").first()[0]
+
+
 @pytest.mark.parametrize("name", ["host_line_counts", "sessions_per_user", "top_error_messages",
-                                  "multi_host_users", "login_visits"])
+                                  "multi_host_users", "login_visits", "error_counts_by_program"])
 def test_plans_stay_in_the_jvm(spark, tables, name):
-    plan = getattr(logs, name)(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(spark, getattr(logs, name)(spark, tables))
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_name_search_is_an_equi_join(spark, tables):
+    from logloom.plans import privacy
+    plan = physical_plan(spark, privacy.anonymized_lines(spark, tables))
+    assert "BroadcastHashJoin" in plan
+    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
+
+
+def test_top_k_limits_before_the_shuffle(spark, tables):
+    plan = physical_plan(spark, logs.top_error_messages(spark, tables))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
