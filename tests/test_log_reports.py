@@ -134,3 +134,28 @@ def test_name_search_is_an_equi_join(spark, tables):
 def test_top_k_limits_before_the_shuffle(spark, tables):
     plan = physical_plan(spark, logs.top_error_messages(spark, tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_components_match_union_find(spark, small_dir):
+    pairs = [(r.user_name, r.host) for r in logs.user_host_pairs(spark, small_dir).collect()]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u, h in pairs:
+        parent[find(("user", u))] = find(("host", h))
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node)
+    expected = {}
+    for members in groups.values():
+        label = min((n for k, n in members if k == "host"), key=lambda s: s.encode("utf-8"))
+        for node in members:
+            expected[node] = label
+    got = {(r.kind, r.name): r.component
+           for r in estimates.user_host_components(spark, small_dir).collect()}
+    assert got == expected

@@ -129,3 +129,35 @@ def test_squared_error_helper(spark):
     df = spark.createDataFrame([(1, 2.0), (3, 3.0)], "rating int, prediction double")
     r = R.squared_error(df).first()
     assert (r.n, r.mse) == (2, 0.5)
+
+
+def test_recommendations_and_neighbours_match_numpy(spark, small_dir):
+    import numpy as np
+    parsed = ratings.parsed_ratings(spark, small_dir)
+    model = recommend.train_als(parsed)
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in model.itemFactors.collect()}
+    requests = spark.read.parquet(small_dir + "/score_requests.parquet")
+    recs = recommend.recommend_for_users(model, requests, 10).collect()
+    assert {r.user_id for r in recs} == {u for u in
+                                         {r.user_id for r in requests.collect()} if u in users}
+    for r in recs:
+        exact = float(users[r.user_id] @ items[r.item_id])
+        assert math.isclose(r.score, exact, rel_tol=1e-5, abs_tol=1e-5)
+    best = {}
+    for r in recs:
+        best.setdefault(r.user_id, []).append(r.score)
+    for u, scores in best.items():
+        all_scores = sorted((float(users[u] @ v) for v in items.values()), reverse=True)
+        assert math.isclose(min(scores), all_scores[len(scores) - 1], rel_tol=1e-4, abs_tol=1e-4)
+    query = sorted(items)[:3]
+    sims = recommend.cosine_neighbours(model.itemFactors, [(q, list(items[q])) for q in query], 5)
+    for r in sims.collect():
+        a, b = items[r.item_id], items[r.similar_item_id]
+        assert math.isclose(r.similarity, float(a @ b / np.linalg.norm(a) / np.linalg.norm(b)),
+                            rel_tol=1e-5, abs_tol=1e-6)
+    for q in query:
+        top = sorted((float(items[q] @ v / np.linalg.norm(items[q]) / np.linalg.norm(v)), i)
+                     for i, v in items.items() if i != q)[::-1][:5]
+        got = sorted((r.similarity for r in sims.collect() if r.item_id == q), reverse=True)
+        assert all(math.isclose(g, t, rel_tol=1e-5, abs_tol=1e-6) for g, (t, _) in zip(got, top))
