@@ -29,7 +29,7 @@ MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 # Syslog lines carry no year; the logs all belong to this one.
 LOG_YEAR = 2026
 # Python's str.strip() white space: space, tab, LF, CR, vertical tab, form feed.
-_STRIP_PATTERN = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+_STRIP_CHARS = " \t\n\r\x0b\x0c"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -73,7 +73,7 @@ def session_user(line: ColumnOrName) -> Column:
 
 def python_strip(text: ColumnOrName) -> Column:
     """Remove leading and trailing white space the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(_col(text), _STRIP_PATTERN, "")
+    return F.trim(_col(text), F.lit(_STRIP_CHARS))
 
 
 def session_user_split_rule(line: ColumnOrName) -> Column:

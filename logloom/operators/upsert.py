@@ -55,5 +55,6 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, version: int)
     current = _current(spark, path).where(F.col("bucket").isin(touched)).select(
         *KEY, "rating", "line_id", "bucket")
     merged = latest_per_pair(current.unionByName(rows)).withColumn("bucket", _bucket())
-    (merged.sortWithinPartitions(*KEY).write.partitionBy("bucket")
-     .parquet(f"{path}/version={version}"))
+    # One writer per bucket: each touched bucket becomes one sorted file in the new version.
+    (merged.repartition(len(touched), "bucket").sortWithinPartitions(*KEY)
+     .write.partitionBy("bucket").parquet(f"{path}/version={version}"))

@@ -6,6 +6,7 @@ shared folder (``spark.checkpoint.dir``) so scoring jobs can load it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from logloom.operators import ratings as R
 from logloom.operators import recommend
 from logloom.session import ensure_checkpoint_dir, run_dir
-from logloom.sources.ratings import load_rating_lines, load_ratings, split_rating_lines
+from logloom.sources.ratings import (load_rating_lines, load_ratings, split_rating_lines,
+                                     with_parsed_fields)
 from logloom.sources.tables import read_table
 
 # Shared SQL: valid ratings parsed from the raw lines.
@@ -45,9 +47,13 @@ def parsed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     out = run_dir(spark, "ratings")
-    good, bad = split_rating_lines(load_rating_lines(spark, tables_dir))
-    good.write.parquet(out + "/ratings")
-    bad.write.parquet(out + "/quarantine")
+    parsed = with_parsed_fields(load_rating_lines(spark, tables_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    parsed.where("valid").select("line_id", "user_id", "item_id", "rating").write.parquet(
+        out + "/ratings")
+    parsed.where(~F.col("valid")).select("line_id", "file_name", "line").write.parquet(
+        out + "/quarantine")
+    parsed.unpersist()
     return spark.read.parquet(out + "/ratings")
 
 
