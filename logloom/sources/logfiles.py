@@ -74,6 +74,19 @@ def read_host_logs(spark: SparkSession, sources: Mapping[str, str] | Sequence[st
     return out
 
 
+def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``host, line, file_name, ...`` for every host folder below ``root``, in one scan.
+
+    Expects ``<root>/<host>/<files>``; the host is the name of the folder holding each file, as
+    it appears in the file's URI (characters a URI must escape, such as spaces, stay escaped).
+    One scan over the whole tree replaces a union of one scan per host, which matters once there
+    are thousands of hosts.
+    """
+    df = read_logs(spark, root.rstrip("/") + "/*")
+    parent = F.substring_index(F.substring_index(F.col("file_path"), "/", -2), "/", 1)
+    return df.withColumn("host", parent)
+
+
 def write_host_logs(lines: DataFrame, path: str, order: Sequence[str] = LINE_ORDER,
                     num_partitions: int | None = None, drop_copies: bool = False) -> None:
     """Write ``host, line`` rows as text, one folder ``host=<label>`` per host, in ``order``.

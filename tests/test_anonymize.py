@@ -153,3 +153,32 @@ def test_global_map_numbers_users_once(spark, tables):
 def test_anonymized_top_errors_hide_names(spark, tables):
     top = privacy.anonymized_top_errors(spark, tables).where(F.col("host") == "iliad").collect()
     assert all("hector" not in (r.message or "") for r in top)
+
+
+def test_random_texts_match_python(spark):
+    """Random texts over a tiny alphabet, so names overlap, nest and repeat constantly."""
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+
+    names = st.lists(st.text(alphabet="abc-", min_size=1, max_size=4), min_size=1, max_size=6,
+                     unique=True)
+    texts = st.lists(st.text(alphabet="abc- :su", max_size=30), min_size=1, max_size=25)
+
+    @settings(max_examples=12, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(names=names, lines=texts)
+    def check(names, lines):
+        ordered = sorted(names, key=lambda s: s.encode("utf-8"))
+        mapping = {n: f"user-{i}" for i, n in enumerate(ordered)}
+        dictionary = spark.createDataFrame(
+            [("h", n, i, mapping[n]) for i, n in enumerate(ordered)],
+            "host string, user_name string, ordinal bigint, pseudonym string")
+        df = spark.createDataFrame([(i, "h", t) for i, t in enumerate(lines)],
+                                   "line_id bigint, host string, line string")
+        longest = {r.line_id: r.line for r in A.anonymize_longest(df, dictionary).collect()}
+        first = {r.line_id: r.line for r in A.anonymize_first_match(df, dictionary).collect()}
+        for i, t in enumerate(lines):
+            assert longest[i] == longest_first(t, mapping), (t, names)
+            assert first[i] == first_match(t, ordered, mapping), (t, names)
+
+    check()

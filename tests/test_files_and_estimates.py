@@ -128,3 +128,12 @@ def test_approx_distinct_raters_close(spark, small_dir):
              .collect()}
     for r in ratings.approx_distinct_raters_per_item(spark, small_dir).collect():
         assert abs(r.n_users_est - exact[r.item_id]) <= 0.15 * exact[r.item_id]
+
+
+def test_read_log_tree_labels_hosts_in_one_scan(spark, tmp_path):
+    from logloom.sources.logfiles import read_log_tree
+    for host, lines in (("iliad", "a\nb\n"), ("pike-1,old", "c\n")):
+        (tmp_path / host).mkdir()
+        (tmp_path / host / "messages").write_text(lines)
+    got = rows(read_log_tree(spark, str(tmp_path)), "host", "line")
+    assert got == [("iliad", "a"), ("iliad", "b"), ("pike-1,old", "c")]
