@@ -161,3 +161,16 @@ def test_recommendations_and_neighbours_match_numpy(spark, small_dir):
                      for i, v in items.items() if i != q)[::-1][:5]
         got = sorted((r.similarity for r in sims.collect() if r.item_id == q), reverse=True)
         assert all(math.isclose(g, t, rel_tol=1e-5, abs_tol=1e-6) for g, (t, _) in zip(got, top))
+
+
+def test_small_fit_error_is_decided_by_the_repeated_pair(spark):
+    # seven made-up ratings; the pair (3, 30) is rated 5 and 3
+    data = [(1, 10, 5), (1, 20, 3), (2, 10, 4), (2, 30, 1), (3, 20, 2), (3, 30, 5), (3, 30, 3)]
+    df = spark.createDataFrame(data, "user_id int, item_id int, rating int")
+    model = recommend.train_als(df)
+    once = R.squared_error(recommend.predict(model, df)).first()
+    assert once.n == 7 and abs(once.mse - 2 / 7) < 0.01
+    pairs = recommend.predict(model, df)
+    joined = R.join_predictions_per_pair(df, pairs)
+    weighted = R.squared_error(joined).first()
+    assert weighted.n == 9 and abs(weighted.mse - 4 / 9) < 0.01
