@@ -112,13 +112,18 @@ def read_delta_table(spark: SparkSession, path: str, keys: list[str], out: str)
 
 
 def stream_session_counts(stream: DataFrame, sources: DataFrame, delta_path: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain session-start counts per (host, user_name) as a table of per-batch deltas."""
+                          checkpoint: str, available_now: bool = True,
+                          horizon: str | None = None) -> StreamingQuery:
+    """Maintain session-start counts per (host, user_name) as a table of per-batch deltas.
+
+    ``horizon`` bounds the deduplication state (see :func:`unique_labelled`).
+    """
     use_rocksdb_state(stream.sparkSession)
     starts = (stream.where(is_session_start("line"))
-              .select("line_id", "source_id", session_user("line").alias("user_name"))
+              .select("line_id", "source_id", "received_at",
+                      session_user("line").alias("user_name"))
               .where(F.col("user_name").isNotNull()))
-    rows = unique_labelled(starts, sources)
+    rows = unique_labelled(starts, sources, horizon)
     writer = (rows.writeStream.foreachBatch(_delta_sink(delta_path, ["host", "user_name"]))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -130,18 +135,20 @@ def stream_session_counts(stream: DataFrame, sources: DataFrame, delta_path: str
 
 def stream_error_windows(stream: DataFrame, sources: DataFrame, delta_path: str,
                          checkpoint: str, window_seconds: int = 600,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         horizon: str | None = None) -> StreamingQuery:
     """Maintain error lines per (host, window_start) as per-batch deltas.
 
     A late line, however late, adds to the window of its own event time; deduplication by
-    line_id keeps a redelivered copy from counting twice.
+    line_id keeps a redelivered copy from counting twice. ``horizon`` bounds the
+    deduplication state (see :func:`unique_labelled`).
     """
     use_rocksdb_state(stream.sparkSession)
     errs = (stream.where(is_error_line("line"))
-            .select("line_id", "source_id",
+            .select("line_id", "source_id", "received_at",
                     floor_time(event_time("line"), window_seconds).alias("window_start"))
             .where(F.col("window_start").isNotNull()))
-    rows = unique_labelled(errs, sources)
+    rows = unique_labelled(errs, sources, horizon)
     writer = (rows.writeStream.foreachBatch(_delta_sink(delta_path, ["host", "window_start"]))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -202,21 +209,24 @@ def _visit_sink(path: str, gap_seconds: int):
 
 
 def stream_user_visits(stream: DataFrame, sources: DataFrame, visit_path: str, checkpoint: str,
-                       gap_seconds: int = 1800, available_now: bool = True) -> StreamingQuery:
+                       gap_seconds: int = 1800, available_now: bool = True,
+                       horizon: str | None = None) -> StreamingQuery:
     """Maintain login visits per (host, user_name) as per-batch snapshots of changed users.
 
     Each batch merges its new timed session starts with the current visits of the same users;
     visits are maximal runs, so merging them as pieces gives the same result as re-splitting
     all starts, and a late start joins or bridges visits as if it had come in time.
+    ``horizon`` bounds the deduplication state (see :func:`unique_labelled`).
     """
     spark = stream.sparkSession
     use_rocksdb_state(spark)
     _create_visit_table(spark, visit_path)
     starts = (stream.where(is_session_start("line"))
-              .select("line_id", "source_id", session_user("line").alias("user_name"),
+              .select("line_id", "source_id", "received_at",
+                      session_user("line").alias("user_name"),
                       event_time("line").alias("event_time"))
               .where(F.col("user_name").isNotNull() & F.col("event_time").isNotNull()))
-    rows = unique_labelled(starts, sources)
+    rows = unique_labelled(starts, sources, horizon)
     writer = (rows.writeStream.foreachBatch(_visit_sink(visit_path, gap_seconds))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
