@@ -1,4 +1,4 @@
-"""Rating-table statistics, reference predictors, errors and an upsert of the latest ratings."""
+"""Rating-table statistics, a stand-in predictor, squared errors and latest rows per pair."""
 
 from __future__ import annotations
 

@@ -160,23 +160,23 @@ SELECT count(*) AS n, avg((rating - prediction) * (rating - prediction)) AS mse
 """
 
 
-def ratings_with_predictions_reference_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ratings_joined_to_pair_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating joined to every item-mean prediction of its pair (k*k rows per pair)."""
     ratings = load_ratings(spark, tables_dir)
     return R.join_predictions_per_pair(ratings, R.item_mean_predictions(ratings))
 
 
-RATINGS_WITH_PREDICTIONS_REFERENCE_JOIN_SQL = ("WITH" + _RATINGS_SQL + _ITEM_MEAN_SQL +
+RATINGS_JOINED_TO_PAIR_PREDICTIONS_SQL = ("WITH" + _RATINGS_SQL + _ITEM_MEAN_SQL +
                                                "SELECT user_id, item_id, rating, prediction "
                                                "FROM joined")
 
 
-def rating_mse_reference_weighting(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_mse_pair_squared_weighting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared error over the per-pair join, where a pair rated k times weighs k squared."""
-    return R.squared_error(ratings_with_predictions_reference_join(spark, tables_dir))
+    return R.squared_error(ratings_joined_to_pair_predictions(spark, tables_dir))
 
 
-RATING_MSE_REFERENCE_WEIGHTING_SQL = "WITH" + _RATINGS_SQL + _ITEM_MEAN_SQL + """
+RATING_MSE_PAIR_SQUARED_WEIGHTING_SQL = "WITH" + _RATINGS_SQL + _ITEM_MEAN_SQL + """
 SELECT count(*) AS n, avg((rating - prediction) * (rating - prediction)) AS mse FROM joined
 """
 

@@ -49,11 +49,11 @@ def test_statistics(spark, tables):
     assert math.isclose(sum(dist.values()), 1.0)
 
 
-def test_reference_join_weighs_repeats_squared(spark, tables):
-    joined = ratings.ratings_with_predictions_reference_join(spark, tables)
+def test_pair_join_weighs_repeats_squared(spark, tables):
+    joined = ratings.ratings_joined_to_pair_predictions(spark, tables)
     assert joined.count() == 6 + 4      # six single pairs, one pair rated twice -> 2*2
     plain = ratings.rating_mse(spark, tables).first()
-    weighted = ratings.rating_mse_reference_weighting(spark, tables).first()
+    weighted = ratings.rating_mse_pair_squared_weighting(spark, tables).first()
     assert plain.n == 8 and weighted.n == 10
 
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as that SQL run in DuckDB.
+"""Each query with an exact SQL statement gives the same rows as that SQL run in DuckDB.
 
 Runs on the smallest collected tables and on the hand-built fixture tables.
 """
@@ -69,11 +69,11 @@ CASES = {
     "top_items_by_ratings": (ratings.top_items_by_ratings, ratings.TOP_ITEMS_BY_RATINGS_SQL),
     "rating_matrix_density": (ratings.rating_matrix_density, ratings.RATING_MATRIX_DENSITY_SQL),
     "rating_mse": (ratings.rating_mse, ratings.RATING_MSE_SQL),
-    "ratings_with_predictions_reference_join": (
-        ratings.ratings_with_predictions_reference_join,
-        ratings.RATINGS_WITH_PREDICTIONS_REFERENCE_JOIN_SQL),
-    "rating_mse_reference_weighting": (ratings.rating_mse_reference_weighting,
-                                       ratings.RATING_MSE_REFERENCE_WEIGHTING_SQL),
+    "ratings_joined_to_pair_predictions": (
+        ratings.ratings_joined_to_pair_predictions,
+        ratings.RATINGS_JOINED_TO_PAIR_PREDICTIONS_SQL),
+    "rating_mse_pair_squared_weighting": (ratings.rating_mse_pair_squared_weighting,
+                                       ratings.RATING_MSE_PAIR_SQUARED_WEIGHTING_SQL),
     "ratings_latest_upsert": (ratings.ratings_latest_upsert, ratings.RATINGS_LATEST_UPSERT_SQL),
     "log_stream_ingest": (streams.log_stream_ingest, ingest.LOG_STREAM_INGEST_SQL),
     "streaming_session_counts": (streams.streaming_session_counts, logs.SESSIONS_PER_USER_SQL),
