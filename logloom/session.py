@@ -10,12 +10,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job outputs, from ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and job outputs.
 
-    Jobs that write tables, models or stream checkpoints put them below this folder, so every
-    executor can reach them and a lost executor never takes data with it.
+    Read from ``spark.checkpoint.dir``, or else from the checkpoint folder already set on the
+    SparkContext. Jobs that write tables, models or stream checkpoints put them below this
+    folder, so every executor can reach them and a lost executor never takes data with it.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the whole cluster")
@@ -23,9 +24,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the shared folder and return it."""
+    """Make ``DataFrame.checkpoint()`` (and Spark ML's checkpoints) use the shared folder.
+
+    A checkpoint folder already set on the SparkContext is kept as it is.
+    """
     path = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
     return path
 
 
