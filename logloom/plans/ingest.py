@@ -75,3 +75,13 @@ def write_host_log_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("host", "line_id", "line"))
 
 LOG_STREAM_INGEST_SQL = LOG_INGEST_SQL.replace("l.source_id, s.source_path,", "l.source_id,")
+
+# Every distinct line comes back from its host's folder with its text unchanged.
+WRITE_HOST_LOG_FOLDERS_SQL = """
+WITH src AS (
+  SELECT source_id,
+         regexp_extract(regexp_replace(source_path, '/+$', ''), '[^/]*$') AS host
+  FROM log_sources)
+SELECT DISTINCT s.host, l.line_id, l.line
+FROM log_lines l JOIN src s ON l.source_id = s.source_id
+"""

@@ -55,6 +55,7 @@ CASES = {
     "case_variant_users": (logs.case_variant_users, logs.CASE_VARIANT_USERS_SQL),
     "users_on_every_host": (logs.users_on_every_host, logs.USERS_ON_EVERY_HOST_SQL),
     "log_ingest": (ingest.log_ingest, ingest.LOG_INGEST_SQL),
+    "write_host_log_folders": (ingest.write_host_log_folders, ingest.WRITE_HOST_LOG_FOLDERS_SQL),
     "user_ordinals": (privacy.user_ordinals, privacy.USER_ORDINALS_SQL),
     "pseudonym_map": (privacy.pseudonym_map, privacy.PSEUDONYM_MAP_SQL),
     "global_pseudonym_map": (privacy.global_pseudonym_map, privacy.GLOBAL_PSEUDONYM_MAP_SQL),
