@@ -86,6 +86,21 @@ SELECT user_name, row_number() OVER (ORDER BY user_name) - 1 AS ordinal,
 """
 
 
+def anonymized_lines_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line rewritten with the global pseudonyms, longest name first at each position.
+
+    A host knows the users that started a session on it; each of them is replaced by its one
+    global pseudonym, so the same user reads the same on every host and anonymised logs can
+    still be joined across hosts.
+    """
+    logs = load_logs(spark, tables_dir)
+    starts = sessions.session_starts(logs, case_sensitive=True)
+    known = starts.where("user_name <> ''").select("host", "user_name").distinct()
+    dictionary = known.join(A.global_pseudonym_map(starts), "user_name").select(
+        "host", "user_name", "ordinal", "pseudonym").persist(StorageLevel.MEMORY_AND_DISK)
+    return A.anonymize_longest(_texts(logs), dictionary).select("line_id", "host", "line")
+
+
 def anonymized_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line rewritten with the per-host dictionary, longest name first at each position."""
     logs = load_logs(spark, tables_dir)

@@ -182,3 +182,16 @@ def test_random_texts_match_python(spark):
             assert first[i] == first_match(t, ordered, mapping), (t, names)
 
     check()
+
+
+def test_global_rewrite_uses_one_pseudonym_per_user(spark, folder):
+    mapping = {r.user_name: r.pseudonym
+               for r in privacy.global_pseudonym_map(spark, folder).collect()}
+    per_host = {}
+    for host, entries in _dictionaries(spark, folder).items():
+        per_host[host] = {n: mapping[n] for _, n, _ in entries}
+    lines = _lines(spark, folder)
+    got = {r.line_id: r.line for r in privacy.anonymized_lines_global(spark, folder).collect()}
+    assert set(got) == set(lines)
+    for lid, (host, line) in lines.items():
+        assert got[lid] == longest_first(line, per_host.get(host, {})), line
