@@ -67,7 +67,8 @@ def _dictionary_keys(dictionary: DataFrame) -> DataFrame:
 
 
 def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
-               key: str = "line_id", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               key: str = "line_id", broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+               prefix_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every occurrence of a dictionary name in a text of the same host.
 
     ``texts`` has ``key, host, <text>``; ``dictionary`` has ``host, user_name, ordinal,
@@ -76,8 +77,8 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
 
     The dictionary is counted first. Up to ``broadcast_max_rows`` rows it is broadcast and the
     gram scan, join and check run in one pass over the texts with no shuffle. Above that the
-    grams are shuffled against the dictionary and candidates are checked in a join back to the
-    texts.
+    grams that start some name (a broadcast semi-join on the distinct key grams, when at most
+    ``prefix_max_rows`` of them exist) are shuffled against the dictionary and candidates are checked in a join back to the texts.
     """
     keys = _dictionary_keys(dictionary)
     stats = keys.agg(F.count("*").alias("n"), F.collect_set("klen").alias("klens"),
@@ -105,6 +106,11 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     if stats["n"] <= broadcast_max_rows:
         hits = grams.join(F.broadcast(keys), ["host", "klen", "gram"]).where(check)
         return hits.select(*out)
+    # Too many names to broadcast: shuffle only grams that start some name. The distinct key
+    # grams (without the host) are bounded by the alphabet, so they usually fit a broadcast.
+    prefixes = keys.select("klen", "gram").distinct()
+    if prefixes.count() <= prefix_max_rows:
+        grams = grams.join(F.broadcast(prefixes), ["klen", "gram"], "left_semi")
     candidates = grams.drop(text).join(keys, ["host", "klen", "gram"])
     return candidates.join(texts.select(key, text), key).where(check).select(*out)
 

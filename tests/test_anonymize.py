@@ -125,8 +125,10 @@ def test_shuffle_path_equals_broadcast_path(spark, tables):
     dictionary = privacy.pseudonym_map(spark, tables)
     cols = ["line_id", "pos", "user_name"]
     small = A.find_names(texts, dictionary).select(*cols).collect()
-    large = A.find_names(texts, dictionary, broadcast_max_rows=0).select(*cols).collect()
-    assert sorted(small) == sorted(large) and len(small) > 0
+    large = A.find_names(texts, dictionary, broadcast_max_rows=0,
+                         prefix_max_rows=0).select(*cols).collect()
+    filtered = A.find_names(texts, dictionary, broadcast_max_rows=0).select(*cols).collect()
+    assert sorted(small) == sorted(large) == sorted(filtered) and len(small) > 0
 
 
 def test_overlapping_and_prefix_names(spark):
