@@ -197,3 +197,14 @@ def test_global_rewrite_uses_one_pseudonym_per_user(spark, folder):
     assert set(got) == set(lines)
     for lid, (host, line) in lines.items():
         assert got[lid] == longest_first(line, per_host.get(host, {})), line
+
+
+def test_names_with_spaces_use_the_character_scan(spark):
+    # made-up names and texts; "ann lee" holds a space, so tokens cannot contain it
+    texts = spark.createDataFrame([(1, "h", "by ann lee and ann"), (2, "h", "annlee")],
+                                  "line_id bigint, host string, line string")
+    dictionary = spark.createDataFrame(
+        [("h", "ann", 0, "user-0"), ("h", "ann lee", 1, "user-1")],
+        "host string, user_name string, ordinal bigint, pseudonym string")
+    got = {r.line_id: r.line for r in A.anonymize_longest(texts, dictionary).collect()}
+    assert got == {1: "by user-1 and user-0", 2: "user-0lee"}
