@@ -1,0 +1 @@
+"""Column expressions over raw log text (see :mod:`logloom.functions.text`)."""
