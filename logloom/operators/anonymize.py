@@ -154,13 +154,17 @@ def anonymize_longest(texts: DataFrame, dictionary: DataFrame, text: str = "line
     return joined.withColumn(text, rewritten).drop("_hits")
 
 
-def _first_match_step(texts: DataFrame, dictionary: DataFrame, text: str, key: str,
-                      hits: DataFrame | None = None) -> DataFrame:
-    """One step of the first-match rule: replace all occurrences of the lowest-ordinal name."""
+def _first_names(texts: DataFrame, dictionary: DataFrame, text: str, key: str,
+                 hits: DataFrame | None = None) -> DataFrame:
+    """``key, _first``: per text, the lowest-ordinal dictionary name found and its pseudonym."""
     if hits is None:
         hits = find_names(texts, dictionary, text, key)
-    first = hits.groupBy(key).agg(F.min_by(F.struct("user_name", "pseudonym"), "ordinal")
-                                  .alias("_first"))
+    return hits.groupBy(key).agg(F.min_by(F.struct("user_name", "pseudonym"), "ordinal")
+                                 .alias("_first"))
+
+
+def _replace_first(texts: DataFrame, first: DataFrame, text: str, key: str) -> DataFrame:
+    """Replace every occurrence of each text's chosen name by its pseudonym."""
     joined = texts.join(first, key, "left")
     rewritten = F.when(F.col("_first").isNull(), F.col(text)).otherwise(
         F.replace(F.col(text), F.col("_first.user_name"), F.col("_first.pseudonym")))
@@ -173,13 +177,15 @@ def anonymize_first_match(texts: DataFrame, dictionary: DataFrame, text: str = "
 
     Names other than the chosen one stay in clear text (they leak), and a name that is a prefix
     of a longer one cuts that longer name apart. Kept for comparison with the default rule.
-    The first step's output is written once to the shared folder, since both the unchanged
-    lines and the second step read it. ``hits`` may pass in :func:`find_names` results for
-    ``texts`` that were already computed.
+    Only the chosen name per text is written to the shared folder: both the texts that need no
+    second step and those that do rebuild the first step from it, sharing one shuffle of the
+    texts. ``hits`` may pass in :func:`find_names` results for ``texts`` already computed.
     """
-    once = materialize(_first_match_step(texts, dictionary, text, key, hits), "first-match-step")
+    first = materialize(_first_names(texts, dictionary, text, key, hits), "first-match-names")
+    once = _replace_first(texts, first, text, key)
     needs_second = F.col(text).contains("su:")
-    again = _first_match_step(once.where(needs_second), dictionary, text, key)
+    subset = once.where(needs_second)
+    again = _replace_first(subset, _first_names(subset, dictionary, text, key), text, key)
     return once.where(~needs_second).unionByName(again)
 
 
