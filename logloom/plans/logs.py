@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import activity, errors, reports, sessions
+from logloom.sources import logfiles
 from logloom.sources.tables import load_hosts, load_logs, read_table
 
 # User name used by the original session-count report.
@@ -19,7 +20,7 @@ DEFAULT_HOST_A = "gw-core"
 DEFAULT_HOST_B = "relay-east"
 
 # Shared SQL: hosts of folders, and distinct labelled lines.
-_BASE_SQL = r"""
+BASE_SQL = r"""
 src AS (
   SELECT source_id, source_path,
          regexp_extract(regexp_replace(source_path, '/+$', ''), '[^/]*$') AS host
@@ -41,7 +42,7 @@ def host_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.host_line_counts(load_logs(spark, tables_dir), load_hosts(spark, tables_dir))
 
 
-HOST_LINE_COUNTS_SQL = "WITH" + _BASE_SQL + """
+HOST_LINE_COUNTS_SQL = "WITH" + BASE_SQL + """
 SELECT h.host, count(ln.line_id) AS n_lines
 FROM hosts h LEFT JOIN ln ON ln.host = h.host GROUP BY h.host
 """
@@ -53,7 +54,7 @@ def user_login_count(spark: SparkSession, tables_dir: str, user: str = DEFAULT_U
                                      user)
 
 
-USER_LOGIN_COUNT_SQL = "WITH" + _BASE_SQL + f"""
+USER_LOGIN_COUNT_SQL = "WITH" + BASE_SQL + f"""
 SELECT h.host, count(ln.line_id) AS n_sessions
 FROM hosts h LEFT JOIN ln ON ln.host = h.host
   AND contains(lower(ln.line), 'starting session')
@@ -70,7 +71,7 @@ def user_login_count_exact(spark: SparkSession, tables_dir: str,
                                            load_hosts(spark, tables_dir), user)
 
 
-USER_LOGIN_COUNT_EXACT_SQL = "WITH" + _BASE_SQL + f"""
+USER_LOGIN_COUNT_EXACT_SQL = "WITH" + BASE_SQL + f"""
 SELECT h.host, count(s.line_id) AS n_sessions
 FROM hosts h LEFT JOIN starts s ON s.host = h.host AND s.user_name = '{DEFAULT_USER}'
 GROUP BY h.host
@@ -82,7 +83,7 @@ def distinct_session_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.distinct_users(sessions.session_starts(load_logs(spark, tables_dir)))
 
 
-DISTINCT_SESSION_USERS_SQL = "WITH" + _BASE_SQL + "SELECT DISTINCT host, user_name FROM starts"
+DISTINCT_SESSION_USERS_SQL = "WITH" + BASE_SQL + "SELECT DISTINCT host, user_name FROM starts"
 
 
 def sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.sessions_per_user(sessions.session_starts(load_logs(spark, tables_dir)))
 
 
-SESSIONS_PER_USER_SQL = "WITH" + _BASE_SQL + """
+SESSIONS_PER_USER_SQL = "WITH" + BASE_SQL + """
 SELECT host, user_name, count(*) AS n_sessions FROM starts GROUP BY host, user_name
 """
 
@@ -101,7 +102,7 @@ def users_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    load_hosts(spark, tables_dir))
 
 
-USERS_PER_HOST_SQL = "WITH" + _BASE_SQL + """
+USERS_PER_HOST_SQL = "WITH" + BASE_SQL + """
 SELECT h.host, count(DISTINCT s.user_name) AS n_users
 FROM hosts h LEFT JOIN starts s ON s.host = h.host GROUP BY h.host
 """
@@ -112,7 +113,7 @@ def session_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_starts(load_logs(spark, tables_dir))
 
 
-SESSION_STARTS_SQL = "WITH" + _BASE_SQL + "SELECT line_id, host, user_name FROM starts"
+SESSION_STARTS_SQL = "WITH" + BASE_SQL + "SELECT line_id, host, user_name FROM starts"
 
 
 def session_starts_case_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def session_starts_case_sensitive(spark: SparkSession, tables_dir: str) -> DataF
     return sessions.session_starts(load_logs(spark, tables_dir), case_sensitive=True)
 
 
-SESSION_STARTS_CASE_SENSITIVE_SQL = "WITH" + _BASE_SQL + r"""
+SESSION_STARTS_CASE_SENSITIVE_SQL = "WITH" + BASE_SQL + r"""
 SELECT line_id, host, regexp_extract(line, '(?i)of user (\S+?)\.?\s*$', 1) AS user_name
 FROM ln
 WHERE contains(line, 'systemd: Starting Session ')
@@ -133,7 +134,7 @@ def session_starts_split_rule(spark: SparkSession, tables_dir: str) -> DataFrame
     return sessions.session_starts(load_logs(spark, tables_dir), rule="split")
 
 
-SESSION_STARTS_SPLIT_RULE_SQL = "WITH" + _BASE_SQL + r""",
+SESSION_STARTS_SPLIT_RULE_SQL = "WITH" + BASE_SQL + r""",
 cut AS (
   SELECT line_id, host,
          regexp_replace(string_split(line, 'user')[-1],
@@ -150,7 +151,7 @@ def lines_containing_all(spark: SparkSession, tables_dir: str,
     return sessions.filter_lines(load_logs(spark, tables_dir), list(literals), case_sensitive)
 
 
-LINES_CONTAINING_ALL_SQL = "WITH" + _BASE_SQL + """
+LINES_CONTAINING_ALL_SQL = "WITH" + BASE_SQL + """
 SELECT line_id, host, line FROM ln
 WHERE contains(lower(line), 'starting session') AND contains(lower(line), 'user ')
 """
@@ -161,7 +162,7 @@ def user_host_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.user_host_pairs(sessions.session_starts(load_logs(spark, tables_dir)))
 
 
-USER_HOST_PAIRS_SQL = "WITH" + _BASE_SQL + "SELECT DISTINCT user_name, host FROM starts"
+USER_HOST_PAIRS_SQL = "WITH" + BASE_SQL + "SELECT DISTINCT user_name, host FROM starts"
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ def hosts_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.hosts_per_user(_pairs(spark, tables_dir))
 
 
-HOSTS_PER_USER_SQL = "WITH" + _BASE_SQL + """,
+HOSTS_PER_USER_SQL = "WITH" + BASE_SQL + """,
 pairs AS (SELECT DISTINCT user_name, host FROM starts)
 SELECT user_name, list_sort(list(host)) AS hosts, count(*) AS n_hosts
 FROM pairs GROUP BY user_name
@@ -185,7 +186,7 @@ def multi_host_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.multi_host_users(_pairs(spark, tables_dir))
 
 
-MULTI_HOST_USERS_SQL = "WITH" + _BASE_SQL + """
+MULTI_HOST_USERS_SQL = "WITH" + BASE_SQL + """
 SELECT user_name, count(DISTINCT host) AS n_hosts FROM starts
 GROUP BY user_name HAVING count(DISTINCT host) >= 2
 """
@@ -196,7 +197,7 @@ def single_host_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.single_host_users(_pairs(spark, tables_dir))
 
 
-SINGLE_HOST_USERS_SQL = "WITH" + _BASE_SQL + """
+SINGLE_HOST_USERS_SQL = "WITH" + BASE_SQL + """
 SELECT user_name, min(host) AS host FROM starts
 GROUP BY user_name HAVING count(DISTINCT host) = 1
 """
@@ -209,7 +210,7 @@ def multi_host_users_asymmetric(spark: SparkSession, tables_dir: str,
     return sessions.users_on_both_hosts(load_logs(spark, tables_dir), host_a, host_b)
 
 
-MULTI_HOST_USERS_ASYMMETRIC_SQL = "WITH" + _BASE_SQL + rf""",
+MULTI_HOST_USERS_ASYMMETRIC_SQL = "WITH" + BASE_SQL + rf""",
 a AS (SELECT DISTINCT regexp_extract(line, '(?i)of user (\S+?)\.?\s*$', 1) AS user_name FROM ln
       WHERE host = '{DEFAULT_HOST_A}' AND contains(line, 'systemd: Starting Session ')
         AND regexp_matches(line, '(?i)of user (\S+?)\.?\s*$')),
@@ -223,7 +224,7 @@ def host_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.host_error_counts(load_logs(spark, tables_dir), load_hosts(spark, tables_dir))
 
 
-HOST_ERROR_COUNTS_SQL = "WITH" + _BASE_SQL + """
+HOST_ERROR_COUNTS_SQL = "WITH" + BASE_SQL + """
 SELECT h.host, count(ln.line_id) AS n_errors
 FROM hosts h LEFT JOIN ln ON ln.host = h.host AND contains(lower(ln.line), 'error')
 GROUP BY h.host
@@ -235,7 +236,7 @@ def host_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.host_error_rate(load_logs(spark, tables_dir), load_hosts(spark, tables_dir))
 
 
-HOST_ERROR_RATE_SQL = "WITH" + _BASE_SQL + """,
+HOST_ERROR_RATE_SQL = "WITH" + BASE_SQL + """,
 c AS (SELECT h.host, count(ln.line_id) AS n_lines,
              count(ln.line_id) FILTER (WHERE contains(lower(ln.line), 'error')) AS n_errors
       FROM hosts h LEFT JOIN ln ON ln.host = h.host GROUP BY h.host)
@@ -255,7 +256,7 @@ def host_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.host_daily_activity(load_logs(spark, tables_dir))
 
 
-HOST_DAILY_ACTIVITY_SQL = "WITH" + _BASE_SQL + f""",
+HOST_DAILY_ACTIVITY_SQL = "WITH" + BASE_SQL + f""",
 t AS (SELECT line_id, host, line, CAST({_EVENT_TIME_SQL} AS DATE) AS day FROM ln)
 SELECT host, day, count(*) AS n_lines,
        count(*) FILTER (WHERE contains(lower(line), 'systemd: starting session ')
@@ -270,7 +271,7 @@ def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.log_quality_report(load_logs(spark, tables_dir), load_hosts(spark, tables_dir))
 
 
-LOG_QUALITY_REPORT_SQL = "WITH" + _BASE_SQL + f""",
+LOG_QUALITY_REPORT_SQL = "WITH" + BASE_SQL + f""",
 t AS (SELECT line_id, host, line, {_EVENT_TIME_SQL} AS ts FROM ln)
 SELECT h.host, count(t.line_id) AS n_lines,
        count(t.line_id) FILTER (WHERE t.line = '') AS n_blank,
@@ -314,7 +315,7 @@ errs AS (
   FROM ln WHERE contains(lower(line), 'error'))
 """
 
-ERROR_MESSAGES_SQL = "WITH" + _BASE_SQL + _ERRORS_SQL + "SELECT line_id, host, message FROM errs"
+ERROR_MESSAGES_SQL = "WITH" + BASE_SQL + _ERRORS_SQL + "SELECT line_id, host, message FROM errs"
 
 
 def error_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,7 +323,7 @@ def error_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors.error_message_counts(_errors(spark, tables_dir))
 
 
-ERROR_MESSAGE_COUNTS_SQL = "WITH" + _BASE_SQL + _ERRORS_SQL + """
+ERROR_MESSAGE_COUNTS_SQL = "WITH" + BASE_SQL + _ERRORS_SQL + """
 SELECT host, message, count(*) AS n FROM errs GROUP BY host, message
 """
 
@@ -332,7 +333,7 @@ def top_error_messages(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return errors.top_error_messages(_errors(spark, tables_dir), k)
 
 
-TOP_ERROR_MESSAGES_SQL = "WITH" + _BASE_SQL + _ERRORS_SQL + """,
+TOP_ERROR_MESSAGES_SQL = "WITH" + BASE_SQL + _ERRORS_SQL + """,
 c AS (SELECT host, message, count(*) AS n FROM errs GROUP BY host, message),
 r AS (SELECT host, message, n,
              row_number() OVER (PARTITION BY host ORDER BY n DESC, message ASC NULLS LAST) AS rank
@@ -346,7 +347,7 @@ def top_error_messages_global(spark: SparkSession, tables_dir: str, k: int = 20)
     return errors.top_error_messages_global(_errors(spark, tables_dir), k)
 
 
-TOP_ERROR_MESSAGES_GLOBAL_SQL = "WITH" + _BASE_SQL + _ERRORS_SQL + """,
+TOP_ERROR_MESSAGES_GLOBAL_SQL = "WITH" + BASE_SQL + _ERRORS_SQL + """,
 c AS (SELECT message, count(*) AS n, count(DISTINCT host) AS n_hosts FROM errs
       WHERE message IS NOT NULL GROUP BY message),
 r AS (SELECT row_number() OVER (ORDER BY n DESC, message ASC) AS rank, message, n, n_hosts FROM c)
@@ -359,7 +360,7 @@ def error_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors.error_templates(_errors(spark, tables_dir))
 
 
-ERROR_TEMPLATES_SQL = "WITH" + _BASE_SQL + _ERRORS_SQL + """
+ERROR_TEMPLATES_SQL = "WITH" + BASE_SQL + _ERRORS_SQL + """
 SELECT regexp_replace(message, '[0-9]+', '#', 'g') AS template, count(*) AS n,
        count(DISTINCT host) AS n_hosts
 FROM errs WHERE message IS NOT NULL GROUP BY 1
@@ -371,7 +372,7 @@ def error_counts_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors.error_counts_by_program(load_logs(spark, tables_dir))
 
 
-ERROR_COUNTS_BY_PROGRAM_SQL = "WITH" + _BASE_SQL + r""",
+ERROR_COUNTS_BY_PROGRAM_SQL = "WITH" + BASE_SQL + r""",
 e AS (SELECT host, line, split_part(line, host || ' ', 2) AS rest,
              contains(line, host || ' ') AS has_host
       FROM ln WHERE contains(lower(line), 'error'))
@@ -404,7 +405,7 @@ def privilege_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.privilege_switches(load_logs(spark, tables_dir))
 
 
-PRIVILEGE_SWITCHES_SQL = "WITH" + _BASE_SQL + r"""
+PRIVILEGE_SWITCHES_SQL = "WITH" + BASE_SQL + r"""
 SELECT host, regexp_extract(line, 'su: \(to (\S+?)\) (\S+) on ', 2) AS user_name,
        regexp_extract(line, 'su: \(to (\S+?)\) (\S+) on ', 1) AS target_user, count(*) AS n
 FROM ln WHERE regexp_matches(line, 'su: \(to (\S+?)\) (\S+) on ') GROUP BY 1, 2, 3
@@ -421,7 +422,7 @@ def ssh_logins_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.ssh_logins_per_user(load_logs(spark, tables_dir))
 
 
-SSH_LOGINS_PER_USER_SQL = "WITH" + _BASE_SQL + r""",
+SSH_LOGINS_PER_USER_SQL = "WITH" + BASE_SQL + r""",
 s AS (SELECT line_id, host,
              regexp_extract(line, 'Accepted (\S+) for (\S+) from (\S+) port ', 2) AS user_name,
              regexp_extract(line, 'Accepted (\S+) for (\S+) from (\S+) port ', 3) AS address
@@ -452,11 +453,10 @@ def login_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host label of each registered folder, with ambiguity flags."""
-    from logloom.sources.logfiles import host_labels as labels
-    return labels(read_table(spark, tables_dir, "log_sources"))
+    return logfiles.host_labels(read_table(spark, tables_dir, "log_sources"))
 
 
-HOST_LABELS_SQL = "WITH" + _BASE_SQL + """
+HOST_LABELS_SQL = "WITH" + BASE_SQL + """
 SELECT source_id, source_path, host, count(*) OVER (PARTITION BY host) AS n_folders,
        contains(host, ',') AS has_comma
 FROM src
@@ -484,7 +484,7 @@ terrs AS (
   SELECT line_id, host, {_EVENT_TIME_SQL} AS ts FROM ln WHERE contains(lower(line), 'error'))
 """
 
-LATE_LINES_PER_HOST_SQL = "WITH" + _BASE_SQL.replace(
+LATE_LINES_PER_HOST_SQL = "WITH" + BASE_SQL.replace(
     "SELECT DISTINCT l.line_id, s.host, l.line",
     "SELECT DISTINCT l.line_id, s.host, l.line, l.received_at") + f""",
 d AS (SELECT host, epoch_us(received_at) - epoch_us({_EVENT_TIME_SQL}) AS delay_us FROM ln)
@@ -492,12 +492,12 @@ SELECT host, count(*) AS n_late, CAST(floor(max(delay_us) / 1000000) AS BIGINT)
 FROM d WHERE delay_us > 3600000000 GROUP BY host
 """
 
-ERROR_BURST_WINDOWS_SQL = "WITH" + _BASE_SQL + _TIMED_ERRORS_SQL + """
+ERROR_BURST_WINDOWS_SQL = "WITH" + BASE_SQL + _TIMED_ERRORS_SQL + """
 SELECT host, to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start, count(*) AS n_errors
 FROM terrs WHERE ts IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
-DAILY_ERROR_ANOMALIES_SQL = "WITH" + _BASE_SQL + _TIMED_ERRORS_SQL + """,
+DAILY_ERROR_ANOMALIES_SQL = "WITH" + BASE_SQL + _TIMED_ERRORS_SQL + """,
 d AS (SELECT host, CAST(ts AS DATE) AS day, count(*) AS n_errors FROM terrs
       WHERE ts IS NOT NULL AND CAST(ts AS DATE) BETWEEN DATE '2026-03-01' AND DATE '2026-03-30'
       GROUP BY 1, 2),
@@ -508,13 +508,13 @@ SELECT d.host, d.day, d.n_errors, s.mean, s.std FROM d JOIN s ON d.host = s.host
 WHERE s.std > 0 AND d.n_errors > s.mean + 3 * s.std
 """
 
-HOURLY_SESSION_STARTS_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + """
+HOURLY_SESSION_STARTS_SQL = "WITH" + BASE_SQL + _TIMED_STARTS_SQL + """
 SELECT host, date_trunc('hour', ts) AS hour, count(*) AS n_starts,
        count(DISTINCT user_name) AS n_users
 FROM tstarts WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
-SUDO_COMMANDS_SQL = "WITH" + _BASE_SQL + r"""
+SUDO_COMMANDS_SQL = "WITH" + BASE_SQL + r"""
 SELECT host, regexp_extract(line, 'sudo: (\S+) : .*COMMAND=(.*)$', 1) AS user_name,
        regexp_replace(regexp_extract(line, 'sudo: (\S+) : .*COMMAND=(.*)$', 2), '\s+$', '')
          AS command,
@@ -522,7 +522,7 @@ SELECT host, regexp_extract(line, 'sudo: (\S+) : .*COMMAND=(.*)$', 1) AS user_na
 FROM ln WHERE regexp_matches(line, 'sudo: (\S+) : .*COMMAND=(.*)$') GROUP BY 1, 2, 3
 """
 
-USER_ACTIVITY_SUMMARY_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + r""",
+USER_ACTIVITY_SUMMARY_SQL = "WITH" + BASE_SQL + _TIMED_STARTS_SQL + r""",
 su AS (SELECT regexp_extract(line, 'su: \(to (\S+?)\) (\S+) on ', 2) AS user_name,
               count(*) AS n_su
        FROM ln WHERE regexp_matches(line, 'su: \(to (\S+?)\) (\S+) on ') GROUP BY 1),
@@ -531,12 +531,12 @@ p AS (SELECT user_name, count(DISTINCT host) AS n_hosts, count(*) AS n_sessions,
 SELECT p.*, coalesce(su.n_su, 0) AS n_su FROM p LEFT JOIN su ON p.user_name = su.user_name
 """
 
-NEW_USERS_PER_DAY_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + """,
+NEW_USERS_PER_DAY_SQL = "WITH" + BASE_SQL + _TIMED_STARTS_SQL + """,
 f AS (SELECT user_name, min(ts) AS first_ts FROM tstarts WHERE ts IS NOT NULL GROUP BY 1)
 SELECT CAST(first_ts AS DATE) AS day, count(*) AS n_new_users FROM f GROUP BY 1
 """
 
-LOGIN_VISITS_SQL = "WITH" + _BASE_SQL + _TIMED_STARTS_SQL + """,
+LOGIN_VISITS_SQL = "WITH" + BASE_SQL + _TIMED_STARTS_SQL + """,
 g AS (SELECT host, user_name, ts,
              CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
                   THEN 1 ELSE 0 END AS nv
@@ -548,7 +548,7 @@ SELECT host, user_name, min(ts) AS visit_start, max(ts) AS visit_end, count(*) A
 FROM v GROUP BY host, user_name, vid
 """
 
-ERROR_WINDOWS_SQL = "WITH" + _BASE_SQL + _TIMED_ERRORS_SQL + """
+ERROR_WINDOWS_SQL = "WITH" + BASE_SQL + _TIMED_ERRORS_SQL + """
 SELECT host, to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start, count(*) AS n_errors
 FROM terrs WHERE ts IS NOT NULL GROUP BY 1, 2
 """
@@ -559,7 +559,7 @@ def case_variant_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.case_variant_users(sessions.session_starts(load_logs(spark, tables_dir)))
 
 
-CASE_VARIANT_USERS_SQL = "WITH" + _BASE_SQL + """,
+CASE_VARIANT_USERS_SQL = "WITH" + BASE_SQL + """,
 n AS (SELECT user_name, count(*) AS n FROM starts GROUP BY user_name)
 SELECT lower(user_name) AS folded_name, list_sort(list(user_name)) AS variants,
        sum(n) AS n_sessions
@@ -572,7 +572,7 @@ def users_on_every_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.users_on_every_host(_pairs(spark, tables_dir))
 
 
-USERS_ON_EVERY_HOST_SQL = "WITH" + _BASE_SQL + """
+USERS_ON_EVERY_HOST_SQL = "WITH" + BASE_SQL + """
 SELECT user_name, count(DISTINCT host) AS n_hosts FROM starts GROUP BY user_name
 HAVING count(DISTINCT host) = (SELECT count(DISTINCT host) FROM starts)
 """

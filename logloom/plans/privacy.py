@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.operators import anonymize as A
 from logloom.functions.text import is_error_line
 from logloom.operators import errors, sessions
+from logloom.plans.logs import BASE_SQL
 from logloom.session import job_dir, materialize
 from logloom.sources.logfiles import write_host_logs
 from logloom.sources.tables import load_logs
@@ -51,8 +52,7 @@ dict AS (
 
 
 def _user_ordinals_sql() -> str:
-    from logloom.plans.logs import _BASE_SQL
-    return "WITH" + _BASE_SQL + """,
+    return "WITH" + BASE_SQL + """,
 u AS (SELECT DISTINCT host, user_name FROM starts WHERE user_name <> '')
 SELECT host, row_number() OVER (PARTITION BY host ORDER BY user_name) - 1 AS ordinal, user_name
 FROM u
@@ -65,8 +65,7 @@ def pseudonym_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pseudonym_map_sql() -> str:
-    from logloom.plans.logs import _BASE_SQL
-    return ("WITH" + _BASE_SQL + _STARTS_CS_SQL +
+    return ("WITH" + BASE_SQL + _STARTS_CS_SQL +
             "SELECT host, user_name, ordinal, 'user-' || ordinal AS pseudonym FROM dict")
 
 
@@ -77,8 +76,7 @@ def global_pseudonym_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _global_pseudonym_map_sql() -> str:
-    from logloom.plans.logs import _BASE_SQL
-    return "WITH" + _BASE_SQL + _STARTS_CS_SQL + """,
+    return "WITH" + BASE_SQL + _STARTS_CS_SQL + """,
 g AS (SELECT user_name, count(DISTINCT host) AS n_hosts FROM cs WHERE user_name <> ''
       GROUP BY user_name)
 SELECT user_name, row_number() OVER (ORDER BY user_name) - 1 AS ordinal,
@@ -127,8 +125,7 @@ def anonymized_lines_first_match(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _first_match_sql() -> str:
-    from logloom.plans.logs import _BASE_SQL
-    return "WITH" + _BASE_SQL + _STARTS_CS_SQL + """,
+    return "WITH" + BASE_SQL + _STARTS_CS_SQL + """,
 d AS (SELECT host, list(user_name ORDER BY ordinal) AS names FROM dict GROUP BY host),
 s1 AS (SELECT ln.line_id, ln.host, ln.line, d.names,
               list_filter(coalesce(d.names, []), lambda n: contains(ln.line, n))[1] AS nm
