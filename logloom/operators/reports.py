@@ -99,3 +99,19 @@ def redelivered_lines(raw_lines: DataFrame) -> DataFrame:
     return (raw_lines.groupBy("line_id")
             .agg(F.count("*").alias("n_copies"), F.first("source_id").alias("source_id"))
             .where("n_copies >= 2").select("line_id", "source_id", "n_copies"))
+
+
+def site_error_rates(logs: DataFrame) -> DataFrame:
+    """``site, n_hosts, n_lines, n_errors, error_rate`` per data-centre site.
+
+    ``logs`` needs the ``site`` of the folder each line was read from; folders without a site
+    form the null group. Lines count once per line_id, under the site of their folder.
+    """
+    flagged = unique_lines(logs, ["line_id", "site", "host",
+                                  is_error_line("line").alias("is_error")])
+    per_host = flagged.groupBy("site", "host").agg(
+        F.count("*").alias("n"), F.count_if("is_error").alias("e"))
+    return (per_host.groupBy("site")
+            .agg(F.count("*").alias("n_hosts"), F.sum("n").cast("bigint").alias("n_lines"),
+                 F.sum("e").cast("bigint").alias("n_errors"))
+            .withColumn("error_rate", F.col("n_errors").cast("double") / F.col("n_lines")))

@@ -576,3 +576,27 @@ USERS_ON_EVERY_HOST_SQL = "WITH" + BASE_SQL + """
 SELECT user_name, count(DISTINCT host) AS n_hosts FROM starts GROUP BY user_name
 HAVING count(DISTINCT host) = (SELECT count(DISTINCT host) FROM starts)
 """
+
+
+def site_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, error lines and error share per data-centre site of the log folders."""
+    lines = read_table(spark, tables_dir, "log_lines")
+    sources = read_table(spark, tables_dir, "log_sources")
+    folders = logfiles.host_labels(sources).select("source_id", "host").join(
+        sources.select("source_id", "site"), "source_id")
+    return reports.site_error_rates(lines.join(folders, "source_id"))
+
+
+SITE_ERROR_RATES_SQL = """
+WITH src AS (
+  SELECT source_id, site,
+         regexp_extract(regexp_replace(source_path, '/+$', ''), '[^/]*$') AS host
+  FROM log_sources),
+ln AS (
+  SELECT DISTINCT l.line_id, s.site, s.host, contains(lower(l.line), 'error') AS is_error
+  FROM log_lines l JOIN src s ON l.source_id = s.source_id)
+SELECT site, count(DISTINCT host) AS n_hosts, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_error) AS n_errors,
+       (count(*) FILTER (WHERE is_error))::DOUBLE / count(*) AS error_rate
+FROM ln GROUP BY site
+"""

@@ -54,6 +54,7 @@ CASES = {
     "host_labels": (logs.host_labels, logs.HOST_LABELS_SQL),
     "case_variant_users": (logs.case_variant_users, logs.CASE_VARIANT_USERS_SQL),
     "users_on_every_host": (logs.users_on_every_host, logs.USERS_ON_EVERY_HOST_SQL),
+    "site_error_rates": (logs.site_error_rates, logs.SITE_ERROR_RATES_SQL),
     "log_ingest": (ingest.log_ingest, ingest.LOG_INGEST_SQL),
     "write_host_log_folders": (ingest.write_host_log_folders, ingest.WRITE_HOST_LOG_FOLDERS_SQL),
     "user_ordinals": (privacy.user_ordinals, privacy.USER_ORDINALS_SQL),
