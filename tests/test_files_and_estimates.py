@@ -118,7 +118,7 @@ def test_quantiles_are_close_to_exact_ranks(spark, small_dir):
         n = len(vals)
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             rank = math.ceil(q * n)
-            lo, hi = max(1, rank - math.ceil(0.01 * n)), min(n, rank + math.ceil(0.01 * n))
+            lo, hi = max(1, rank - math.floor(0.01 * n)), min(n, rank + math.floor(0.01 * n))
             assert vals[lo - 1] <= v <= vals[hi - 1]
 
 
