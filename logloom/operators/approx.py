@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +11,16 @@ from logloom.session import materialize
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str,
-                            rsd: float = 0.02) -> DataFrame:
-    """``key, out``: HyperLogLog++ estimate of distinct ``value`` per ``key``.
+                            lg_config_k: int = 12) -> DataFrame:
+    """``key, out``: HyperLogLog estimate of distinct ``value`` per ``key``.
 
-    Each task keeps one fixed-size sketch per key and the sketches merge after the shuffle.
+    Uses Spark's DataSketches HLL sketch (``2**lg_config_k`` buckets, about 1.6% relative
+    standard error at the default). Each task keeps one fixed-size sketch per key and the
+    sketches merge after the shuffle. Small groups stay in the sketch's exact list mode, so a
+    handful of values is counted without the collisions of a dense register array.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(out))
+    sketch = F.hll_sketch_agg(F.col(value), lg_config_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(out))
 
 
 def length_quantiles(lines: DataFrame, group: str = "host",
@@ -57,30 +59,32 @@ def _partition_summaries(column: str, capacity: int):
     counter and keeps the positive ones (the Misra-Gries reduction). Every kept estimate is at
     most the true count and at least the true count minus rows/(capacity+1). One extra row with
     a null item carries the partition's row count.
+
+    The returned function refers to nothing in this package, so it travels to the Python
+    workers by value and they need only pandas.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches):
+        def reduce(counts):
+            if len(counts) <= capacity:
+                return counts
+            cut = counts.nlargest(capacity + 1).iloc[-1]
+            reduced = counts - cut
+            return reduced[reduced > 0]
+
         counts = pd.Series(dtype="int64")
         rows = 0
         for b in batches:
             rows += len(b)
             counts = counts.add(b[column].value_counts(), fill_value=0)
             if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
+                counts = reduce(counts)
+        counts = reduce(counts)
         yield pd.DataFrame({"item": list(counts.index) + [None],
                             "count": list(counts.values.astype("int64")) + [0],
                             "rows": [0] * len(counts) + [rows]})
     return run
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def frequent_items(df: DataFrame, column: str, support: float = 0.01,
                    capacity: int = 1000) -> DataFrame:
     """``item, n_est`` for items whose share of rows is at least ``support``.

@@ -205,7 +205,7 @@ FROM ratings GROUP BY user_id, item_id
 
 
 def approx_distinct_raters_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct raters per item (HyperLogLog++, 2% relative standard error)."""
+    """Estimated distinct raters per item (HyperLogLog sketch, about 1.6% relative error)."""
     return approx_distinct_per_key(load_ratings(spark, tables_dir), "item_id", "user_id",
                                    "n_users_est")
 
