@@ -99,3 +99,19 @@ def test_event_time(spark, line, expected):
 def test_mask_digits(spark):
     assert _one(spark, T.mask_digits, " kernel[123]: sector 9 at 0x1f") == \
         " kernel[#]: sector # at #x#f"
+
+
+def test_event_days_ignore_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("Mar  1 23:30:00 h x",), ("Mar  2 00:10:00 h y",)],
+                                   "line string")
+        got = df.select(T.utc_day(T.event_time("line")).alias("d"),
+                        F.unix_seconds(T.floor_time(T.event_time("line"), 3600)).alias("h")
+                        ).collect()
+        assert [str(r.d) for r in got] == ["2026-03-01", "2026-03-02"]
+        assert [r.h % 3600 for r in got] == [0, 0]
+        assert got[0].h == int(dt.datetime(2026, 3, 1, 23, 0, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
