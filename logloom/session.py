@@ -49,8 +49,15 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 
     Used where a result is read more than once: it is computed a single time, later readers
     start from files every executor can reach, and a lost executor never forces the upstream
-    work to run again.
+    work to run again. The copy is deleted when the application ends.
     """
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
+    remove_on_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote when the Spark application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
