@@ -39,13 +39,14 @@ def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
     recurring = phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
     hints = (phrases.join(recurring, "phrase").groupBy("key")
              .agg(F.collect_set("phrase").alias("phrases")))
-    windows = texts.join(hints, "key").select("key", "row.text", "phrases").mapInArrow(
+    windows = texts.join(hints, "key").mapInArrow(
         _windows(window), "words long, key long, start int")
     repeated = windows.groupBy("words").agg(F.count("*").alias("n")).where("n > 1").select("words")
     starts = (windows.join(repeated, "words").groupBy("key")
               .agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    # Both joins read whole rows, so that Spark shuffles the texts once and reuses them.
     fields = texts.schema["row"].dataType.simpleString()
-    return (texts.join(starts, "key", "left").select("row", "row.text", "starts")
+    return (texts.join(starts, "key", "left")
             .mapInArrow(_cut(window), f"row {fields}, n_words long, n_removed long, kept string")
             .select("row.*", "n_words", "n_removed", "kept"))
 
@@ -98,7 +99,7 @@ def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hints = batch.column("phrases")
-            for row, data, offsets in slices(batch.column("text")):
+            for row, data, offsets in slices(batch.column("row").field("text")):
                 words = split_words(data, offsets)
                 windows, begins, lowest = _window_phrases(words, window)
                 cuts = np.searchsorted(begins, words.first)
@@ -134,7 +135,7 @@ def _cut(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in slices(batch.column("text")):
+            for row, data, offsets in slices(batch.column("row").field("text")):
                 texts = [data[begin:end].tobytes().split() for begin, end in zip(offsets, offsets[1:])]
                 texts = [[word.decode() for word in text] for text in texts]
                 automaton = ahocorasick.Automaton()
