@@ -105,7 +105,8 @@ def program_name(line: ColumnOrName, host: ColumnOrName) -> Column:
     Null when the line lacks 'host ' or nothing after it contains '[' or ':'.
     """
     sep = F.concat(_col(host), F.lit(" "))
-    rest = F.split_part(_col(line), sep, F.lit(2))
+    rest = F.substring(_col(line), F.instr(_col(line), sep) + F.char_length(sep),
+                       F.char_length(_col(line)))
     return F.when((F.instr(_col(line), sep) > 0) & rest.rlike(r"[\[:]"),
                   F.regexp_extract(rest, r"^([^\[:]*)", 1))
 

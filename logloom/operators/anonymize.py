@@ -25,6 +25,8 @@ KEY_CHARS = 3
 BROADCAST_MAX_ROWS = 2_000_000
 # Pseudonym text: this prefix followed by the user's ordinal.
 PSEUDONYM_PREFIX = "user-"
+#: A marked pseudonym; the second step of a rewrite may have put another one inside it.
+MARKED = "\u0001(?:[^\u0001\u0002]|\u0001[^\u0001\u0002]*\u0002)*\u0002"
 
 
 def user_ordinals(starts: DataFrame) -> DataFrame:
@@ -156,19 +158,21 @@ def anonymize_longest(texts: DataFrame, dictionary: DataFrame, text: str = "line
 
 def _first_names(texts: DataFrame, dictionary: DataFrame, text: str, key: str,
                  hits: DataFrame | None = None) -> DataFrame:
-    """``key, _first``: per text, the lowest-ordinal dictionary name found and its pseudonym."""
+    """``key, _ordinal``: per text, the lowest ordinal of a dictionary name found in it."""
     if hits is None:
         hits = find_names(texts, dictionary, text, key)
-    return hits.groupBy(key).agg(F.min_by(F.struct("user_name", "pseudonym"), "ordinal")
-                                 .alias("_first"))
+    return hits.groupBy(key).agg(F.min("ordinal").alias("_ordinal"))
 
 
-def _replace_first(texts: DataFrame, first: DataFrame, text: str, key: str) -> DataFrame:
+def _replace_first(texts: DataFrame, first: DataFrame, dictionary: DataFrame, text: str,
+                   key: str) -> DataFrame:
     """Replace every occurrence of each text's chosen name by its pseudonym."""
-    joined = texts.join(first, key, "left")
-    rewritten = F.when(F.col("_first").isNull(), F.col(text)).otherwise(
-        F.replace(F.col(text), F.col("_first.user_name"), F.col("_first.pseudonym")))
-    return joined.withColumn(text, rewritten).drop("_first")
+    names = dictionary.select("host", F.col("ordinal").alias("_ordinal"),
+                              F.col("user_name").alias("_name"), F.col("pseudonym").alias("_new"))
+    joined = texts.join(first, key, "left").join(names, ["host", "_ordinal"], "left")
+    rewritten = F.when(F.col("_name").isNull(), F.col(text)).otherwise(
+        F.replace(F.col(text), F.col("_name"), F.col("_new")))
+    return joined.withColumn(text, rewritten).select(texts.columns)
 
 
 def anonymize_first_match(texts: DataFrame, dictionary: DataFrame, text: str = "line",
@@ -177,25 +181,31 @@ def anonymize_first_match(texts: DataFrame, dictionary: DataFrame, text: str = "
 
     Names other than the chosen one stay in clear text (they leak), and a name that is a prefix
     of a longer one cuts that longer name apart. Kept for comparison with the default rule.
-    Only the chosen name per text is written to the shared folder: both the texts that need no
-    second step and those that do rebuild the first step from it, sharing one shuffle of the
-    texts. ``hits`` may pass in :func:`find_names` results for ``texts`` already computed.
+    Only the ordinal of each text's chosen name is written to the shared folder, never the name:
+    both the texts that need no second step and those that do rebuild the first step from it. ``hits`` may pass in :func:`find_names` results for ``texts`` already computed.
     """
     first = materialize(_first_names(texts, dictionary, text, key, hits), "first-match-names")
-    once = _replace_first(texts, first, text, key)
+    once = _replace_first(texts, first, dictionary, text, key)
     needs_second = F.col(text).contains("su:")
     subset = once.where(needs_second)
-    again = _replace_first(subset, _first_names(subset, dictionary, text, key), text, key)
+    again = _replace_first(subset, _first_names(subset, dictionary, text, key), dictionary, text,
+                           key)
     return once.where(~needs_second).unionByName(again)
 
 
+def marked_pseudonyms(dictionary: DataFrame) -> DataFrame:
+    """The dictionary with each pseudonym between two control characters."""
+    return dictionary.withColumn("pseudonym", F.concat(F.lit("\u0001"), "pseudonym", F.lit("\u0002")))
+
+
 def leaked_names(original: DataFrame, rewritten: DataFrame, dictionary: DataFrame,
                  text: str = "line", key: str = "line_id",
                  hits: DataFrame | None = None) -> DataFrame:
     """``key, host, leaked``: known names of a line still readable after its rewrite.
 
     A name leaks when it occurred in the original text and still occurs in the rewritten text
-    outside the pseudonyms ``user-<digits>`` (the pseudonyms are masked before searching).
+    outside the pseudonyms that the rewrite put in. ``rewritten`` must come from a dictionary
+    with :func:`marked_pseudonyms`, so that these can be told from the same text in the original.
     ``hits`` may pass in :func:`find_names` results for ``original``.
 
     A rewrite step replaces every occurrence of its chosen name, so a line can only leak a name
@@ -206,7 +216,7 @@ def leaked_names(original: DataFrame, rewritten: DataFrame, dictionary: DataFram
     before = hits.select(key, "user_name").distinct()
     several = before.groupBy(key).agg(F.count("*").alias("_n")).where("_n >= 2").select(key)
     masked = rewritten.join(several, key, "left_semi").select(key, "host", F.regexp_replace(
-        F.col(text), PSEUDONYM_PREFIX + "[0-9]+", "\u0000").alias(text))
+        F.col(text), MARKED, "\u0000").alias(text))
     after = find_names(masked, dictionary, text, key).select(key, "user_name").distinct()
     leaks = after.join(before, [key, "user_name"], "inner")
     return (leaks.groupBy(key).agg(F.sort_array(F.collect_list("user_name")).alias("leaked"))

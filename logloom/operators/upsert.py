@@ -29,8 +29,11 @@ def create_latest_table(spark: SparkSession, path: str) -> None:
         .partitionBy("version", "bucket").parquet(path)
 
 
-def _current(spark: SparkSession, path: str) -> DataFrame:
+def _current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The newest version of each bucket, or the newest below version ``before``."""
     rows = spark.read.schema(TABLE_SCHEMA).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
     newest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
     return rows.join(newest, ["bucket", "version"], "left_semi")
 
@@ -43,7 +46,8 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, version: int) -> None:
     """Merge ``batch`` (``user_id, item_id, rating, line_id``) into the table as ``version``.
 
-    ``version`` must be higher than every version already written. For each pair the row with
+    ``version`` must not be lower than any version already written; merging the newest version
+    again, say after a failure, replaces what it wrote. For each pair the row with
     the highest ``line_id`` wins, so batches merged in any order, or one batch merged twice,
     give the same table. The touched buckets are a bounded list (at most ``BUCKETS``).
     """
@@ -52,9 +56,9 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, version: int)
     touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return
-    current = _current(spark, path).where(F.col("bucket").isin(touched)).select(
+    current = _current(spark, path, version).where(F.col("bucket").isin(touched)).select(
         *KEY, "rating", "line_id", "bucket")
     merged = latest_per_pair(current.unionByName(rows)).withColumn("bucket", _bucket())
     # One writer per bucket: each touched bucket becomes one sorted file in the new version.
     (merged.repartition(len(touched), "bucket").sortWithinPartitions(*KEY)
-     .write.partitionBy("bucket").parquet(f"{path}/version={version}"))
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={version}"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.session import run_dir
+from logloom.session import job_dir, run_dir
 from logloom.sources.logfiles import LINE_ORDER, number_in_order, read_host_folders, write_host_logs
 from logloom.sources.tables import folder_hosts, read_table
 
@@ -66,7 +66,7 @@ def write_host_log_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "log_lines")
     labelled = raw.join(folder_hosts(read_table(spark, tables_dir, "log_sources")), "source_id")
     lines = labelled.select("host", *LINE_ORDER, "line")
-    path = run_dir(spark, "host-folders")
+    path = job_dir(spark, "host-folders")
     write_host_logs(lines, path, drop_copies=True)
     lines = lines.distinct()
     back = read_host_folders(spark, path)

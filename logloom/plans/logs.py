@@ -373,7 +373,7 @@ def error_counts_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ERROR_COUNTS_BY_PROGRAM_SQL = "WITH" + BASE_SQL + r""",
-e AS (SELECT host, line, split_part(line, host || ' ', 2) AS rest,
+e AS (SELECT host, line, substr(line, strpos(line, host || ' ') + length(host) + 1) AS rest,
              contains(line, host || ' ') AS has_host
       FROM ln WHERE contains(lower(line), 'error'))
 SELECT host,

@@ -149,8 +149,10 @@ def anonymization_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines where a known name survives the first-match rewrite."""
     logs = load_logs(spark, tables_dir)
     texts = _texts(logs).select("line_id", "host", "line")
-    dictionary = _dictionary(logs)
-    hits = materialize(A.find_names(texts, dictionary), "name-hits")
+    dictionary = A.marked_pseudonyms(_dictionary(logs))
+    places = materialize(A.find_names(texts, dictionary).select("line_id", "pos", "nlen", "ordinal"),
+                         "name-places")
+    hits = places.join(texts.select("line_id", "host"), "line_id").join(dictionary, ["host", "ordinal"])
     rewritten = A.anonymize_first_match(texts, dictionary, hits=hits)
     return A.leaked_names(texts, rewritten, dictionary, hits=hits).select(
         "line_id", "host", "leaked")

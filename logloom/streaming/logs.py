@@ -51,25 +51,14 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
-def unique_labelled(stream: DataFrame, sources: DataFrame,
-                    horizon: str | None = None) -> DataFrame:
+def unique_labelled(stream: DataFrame, sources: DataFrame) -> DataFrame:
     """Stream rows with their host, one per line_id across all batches and restarts.
 
-    Without ``horizon`` every line_id ever seen stays in the state store, which is exact for
-    copies arriving at any time. With ``horizon`` (such as ``"72 hours"``) rows that carry a
-    ``received_at`` are deduplicated within a watermark on it, so their state is dropped once
-    the watermark passes; a copy is identical to its original, so both share ``received_at``
-    and meet while the key is still held. Rows without ``received_at`` keep the exact rule.
-    ``stream`` must then still have its ``received_at`` column.
+    Every line_id ever seen stays in the state store, which is exact for copies and first
+    deliveries arriving at any time.
     """
     hosts = folder_hosts(sources).drop("source_path")
-    labelled = stream.join(hosts, "source_id", "inner")
-    if horizon is None:
-        return labelled.dropDuplicates(["line_id"])
-    timed = (labelled.where(F.col("received_at").isNotNull())
-             .withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["line_id"]))
-    untimed = labelled.where(F.col("received_at").isNull()).dropDuplicates(["line_id"])
-    return timed.unionByName(untimed)
+    return stream.join(hosts, "source_id", "inner").dropDuplicates(["line_id"])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -79,16 +68,14 @@ def _run(query: StreamingQuery) -> None:
 
 
 def ingest_line_stream(stream: DataFrame, sources: DataFrame, table_path: str,
-                       checkpoint: str, available_now: bool = True,
-                       horizon: str | None = None) -> StreamingQuery:
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each new line once to the Parquet line table at ``table_path``.
 
     The file sink commits each batch in its metadata log, so a restarted query neither loses
     nor repeats rows. With ``available_now`` the call returns after the input is consumed.
-    ``horizon`` bounds the deduplication state (see :func:`unique_labelled`).
     """
     use_rocksdb_state(stream.sparkSession)
-    rows = unique_labelled(stream, sources, horizon).select(*LINE_TABLE_COLUMNS)
+    rows = unique_labelled(stream, sources).select(*LINE_TABLE_COLUMNS)
     writer = (rows.writeStream.format("parquet").option("path", table_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -112,18 +99,14 @@ def read_delta_table(spark: SparkSession, path: str, keys: list[str], out: str)
 
 
 def stream_session_counts(stream: DataFrame, sources: DataFrame, delta_path: str,
-                          checkpoint: str, available_now: bool = True,
-                          horizon: str | None = None) -> StreamingQuery:
-    """Maintain session-start counts per (host, user_name) as a table of per-batch deltas.
-
-    ``horizon`` bounds the deduplication state (see :func:`unique_labelled`).
-    """
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain session-start counts per (host, user_name) as a table of per-batch deltas."""
     use_rocksdb_state(stream.sparkSession)
     starts = (stream.where(is_session_start("line"))
-              .select("line_id", "source_id", "received_at",
+              .select("line_id", "source_id",
                       session_user("line").alias("user_name"))
               .where(F.col("user_name").isNotNull()))
-    rows = unique_labelled(starts, sources, horizon)
+    rows = unique_labelled(starts, sources)
     writer = (rows.writeStream.foreachBatch(_delta_sink(delta_path, ["host", "user_name"]))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -135,20 +118,18 @@ def stream_session_counts(stream: DataFrame, sources: DataFrame, delta_path: str
 
 def stream_error_windows(stream: DataFrame, sources: DataFrame, delta_path: str,
                          checkpoint: str, window_seconds: int = 600,
-                         available_now: bool = True,
-                         horizon: str | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Maintain error lines per (host, window_start) as per-batch deltas.
 
     A late line, however late, adds to the window of its own event time; deduplication by
-    line_id keeps a redelivered copy from counting twice. ``horizon`` bounds the
-    deduplication state (see :func:`unique_labelled`).
+    line_id keeps a redelivered copy from counting twice.
     """
     use_rocksdb_state(stream.sparkSession)
     errs = (stream.where(is_error_line("line"))
-            .select("line_id", "source_id", "received_at",
+            .select("line_id", "source_id",
                     floor_time(event_time("line"), window_seconds).alias("window_start"))
             .where(F.col("window_start").isNotNull()))
-    rows = unique_labelled(errs, sources, horizon)
+    rows = unique_labelled(errs, sources)
     writer = (rows.writeStream.foreachBatch(_delta_sink(delta_path, ["host", "window_start"]))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -209,24 +190,22 @@ def _visit_sink(path: str, gap_seconds: int):
 
 
 def stream_user_visits(stream: DataFrame, sources: DataFrame, visit_path: str, checkpoint: str,
-                       gap_seconds: int = 1800, available_now: bool = True,
-                       horizon: str | None = None) -> StreamingQuery:
+                       gap_seconds: int = 1800, available_now: bool = True) -> StreamingQuery:
     """Maintain login visits per (host, user_name) as per-batch snapshots of changed users.
 
     Each batch merges its new timed session starts with the current visits of the same users;
     visits are maximal runs, so merging them as pieces gives the same result as re-splitting
     all starts, and a late start joins or bridges visits as if it had come in time.
-    ``horizon`` bounds the deduplication state (see :func:`unique_labelled`).
     """
     spark = stream.sparkSession
     use_rocksdb_state(spark)
     _create_visit_table(spark, visit_path)
     starts = (stream.where(is_session_start("line"))
-              .select("line_id", "source_id", "received_at",
+              .select("line_id", "source_id",
                       session_user("line").alias("user_name"),
                       event_time("line").alias("event_time"))
               .where(F.col("user_name").isNotNull() & F.col("event_time").isNotNull()))
-    rows = unique_labelled(starts, sources, horizon)
+    rows = unique_labelled(starts, sources)
     writer = (rows.writeStream.foreachBatch(_visit_sink(visit_path, gap_seconds))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -208,3 +208,14 @@ def test_names_with_spaces_use_the_character_scan(spark):
         "host string, user_name string, ordinal bigint, pseudonym string")
     got = {r.line_id: r.line for r in A.anonymize_longest(texts, dictionary).collect()}
     assert got == {1: "by user-1 and user-0", 2: "user-0lee"}
+
+
+def test_a_real_name_that_looks_like_a_pseudonym_leaks(spark):
+    texts = spark.createDataFrame([(1, "h", "kalo met user-7"), (2, "h", "kalo alone")],
+                                  "line_id long, host string, line string")
+    names = A.marked_pseudonyms(spark.createDataFrame(
+        [("h", "kalo", 0, "user-0"), ("h", "user-7", 1, "user-1")],
+        "host string, user_name string, ordinal long, pseudonym string"))
+    rewritten = A.anonymize_first_match(texts, names)
+    leaks = A.leaked_names(texts, rewritten, names).collect()
+    assert [(row.line_id, row.leaked) for row in leaks] == [(1, ["user-7"])]

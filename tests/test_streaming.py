@@ -59,20 +59,6 @@ def test_ingest_survives_restart_without_loss_or_copies(spark, arriving, tmp_pat
     assert rows(got.select(*S.LINE_TABLE_COLUMNS)) == rows(expected)
 
 
-def test_ingest_with_a_retention_horizon(spark, arriving, tmp_path):
-    stage, inbox, sources, lines = arriving
-    out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    _deliver(stage, inbox, ["part-001", "part-002"])
-    S.ingest_line_stream(_stream(spark, inbox, lines.schema), sources, out, ckpt,
-                         horizon="72 hours")
-    _deliver(stage, inbox, ["part-003", "part-004"])
-    S.ingest_line_stream(_stream(spark, inbox, lines.schema), sources, out, ckpt,
-                         horizon="72 hours")
-    got = spark.read.parquet(out)
-    expected = unique_lines(labelled_lines(lines, sources), S.LINE_TABLE_COLUMNS)
-    assert rows(got.select(*S.LINE_TABLE_COLUMNS)) == rows(expected)
-
-
 def test_session_counts_and_windows_after_restart(spark, arriving, tmp_path):
     stage, inbox, sources, lines = arriving
     _deliver(stage, inbox, ["part-001"])
@@ -123,14 +109,3 @@ def test_rating_stream_partitions_lines(spark, tables, tmp_path):
     good, bad = split_rating_lines(raw)
     assert rows(spark.read.parquet(str(tmp_path / "r"))) == rows(good)
     assert rows(spark.read.parquet(str(tmp_path / "q"))) == rows(bad)
-
-
-def test_session_counts_with_a_retention_horizon(spark, arriving, tmp_path):
-    stage, inbox, sources, lines = arriving
-    for step in (["part-001", "part-002"], ["part-003", "part-004"]):
-        _deliver(stage, inbox, step)
-        S.stream_session_counts(_stream(spark, inbox, lines.schema), sources,
-                                str(tmp_path / "d"), str(tmp_path / "c"), horizon="72 hours")
-    logs = labelled_lines(lines, sources)
-    counts = S.read_delta_table(spark, str(tmp_path / "d"), ["host", "user_name"], "n_sessions")
-    assert rows(counts) == rows(sessions.sessions_per_user(sessions.session_starts(logs)))

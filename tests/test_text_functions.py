@@ -115,3 +115,10 @@ def test_event_days_ignore_the_session_time_zone(spark):
         assert got[0].h == int(dt.datetime(2026, 3, 1, 23, 0, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_program_is_the_text_after_the_first_host(spark):
+    rows = [("Mar  1 10:00:00 h1 relay h1 sshd[1]: error", "relay h1 sshd"), ("h1 cron: error", "cron"),
+            ("no such label: error", None)]
+    frame = spark.createDataFrame([(line, "h1") for line, _ in rows], "line string, host string")
+    assert [r[0] for r in frame.select(T.program_name("line", "host")).collect()] == [p for _, p in rows]
