@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.text import floor_time, utc_day
+from logloom.functions.text import event_time, floor_time, utc_day
 from logloom.sources.tables import unique_lines
 
 # 'su: (to <target>) <user> on ' – an identity switch with su (sudo lines do not match).
@@ -31,15 +31,23 @@ def privilege_switches(logs: DataFrame) -> DataFrame:
         F.count("*").alias("n"))
 
 
-def sudo_commands(logs: DataFrame) -> DataFrame:
-    """``host, user_name, command, n``: commands run with sudo (trailing white space dropped)."""
+def sudo_runs(logs: DataFrame, with_time: bool = False) -> DataFrame:
+    """``line_id, host, user_name, command`` (+ ``event_time``) for each command run with sudo.
+
+    White space at the end of a command is dropped.
+    """
     line = F.col("line")
-    cmds = unique_lines(logs, [
-        "line_id", "host",
-        F.regexp_extract(line, SUDO_PATTERN, 1).alias("user_name"),
-        F.regexp_replace(F.regexp_extract(line, SUDO_PATTERN, 2), r"\s+$", "").alias("command")],
-        line.rlike(SUDO_PATTERN))
-    return cmds.groupBy("host", "user_name", "command").agg(F.count("*").alias("n"))
+    columns = ["line_id", "host", F.regexp_extract(line, SUDO_PATTERN, 1).alias("user_name"),
+               F.regexp_replace(F.regexp_extract(line, SUDO_PATTERN, 2), r"\s+$", "")
+               .alias("command")]
+    if with_time:
+        columns.append(event_time(line).alias("event_time"))
+    return unique_lines(logs, columns, line.rlike(SUDO_PATTERN))
+
+
+def sudo_commands(logs: DataFrame) -> DataFrame:
+    """``host, user_name, command, n``: commands run with sudo."""
+    return sudo_runs(logs).groupBy("host", "user_name", "command").agg(F.count("*").alias("n"))
 
 
 def ssh_logins_per_user(logs: DataFrame) -> DataFrame:

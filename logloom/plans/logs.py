@@ -245,7 +245,7 @@ SELECT host, n_lines, n_errors,
 """
 
 # SQL expression for the syslog event time of ``line`` (year 2026, UTC); null when malformed.
-_EVENT_TIME_SQL = r"""(CASE WHEN regexp_matches(line,
+EVENT_TIME_SQL = r"""(CASE WHEN regexp_matches(line,
   '^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ( [1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])')
   THEN try_strptime('2026 ' || substr(line, 1, 3) || ' ' || trim(substr(line, 5, 2)) || ' '
                     || substr(line, 8, 8), '%Y %b %-d %H:%M:%S') END)"""
@@ -257,7 +257,7 @@ def host_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HOST_DAILY_ACTIVITY_SQL = "WITH" + BASE_SQL + f""",
-t AS (SELECT line_id, host, line, CAST({_EVENT_TIME_SQL} AS DATE) AS day FROM ln)
+t AS (SELECT line_id, host, line, CAST({EVENT_TIME_SQL} AS DATE) AS day FROM ln)
 SELECT host, day, count(*) AS n_lines,
        count(*) FILTER (WHERE contains(lower(line), 'systemd: starting session ')
                          AND regexp_matches(line, '(?i)of user (\\S+?)\\.?\\s*$')) AS n_session_starts,
@@ -272,7 +272,7 @@ def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOG_QUALITY_REPORT_SQL = "WITH" + BASE_SQL + f""",
-t AS (SELECT line_id, host, line, {_EVENT_TIME_SQL} AS ts FROM ln)
+t AS (SELECT line_id, host, line, {EVENT_TIME_SQL} AS ts FROM ln)
 SELECT h.host, count(t.line_id) AS n_lines,
        count(t.line_id) FILTER (WHERE t.line = '') AS n_blank,
        count(t.line_id) FILTER (WHERE t.line <> '' AND t.ts IS NULL) AS n_no_time,
@@ -473,7 +473,7 @@ def log_lines_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TIMED_STARTS_SQL = f""",
 tstarts AS (
   SELECT line_id, host, regexp_extract(line, '(?i)of user (\\S+?)\\.?\\s*$', 1) AS user_name,
-         {_EVENT_TIME_SQL} AS ts
+         {EVENT_TIME_SQL} AS ts
   FROM ln
   WHERE contains(lower(line), 'systemd: starting session ')
     AND regexp_matches(line, '(?i)of user (\\S+?)\\.?\\s*$'))
@@ -481,13 +481,13 @@ tstarts AS (
 
 _TIMED_ERRORS_SQL = f""",
 terrs AS (
-  SELECT line_id, host, {_EVENT_TIME_SQL} AS ts FROM ln WHERE contains(lower(line), 'error'))
+  SELECT line_id, host, {EVENT_TIME_SQL} AS ts FROM ln WHERE contains(lower(line), 'error'))
 """
 
 LATE_LINES_PER_HOST_SQL = "WITH" + BASE_SQL.replace(
     "SELECT DISTINCT l.line_id, s.host, l.line",
     "SELECT DISTINCT l.line_id, s.host, l.line, l.received_at") + f""",
-d AS (SELECT host, epoch_us(received_at) - epoch_us({_EVENT_TIME_SQL}) AS delay_us FROM ln)
+d AS (SELECT host, epoch_us(received_at) - epoch_us({EVENT_TIME_SQL}) AS delay_us FROM ln)
 SELECT host, count(*) AS n_late, CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM d WHERE delay_us > 3600000000 GROUP BY host
 """

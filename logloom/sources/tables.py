@@ -59,9 +59,10 @@ def unique_lines(logs: DataFrame, columns: Iterable[str | Column],
     return df.select(*columns).distinct()
 
 
-def load_logs(spark: SparkSession, tables_dir: str, with_path: bool = False) -> DataFrame:
-    """Labelled log lines of a folder of tables (copies still present)."""
-    return labelled_lines(read_table(spark, tables_dir, "log_lines"),
+def load_logs(spark: SparkSession, tables_dir: str, with_path: bool = False,
+              table: str = "log_lines") -> DataFrame:
+    """Labelled lines of ``log_lines`` or ``auth_lines`` (copies still present)."""
+    return labelled_lines(read_table(spark, tables_dir, table),
                           read_table(spark, tables_dir, "log_sources"), with_path)
 
 

@@ -86,6 +86,35 @@ PIKE = [
     "Mar  3 00:01:00 pike-1,old app[7]: 0 errors, terror averted",
 ]
 
+# Login logs of the same hosts: sessions, one number used again after a reboot, and SSH attempts.
+ILIAD_LOGINS = [
+    "Mar  1 10:00:00 iliad systemd: Starting Session 1 of user achille.",
+    "Mar  1 10:02:00 iliad systemd: Starting Session c4 of user hector.",
+    "Mar  1 10:05:00 iliad systemd: starting session 2 of user root",
+    "Mar  1 10:05:00 iliad systemd-logind: Removed session 2.",
+    "Mar  1 10:10:00 iliad systemd-logind: Removed session 1.",
+    "Mar  1 10:20:00 iliad systemd-logind: Removed session c4.",
+    "Mar  1 11:00:00 iliad systemd: Starting Session 3 of user hector.",
+    "Mar  1 12:00:00 iliad systemd: Starting Session 3 of user root.",
+    "Mar  1 12:30:00 iliad systemd-logind: Removed session 3.\r",
+    "Mar  1 12:40:00 iliad systemd-logind: Removed session 3.",
+    "Mar  1 13:00:00 iliad sshd[7]: message repeated 9 times: "
+    "[ Failed password for invalid user  from 10.0.0.9 port 5 ssh2]",
+    "Mar  1 13:30:00 iliad sshd[7]: Failed none for root from 10.0.0.9 port 5 ssh2",
+]
+ODYSSEY_LOGINS = [
+    "Mar  1 13:20:00 odyssey sshd[8]: Failed publickey for a from b from 10.0.0.9 port 6 ssh2",
+    "Mar  1 14:00:00 odyssey sshd[9]: Accepted password for root from 10.0.0.9 port 7 ssh2",
+    "Mar  1 14:00:01 odyssey sshd[9]: Accepted password for ulysse from 10.0.0.9 port 8 ssh2",
+]
+
+
+def _login_rows():
+    rows = [(100 * source_id + no, source_id, "secure-20260301", no, text, None)
+            for source_id, lines in ((1, ILIAD_LOGINS), (2, ODYSSEY_LOGINS))
+            for no, text in enumerate(lines, start=1)]
+    return rows + rows[:12:5]       # redelivered copies
+
 
 def _log_rows():
     rows = []
@@ -133,9 +162,10 @@ def tables(spark) -> str:
     spark.createDataFrame(SOURCES, "source_id bigint, source_path string, site string, "
                           "registered_at timestamp, compressed boolean") \
         .coalesce(1).write.parquet(root + "/log_sources.parquet")
-    spark.createDataFrame(_log_rows(), "line_id bigint, source_id bigint, file_name string, "
-                          "line_no bigint, line string, received_at timestamp") \
-        .coalesce(1).write.parquet(root + "/log_lines.parquet")
+    for name, lines in (("log_lines", _log_rows()), ("auth_lines", _login_rows())):
+        spark.createDataFrame(lines, "line_id bigint, source_id bigint, file_name string, "
+                              "line_no bigint, line string, received_at timestamp") \
+            .coalesce(1).write.parquet(f"{root}/{name}.parquet")
     spark.createDataFrame(RATING_LINES, "line_id bigint, file_name string, line string") \
         .coalesce(1).write.parquet(root + "/rating_lines.parquet")
     spark.createDataFrame(SCORE_REQUESTS, "request_id bigint, user_id int, item_id int, "

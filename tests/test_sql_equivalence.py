@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from logloom.plans import ingest, logs, privacy, ratings, streams
+from logloom.plans import ingest, logs, privacy, ratings, security, streams
 
 CASES = {
     "host_line_counts": (logs.host_line_counts, logs.HOST_LINE_COUNTS_SQL),
@@ -55,6 +55,12 @@ CASES = {
     "case_variant_users": (logs.case_variant_users, logs.CASE_VARIANT_USERS_SQL),
     "users_on_every_host": (logs.users_on_every_host, logs.USERS_ON_EVERY_HOST_SQL),
     "site_error_rates": (logs.site_error_rates, logs.SITE_ERROR_RATES_SQL),
+    "session_durations": (security.session_durations, security.SESSION_DURATIONS_SQL),
+    "peak_open_sessions": (security.peak_open_sessions, security.PEAK_OPEN_SESSIONS_SQL),
+    "failed_ssh_logins": (security.failed_ssh_logins, security.FAILED_SSH_LOGINS_SQL),
+    "ssh_break_ins": (security.ssh_break_ins, security.SSH_BREAK_INS_SQL),
+    "host_silences": (security.host_silences, security.HOST_SILENCES_SQL),
+    "restart_outcomes": (security.restart_outcomes, security.RESTART_OUTCOMES_SQL),
     "log_ingest": (ingest.log_ingest, ingest.LOG_INGEST_SQL),
     "write_host_log_folders": (ingest.write_host_log_folders, ingest.WRITE_HOST_LOG_FOLDERS_SQL),
     "user_ordinals": (privacy.user_ordinals, privacy.USER_ORDINALS_SQL),
@@ -84,7 +90,7 @@ CASES = {
     "rating_stream_ingest": (streams.rating_stream_ingest, ratings.PARSED_RATINGS_SQL),
 }
 
-TABLES = ["log_lines", "log_sources", "rating_lines", "score_requests"]
+TABLES = ["log_lines", "auth_lines", "log_sources", "rating_lines", "score_requests"]
 
 
 def _norm(v):
