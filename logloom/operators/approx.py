@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from logloom.session import materialize
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str,
@@ -47,63 +45,19 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
     return df.where(h < F.lit(int(fraction * buckets)))
 
 
-_SUMMARY_SCHEMA = T.StructType([T.StructField("item", T.StringType()),
-                                T.StructField("count", T.LongType()),
-                                T.StructField("rows", T.LongType())])
-
-
-def _partition_summaries(column: str, capacity: int):
-    """Per-partition frequent-item summary with at most ``capacity`` counters.
-
-    Counts the partition's items, then subtracts the (capacity+1)-th largest count from every
-    counter and keeps the positive ones (the Misra-Gries reduction). Every kept estimate is at
-    most the true count and at least the true count minus rows/(capacity+1). One extra row with
-    a null item carries the partition's row count.
-
-    The returned function refers to nothing in this package, so it travels to the Python
-    workers by value and they need only pandas.
-    """
-    def run(batches):
-        def reduce(counts):
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
-
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            counts = counts.add(b[column].value_counts(), fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame({"item": list(counts.index) + [None],
-                            "count": list(counts.values.astype("int64")) + [0],
-                            "rows": [0] * len(counts) + [rows]})
-    return run
-
-
 def frequent_items(df: DataFrame, column: str, support: float = 0.01,
                    capacity: int = 1000) -> DataFrame:
-    """``item, n_est`` for items whose share of rows is at least ``support``.
+    """``item, n_est`` for items whose share of the non-null rows is at least ``support``.
 
-    Each task summarises its rows with at most ``capacity`` counters; the summaries (at most
-    ``capacity + 1`` rows per task) are written once, their row counts give N, and they are
-    summed per item after a shuffle. The summed estimate is
-    low by at most N/(capacity+1) over N rows, so with the cut at ``support`` minus that error
-    every item at or above ``support`` is reported, and no item below the cut can pass. With
-    ``capacity + 1 >= 2/support`` the cut is at least half the support and every estimate is
-    within half the support of the true count.
+    Uses Spark's frequent-items sketch. It tracks six items per unit of ``capacity``, which keeps
+    every estimate within rows / (2 * capacity) of the true count, a quarter of ``support`` or less.
+    So with the cut at three quarters of ``support`` every item at or above it is reported, and none
+    below half of it.
     """
     if capacity + 1 < 2 / support:
         raise ValueError("capacity must be at least 2/support - 1 for the error bound to hold")
-    summaries = materialize(df.select(column).mapInPandas(
-        _partition_summaries(column, capacity), _SUMMARY_SCHEMA), "frequent-item-summaries")
-    total = summaries.agg(F.sum("rows")).first()[0] or 0
-    cut = (support - 1.0 / (capacity + 1)) * total
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
-        F.sum("count").alias("n"))
-    return merged.where(F.col("n") >= F.lit(cut)).select(
-        "item", F.col("n").cast("bigint").alias("n_est"))
+    most = F.expr(f"approx_top_k(`{column}`, {math.ceil(2 / support)}, {6 * capacity})")
+    found = df.where(F.col(column).isNotNull()).agg(most.alias("top"), F.count("*").alias("rows"))
+    return (found.select(F.explode("top").alias("found"), "rows")
+            .where(F.col("found.count") >= 0.75 * support * F.col("rows"))
+            .select("found.item", F.col("found.count").alias("n_est")))

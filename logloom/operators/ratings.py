@@ -65,9 +65,12 @@ def rating_matrix_density(ratings: DataFrame) -> DataFrame:
                           (F.col("n_users").cast("double") * F.col("n_items")))
 
 
-def item_mean_predictions(ratings: DataFrame) -> DataFrame:
-    """Each rating row with ``prediction`` = mean rating of its item (a stand-in predictor)."""
-    means = ratings.groupBy("item_id").agg(F.avg("rating").alias("prediction"))
+def item_mean_predictions(ratings: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each rating row with ``prediction`` = mean rating of its item (a stand-in predictor).
+
+    The means are those of ``known`` ratings if given; rows of items without any are dropped.
+    """
+    means = (known or ratings).groupBy("item_id").agg(F.avg("rating").alias("prediction"))
     return ratings.join(means, "item_id")
 
 
@@ -77,6 +80,21 @@ def squared_error(scored: DataFrame, prediction: str = "prediction") -> DataFram
     return scored.agg(F.count("*").alias("n"), F.avg(err * err).alias("mse"))
 
 
+def item_mean_pair_squared_error(ratings: DataFrame) -> DataFrame:
+    """``n, mse`` of the item-mean predictor over :func:`join_predictions_per_pair`, without that join.
+
+    Each of a pair's k ratings meets the same prediction k times, so the pair's count, sum and sum
+    of squares give its share of the error.
+    """
+    rating = F.col("rating").cast("double")
+    pairs = ratings.groupBy("user_id", "item_id").agg(
+        F.count("*").alias("k"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares"))
+    means = pairs.groupBy("item_id").agg((F.sum("total") / F.sum("k")).alias("mean"))
+    error = F.expr("k * (squares - 2 * mean * total + k * mean * mean)")
+    n = F.coalesce(F.sum(F.col("k") * F.col("k")), F.lit(0))
+    return pairs.join(means, "item_id").agg(n.alias("n"), F.try_divide(F.sum(error), n).alias("mse"))
+
+
 def join_predictions_per_pair(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """The original evaluation join: every rating row meets every prediction of its pair.
 

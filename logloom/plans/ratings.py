@@ -6,7 +6,6 @@ shared folder (``spark.checkpoint.dir``) so scoring jobs can load it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,15 @@ from logloom.operators import ratings as R
 from logloom.operators import recommend
 from logloom.operators.approx import approx_distinct_per_key
 from logloom.operators.upsert import merge_latest, read_latest
-from logloom.session import ensure_checkpoint_dir, run_dir
+from logloom.session import ensure_checkpoint_dir, materialize, run_dir
 from logloom.sources.ratings import (load_rating_lines, load_ratings, split_rating_lines,
                                      with_parsed_fields)
 from logloom.sources.tables import read_table
 
+RATING_COLUMNS = ("line_id", "user_id", "item_id", "rating")
+# The ratings file that arrives after the others.
+LATE_FILE = "ratings-late.tsv"
+
 # Shared SQL: valid ratings parsed from the raw lines.
 _RATINGS_SQL = r"""
 f AS (
@@ -45,18 +48,16 @@ ratings AS (
 def parsed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse rating lines, write the ratings table and its quarantine, return the ratings.
 
-    One parse feeds both outputs; the returned frame reads the written ratings table.
+    One write holds both, parted by ``valid``; the raw text is kept of rejected lines only.
     """
     ensure_checkpoint_dir(spark)
     out = run_dir(spark, "ratings")
-    parsed = with_parsed_fields(load_rating_lines(spark, tables_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    parsed.where("valid").select("line_id", "user_id", "item_id", "rating").write.parquet(
-        out + "/ratings")
-    parsed.where(~F.col("valid")).select("line_id", "file_name", "line").write.parquet(
-        out + "/quarantine")
-    parsed.unpersist()
-    return spark.read.parquet(out + "/ratings")
+    rejected = ~F.col("valid")
+    parsed = with_parsed_fields(load_rating_lines(spark, tables_dir)).select(
+        *RATING_COLUMNS, F.when(rejected, F.col("file_name")).alias("file_name"),
+        F.when(rejected, F.col("line")).alias("line"), "valid")
+    parsed.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(parsed.schema).parquet(out).where("valid").select(*RATING_COLUMNS)
 
 
 PARSED_RATINGS_SQL = "WITH" + _RATINGS_SQL + "SELECT * FROM ratings"
@@ -175,7 +176,7 @@ RATINGS_JOINED_TO_PAIR_PREDICTIONS_SQL = ("WITH" + _RATINGS_SQL + _ITEM_MEAN_SQL
 
 def rating_mse_pair_squared_weighting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared error over the per-pair join, where a pair rated k times weighs k squared."""
-    return R.squared_error(ratings_joined_to_pair_predictions(spark, tables_dir))
+    return R.item_mean_pair_squared_error(load_ratings(spark, tables_dir))
 
 
 RATING_MSE_PAIR_SQUARED_WEIGHTING_SQL = "WITH" + _RATINGS_SQL + _ITEM_MEAN_SQL + """
@@ -183,18 +184,18 @@ SELECT count(*) AS n, avg((rating - prediction) * (rating - prediction)) AS mse
 """
 
 
-def ratings_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the ratings file by file into a latest-rating-per-pair table.
+def _by_arrival(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid ratings of the earlier files, and those of the file that arrives after them."""
+    parsed = with_parsed_fields(load_rating_lines(spark, tables_dir)).where("valid")
+    late = F.col("file_name").eqNullSafe(LATE_FILE)
+    return parsed.where(~late).select(*RATING_COLUMNS), parsed.where(late).select(*RATING_COLUMNS)
 
-    The files are merged newest name first, to show that the result does not depend on the
-    order of the batches; each merge rewrites only the key buckets its batch touches.
-    """
+
+def ratings_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the latest rating per pair: a first load, then a merge of the late file into it."""
     table = run_dir(spark, "latest-ratings")
-    lines = load_rating_lines(spark, tables_dir)
-    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
-    parsed = load_ratings(spark, tables_dir).join(lines.select("line_id", "file_name"), "line_id")
-    for version, name in enumerate(reversed(files), start=1):
-        merge_latest(spark, table, parsed.where(F.col("file_name") == name), version)
+    for version, batch in enumerate(_by_arrival(spark, tables_dir), start=1):
+        merge_latest(spark, table, batch, version)
     return read_latest(spark, table)
 
 
@@ -231,25 +232,62 @@ def als_train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.squared_error(scored)
 
 
-def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _saved_model(spark: SparkSession, tables_dir: str, model_path: str | None) -> ALSModel:
+    """The model saved at ``model_path``, or without one a model fitted and saved now."""
+    return ALSModel.load(model_path or fit_and_save(spark, tables_dir)[1])
+
+
+def als_factors(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """User and item factors of the saved rank-10 model."""
-    _, path, _ = fit_and_save(spark, tables_dir)
-    return recommend.factors(ALSModel.load(path))
+    return recommend.factors(_saved_model(spark, tables_dir, model_path))
 
 
-def predicted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predicted_ratings(spark: SparkSession, tables_dir: str,
+                      model_path: str | None = None) -> DataFrame:
     """Predictions for requested pairs whose user and item both occur in the training data."""
-    _, path, _ = fit_and_save(spark, tables_dir)
     requests = read_table(spark, tables_dir, "score_requests").select(
         "request_id", "user_id", "item_id")
-    return recommend.predict(ALSModel.load(path), requests)
+    return recommend.predict(_saved_model(spark, tables_dir, model_path), requests)
 
 
-def als_top_items_per_user(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def als_top_items_per_user(spark: SparkSession, tables_dir: str, k: int = 10,
+                           model_path: str | None = None) -> DataFrame:
     """Ten best-scoring items for each requesting user known to the model."""
-    model, _, _ = fit_and_save(spark, tables_dir)
     users = read_table(spark, tables_dir, "score_requests").select("user_id")
-    return recommend.recommend_for_users(model, users, k)
+    return recommend.recommend_for_users(_saved_model(spark, tables_dir, model_path), users, k)
+
+
+def new_ratings_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the earlier rating files and save the model; then score the late file with it."""
+    ensure_checkpoint_dir(spark)
+    earlier, new = _by_arrival(spark, tables_dir)
+    path = run_dir(spark, "als-model")
+    recommend.train_als(earlier).save(path)
+    return score_new_ratings(spark, path, new)
+
+
+def score_new_ratings(spark: SparkSession, model_path: str, ratings: DataFrame) -> DataFrame:
+    """``ratings`` with the predictions of a saved model, which is only read.
+
+    Ratings of users or items that the model has not seen are dropped. The mean squared error over
+    the others is written as JSON below ``new-rating-errors`` in the shared folder.
+    """
+    scored = materialize(recommend.predict(ALSModel.load(model_path), ratings), "new-rating-scores")
+    R.squared_error(scored).write.json(run_dir(spark, "new-rating-errors"))
+    return scored
+
+
+def als_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare six models by their error on held-out ratings; refit and save the best on all."""
+    ensure_checkpoint_dir(spark)
+    ratings = materialize(load_ratings(spark, tables_dir), "ratings")
+    held = F.col("line_id") % 5 == 0
+    results = recommend.select_model(ratings.where(~held), ratings.where(held))
+    rank, reg = next((rank, reg) for rank, reg, *_, chosen in results if chosen)
+    if not ratings.isEmpty():
+        recommend.train_als(ratings, rank, reg_param=reg).save(run_dir(spark, "als-model"))
+    return spark.createDataFrame(results, "rank int, reg double, n_test bigint, rmse double, "
+                                          "baseline_rmse double, chosen boolean")
 
 
 def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,10 +304,11 @@ def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.count("*").alias("n_test"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def als_similar_items(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def als_similar_items(spark: SparkSession, tables_dir: str, k: int = 5,
+                      model_path: str | None = None) -> DataFrame:
     """For each of the ten most rated items, the five items with the closest factor direction."""
-    model, _, ratings = fit_and_save(spark, tables_dir)
-    top = R.top_items_by_ratings(ratings, 10).select("item_id")
+    model = _saved_model(spark, tables_dir, model_path)
+    top = R.top_items_by_ratings(load_ratings(spark, tables_dir), 10).select("item_id")
     query_rows = (model.itemFactors.join(top, model.itemFactors.id == top.item_id)
                   .select("id", "features").collect())
     queries = [(r["id"], list(r["features"])) for r in query_rows]

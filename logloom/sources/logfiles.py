@@ -26,14 +26,16 @@ def host_labels(sources: DataFrame) -> DataFrame:
                     F.col("host").contains(",").alias("has_comma")))
 
 
-def read_logs(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
+def read_logs(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False,
+              line_end: str | None = "\n") -> DataFrame:
     """One row per text line of the given files, folders or globs: ``line, file_path, ...``.
 
-    Blank lines are rows. Only LF ends a line, so a CR at the end of a line stays in its text.
+    Blank lines are rows. By default only LF ends a line, so a CR at the end of a line stays in its
+    text; with ``line_end=None`` a line ends at LF, CR or CRLF.
     Gzip files are read transparently; files starting with '_' or '.' are skipped by Spark.
     ``file_block_start`` and ``row_in_block`` together give the line's position in its file.
     """
-    reader = spark.read.option("lineSep", "\n")
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.text(paths if isinstance(paths, str) else list(paths))
@@ -74,7 +76,7 @@ def read_host_logs(spark: SparkSession, sources: Mapping[str, str] | Sequence[st
     return out
 
 
-def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_log_tree(spark: SparkSession, root: str, line_end: str | None = "\n") -> DataFrame:
     """``host, line, file_name, ...`` for every host folder below ``root``, in one scan.
 
     Expects ``<root>/<host>/<files>``; the host is the name of the folder holding each file, as
@@ -82,11 +84,24 @@ def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     One scan over the whole tree replaces a union of one scan per host, which matters once there
     are thousands of hosts.
     """
-    df = read_logs(spark, root.rstrip("/") + "/*")
+    df = read_logs(spark, root.rstrip("/") + "/*", line_end=line_end)
     parent = F.substring_index(F.substring_index(F.col("file_path"), "/", -2), "/", 1)
     return df.withColumn("host", parent)
 
 
+def read_source_folders(spark: SparkSession, root: str, sources: DataFrame,
+                        line_end: str | None = None) -> DataFrame:
+    """``source_id, host, file_name, line`` for the folders ``<root>/<source_id>``, in one scan.
+
+    ``sources`` registers the folders (``source_id, source_path``); the last component of the
+    registered path names the host. Folders that are not registered are left out.
+    """
+    hosts = sources.select("source_id", host_label("source_path").alias("host"))
+    return (read_log_tree(spark, root, line_end)
+            .select(F.col("host").try_cast("bigint").alias("source_id"), "file_name", "line")
+            .join(hosts, "source_id").select("source_id", "host", "file_name", "line"))
+
+
 def write_host_logs(lines: DataFrame, path: str, order: Sequence[str] = LINE_ORDER,
                     num_partitions: int | None = None, drop_copies: bool = False) -> None:
     """Write ``host, line`` rows as text, one folder ``host=<label>`` per host, in ``order``.

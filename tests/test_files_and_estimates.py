@@ -137,3 +137,20 @@ def test_read_log_tree_labels_hosts_in_one_scan(spark, tmp_path):
         (tmp_path / host / "messages").write_text(lines)
     got = rows(read_log_tree(spark, str(tmp_path)), "host", "line")
     assert got == [("iliad", "a"), ("iliad", "b"), ("pike-1,old", "c")]
+
+
+def test_source_folders_with_any_line_end(spark, tmp_path):
+    """Made-up files with LF, CR and CRLF, one of them compressed; folder 9 is not registered."""
+    from logloom.sources.logfiles import read_source_folders
+    for folder in ("1", "2", "9"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "messages").write_bytes(b"a\r\n\nb\rc\n")
+    (tmp_path / "2" / "old.gz").write_bytes(gzip.compress(b"d\r\n"))
+    sources = spark.createDataFrame([(1, "/srv/logs/iliad/"), (2, "/srv/logs/pike-1,old")],
+                                    "source_id bigint, source_path string")
+    lines = [(1, "iliad", "messages", line) for line in ("", "a", "b", "c")]
+    lines += [(2, "pike-1,old", "messages", line) for line in ("", "a", "b", "c")]
+    assert rows(read_source_folders(spark, str(tmp_path), sources)) == [
+        *lines, (2, "pike-1,old", "old.gz", "d")]
+    kept = read_source_folders(spark, str(tmp_path), sources.where("source_id = 1"), line_end="\n")
+    assert rows(kept, "line") == [("",), ("a\r",), ("b\rc",)]
