@@ -8,7 +8,9 @@ started a session is not replaced anywhere.
 Finding names in lines is an equi-join, not a scan of every name for every line: each
 dictionary name is keyed by its first few characters, each line emits the same-length grams at
 every position, and the join on (host, gram) yields candidate positions that are then checked
-against the full name. The work grows with the text, not with text times dictionary.
+against the full name. Texts are first cut into short overlapping pieces, as reaching a position takes
+time in proportion to what lies before it. The work grows with the text, not with text times
+dictionary, and not faster for long lines.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from logloom.sources.logfiles import number_in_order
 
 # Longest prefix used as the join key between names and text grams.
 KEY_CHARS = 3
+# Texts are searched in pieces of this many characters, or of the longest name if that is longer.
+PIECE_CHARS = 64
 # Dictionaries with at most this many rows are broadcast to the gram scan.
 BROADCAST_MAX_ROWS = 2_000_000
 # Pseudonym text: this prefix followed by the user's ordinal.
@@ -84,7 +88,8 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     """
     keys = _dictionary_keys(dictionary)
     stats = keys.agg(F.count("*").alias("n"), F.collect_set("klen").alias("klens"),
-                     F.collect_set(F.substring("user_name", 1, 1)).alias("firsts")).first()
+                     F.collect_set(F.substring("user_name", 1, 1)).alias("firsts"),
+                     F.max("nlen").alias("longest")).first()
     if not stats or stats["n"] == 0:
         return texts.sparkSession.createDataFrame(
             [], f"{key} bigint, pos int, nlen int, user_name string, ordinal bigint, "
@@ -92,29 +97,35 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     klens = sorted(stats["klens"])
     # Only positions whose character starts some name can start a match; the set of first
     # characters is bounded by the alphabet, whatever the size of the dictionary.
-    positions = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    grams = (texts.select(key, "host", text, F.explode(positions).alias("pos"))
-             .where(F.substring(F.col(text), F.col("pos"), F.lit(1)).isin(sorted(stats["firsts"]))))
-    if len(klens) == 1:
-        grams = grams.select(key, "host", text, "pos", F.lit(klens[0]).alias("klen"),
-                             F.substring(text, F.col("pos"), F.lit(klens[0])).alias("gram"))
-    else:
-        grams = grams.select(key, "host", text, "pos", F.explode(F.array(*[
-            F.struct(F.lit(k).alias("klen"),
-                     F.substring(text, F.col("pos"), F.lit(k)).alias("gram"))
-            for k in klens])).alias("g")).select(key, "host", text, "pos", "g.klen", "g.gram")
-    check: Column = F.substring(F.col(text), F.col("pos"), F.col("nlen")) == F.col("user_name")
+    size = max(PIECE_CHARS, stats["longest"])
+    # Each match takes ``size`` characters and looks ahead for a name that starts in them.
+    piece = rf"(?s)(?=(.{{1,{size + stats['longest']}}})).{{1,{size}}}"
+    pieces = texts.select(key, "host", F.posexplode(
+        F.regexp_extract_all(text, F.lit(piece), F.lit(1))).alias("index", "piece"))
+    starts = F.sequence(F.lit(1), F.least(F.length("piece"), F.lit(size)))
+    grams = (pieces.select(key, "host", "index", "piece", F.explode(starts).alias("at"))
+             .where(F.substring("piece", F.col("at"), F.lit(1)).isin(sorted(stats["firsts"])))
+             .select(key, "host", "piece", "at", (F.col("index") * size + F.col("at")).alias("pos"),
+                     F.explode(F.array(*[
+                         F.struct(F.lit(k).alias("klen"),
+                                  F.substring("piece", F.col("at"), F.lit(k)).alias("gram"))
+                         for k in klens])).alias("start"))
+             .select(key, "host", "piece", "at", "pos", "start.*"))
     out = [key, "pos", "nlen", "user_name", "ordinal", "pseudonym"]
+
+    def found(column: str, start: str) -> Column:
+        return F.substring(column, F.col(start), F.col("nlen")) == F.col("user_name")
+
     if stats["n"] <= broadcast_max_rows:
-        hits = grams.join(F.broadcast(keys), ["host", "klen", "gram"]).where(check)
-        return hits.select(*out)
+        hits = grams.join(F.broadcast(keys), ["host", "klen", "gram"])
+        return hits.where(found("piece", "at")).select(*out)
     # Too many names to broadcast: shuffle only grams that start some name. The distinct key
     # grams (without the host) are bounded by the alphabet, so they usually fit a broadcast.
     prefixes = keys.select("klen", "gram").distinct()
     if prefixes.count() <= prefix_max_rows:
         grams = grams.join(F.broadcast(prefixes), ["klen", "gram"], "left_semi")
-    candidates = grams.drop(text).join(keys, ["host", "klen", "gram"])
-    return candidates.join(texts.select(key, text), key).where(check).select(*out)
+    candidates = grams.drop("piece", "at").join(keys, ["host", "klen", "gram"])
+    return candidates.join(texts.select(key, text), key).where(found(text, "pos")).select(*out)
 
 
 def _replace_longest(text: Column, hits: Column) -> Column:

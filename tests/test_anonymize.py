@@ -219,3 +219,15 @@ def test_a_real_name_that_looks_like_a_pseudonym_leaks(spark):
     rewritten = A.anonymize_first_match(texts, names)
     leaks = A.leaked_names(texts, rewritten, names).collect()
     assert [(row.line_id, row.leaked) for row in leaks] == [(1, ["user-7"])]
+
+
+def test_names_are_found_wherever_a_long_text_is_cut(spark):
+    """Made-up texts with a long and a short name at every place around the piece borders."""
+    names = spark.createDataFrame([("h", "bob", 0, "user-0"), ("h", "longest-name", 1, "user-1")],
+                                  "host string, user_name string, ordinal bigint, pseudonym string")
+    texts = [(i, "h", "\U0001f600" * i + "longest-name\n" + "." * i + "bob") for i in range(140)]
+    frame = spark.createDataFrame(texts, "line_id bigint, host string, line string")
+    expected = sorted((i, pos) for i in range(140) for pos in (i + 1, 2 * i + 14))
+    for limit in (10, 0):
+        hits = A.find_names(frame, names, broadcast_max_rows=limit)
+        assert sorted((r.line_id, r.pos) for r in hits.collect()) == expected
