@@ -5,7 +5,8 @@ search keeps one row per distinct set, so any number of exact copies costs one r
 the forest sorts the signatures by its own order of hash functions; the rows around a signature
 in that order share the longest prefixes with it, and its candidates are the best of them. A thin
 region so accepts short common prefixes and a crowded one only long ones, whatever its size.
-Every link is confirmed on the complete sets.
+Every link is confirmed on the complete sets. Where near documents stay in different groups, the
+groups are compared in full, so short candidate lists lose no link.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ NEIGHBOURS = 4
 #: A candidate is dropped unread when its estimated overlap is this far below the threshold,
 #: about four standard errors of the estimate.
 MARGIN = 0.2
+BLOCK_BYTES = 2 << 20
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -189,10 +191,11 @@ def _neighbours(least: float):
 
 def _confirmed(docs: DataFrame, candidates: DataFrame, shingle_words: int,
                threshold: float) -> DataFrame:
-    """Links ``a, b`` that join all documents which confirmed candidates join.
+    """Links ``a, b`` that join every two documents that are joined by overlaps at the threshold.
 
-    The most promising candidates of each document are read first. The others are read only if
-    their documents are still in different groups, as within a group they can change nothing.
+    The two most promising candidates of each document are read first, which settles most groups.
+    A list of candidates may still miss the one partner that links two groups. So wherever
+    candidates, confirmed or not, lead from one group to others, those groups are compared whole.
     """
     ends = (candidates.select(F.col("a").alias("doc_id"))
             .union(candidates.select("b")).distinct())
@@ -203,14 +206,62 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, shingle_words: int,
     ranked = candidates.withColumn("place", F.row_number().over(best))
     first = materialize(_linked(texts, ranked.where("place <= 2"), shingle_words, threshold),
                         "near-duplicate-links")
-    groups = connected_components(first)
-    apart = ranked.where("place > 2")
-    for end in ("a", "b"):
-        apart = apart.join(groups.select(F.col("node").alias(end),
-                                         F.col("component").alias(f"group_{end}")), end, "left")
-    apart = apart.where("coalesce(group_a, a) != coalesce(group_b, b)")
-    return first.unionByName(materialize(_linked(texts, apart, shingle_words, threshold),
-                                         "near-duplicate-links"))
+    regions = connected_components(candidates).toDF("doc_id", "region")
+    groups = connected_components(first).toDF("doc_id", "group")
+    members = (texts.join(regions, "doc_id").join(groups, "doc_id", "left")
+               .withColumn("group", F.coalesce("group", "doc_id")))
+    return first.unionByName(materialize(
+        _links_between_groups(members, shingle_words, threshold), "near-duplicate-links"))
+
+
+def _links_between_groups(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Links ``a, b`` between groups of one region of ``doc_id, text, region, group``.
+
+    Every document outside its region's largest group is compared with all of the region. Both
+    sides are dealt into blocks of about ``BLOCK_BYTES`` of text, and each pair of blocks is a task
+    of its own. A document reports one link to each other group that a block holds.
+    """
+    percent = round(100 * threshold)
+    blocks = (members.groupBy("region", "group").agg(F.sum(F.octet_length("text")).alias("bytes"))
+              .groupBy("region").agg(F.sum("bytes").alias("bytes"),
+                                     F.max(F.struct("bytes", "group")).alias("largest"))
+              .where("bytes > largest.bytes")
+              .select("region", F.col("largest.group").alias("largest"),
+                      F.expr(f"ceil((bytes - largest.bytes) / {BLOCK_BYTES})").alias("rows"),
+                      F.expr(f"ceil(bytes / {BLOCK_BYTES})").alias("columns")))
+    dealt = members.join(blocks, "region")
+    searching = dealt.where("group != largest").select(
+        "*", F.lit(True).alias("searches"), F.expr("pmod(xxhash64(doc_id), rows)").alias("row"),
+        F.expr("explode(sequence(0, columns - 1))").alias("column"))
+    searched = dealt.select(
+        "*", F.lit(False).alias("searches"), F.expr("explode(sequence(0, rows - 1))").alias("row"),
+        F.expr("pmod(xxhash64(doc_id), columns)").alias("column"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, group = block["doc_id"].to_numpy(), block["group"].to_numpy()
+        searches = block["searches"].to_numpy()
+        sets = list(shingle_sets(block["text"], shingle_words))
+        sizes = np.array(list(map(len, sets)))
+        starts = np.cumsum(sizes) - sizes
+        numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        present = np.zeros(numbers.max() + 1, dtype=np.int64)
+        ones, others = [], []
+        for row in np.flatnonzero(searches):
+            own = numbers[starts[row]:starts[row] + sizes[row]]
+            present[own] = 1
+            common = np.add.reduceat(present[numbers], starts)
+            present[own] = 0
+            near = np.flatnonzero(~searches & (group != group[row]) & (
+                100 * common >= percent * (sizes[row] + sizes - common)))
+            near = near[np.unique(group[near], return_index=True)[1]]
+            ones.append(np.full(len(near), ids[row]))
+            others.append(ids[near])
+        one, other = (np.concatenate([ids[:0], *found]) for found in (ones, others))
+        return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+    return (searching.unionByName(searched)
+            .select("region", "row", "column", "searches", "doc_id", "group", "text")
+            .groupBy("region", "row", "column").applyInArrow(compare, "a long, b long"))
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

@@ -42,6 +42,22 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_crowds_around_the_threshold_lose_no_link(spark):
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for i in range(500):
+        words = list(base)
+        for place in rng.choice(80, size=rng.integers(3, 8), replace=False):
+            words[place] = f"x{i}-{place}"
+        texts.append(" ".join(words))
+    sets = [shingles(text, 2) for text in texts]
+    expected = groups_of(range(500), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    assert {row.doc_id: row.component_id for row in found.collect()} == expected
+    assert 1 < len(set(expected.values())) < 500
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
