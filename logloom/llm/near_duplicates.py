@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.llm.hot_keys import join_spread
 from logloom.llm.words import mixed, slices, split_words
 from logloom.operators.graph import connected_components
 from logloom.session import materialize
@@ -229,7 +230,7 @@ def _links_between_groups(members: DataFrame, shingle_words: int, threshold: flo
               .select("region", F.col("largest.group").alias("largest"),
                       F.expr(f"ceil((bytes - largest.bytes) / {BLOCK_BYTES})").alias("rows"),
                       F.expr(f"ceil(bytes / {BLOCK_BYTES})").alias("columns")))
-    dealt = members.join(blocks, "region")
+    dealt = join_spread(members, blocks, "region", "doc_id")
     searching = dealt.where("group != largest").select(
         "*", F.lit(True).alias("searches"), F.expr("pmod(xxhash64(doc_id), rows)").alias("row"),
         F.expr("explode(sequence(0, columns - 1))").alias("column"))

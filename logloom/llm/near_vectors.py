@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.llm.hot_keys import join_spread
 from logloom.operators.graph import connected_components
 from logloom.session import materialize
 from logloom.sources.tables import read_table
@@ -200,7 +201,7 @@ def _links_in_groups(members: DataFrame, threshold: float) -> DataFrame:
     """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (members.join(sizes, "component").withColumn("block", block)
+    dealt = (join_spread(members, sizes, "component", "id").withColumn("block", block)
              .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", "id", "unit", "copies", "block",
                      F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
