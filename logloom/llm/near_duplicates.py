@@ -209,28 +209,30 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, shingle_words: int,
                         "near-duplicate-links")
     regions = connected_components(candidates).toDF("doc_id", "region")
     groups = connected_components(first).toDF("doc_id", "group")
-    members = (texts.join(regions, "doc_id").join(groups, "doc_id", "left")
+    members = (texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes"))
+               .join(regions, "doc_id").join(groups, "doc_id", "left")
                .withColumn("group", F.coalesce("group", "doc_id")))
     return first.unionByName(materialize(
-        _links_between_groups(members, shingle_words, threshold), "near-duplicate-links"))
+        _links_between_groups(texts, members, shingle_words, threshold), "near-duplicate-links"))
 
 
-def _links_between_groups(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Links ``a, b`` between groups of one region of ``doc_id, text, region, group``.
+def _links_between_groups(texts: DataFrame, members: DataFrame, shingle_words: int,
+                          threshold: float) -> DataFrame:
+    """Links ``a, b`` between groups of one region of ``doc_id, bytes, region, group``.
 
     Every document outside its region's largest group is compared with all of the region. Both
     sides are dealt into blocks of about ``BLOCK_BYTES`` of text, and each pair of blocks is a task
-    of its own. A document reports one link to each other group that a block holds.
+    of its own; texts are joined only to documents so dealt. A document reports one link to each other group that a block holds.
     """
     percent = round(100 * threshold)
-    blocks = (members.groupBy("region", "group").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    blocks = (members.groupBy("region", "group").agg(F.sum("bytes").alias("bytes"))
               .groupBy("region").agg(F.sum("bytes").alias("bytes"),
                                      F.max(F.struct("bytes", "group")).alias("largest"))
               .where("bytes > largest.bytes")
               .select("region", F.col("largest.group").alias("largest"),
                       F.expr(f"ceil((bytes - largest.bytes) / {BLOCK_BYTES})").alias("rows"),
                       F.expr(f"ceil(bytes / {BLOCK_BYTES})").alias("columns")))
-    dealt = join_spread(members, blocks, "region", "doc_id")
+    dealt = join_spread(members.drop("bytes"), blocks, "region", "doc_id")
     searching = dealt.where("group != largest").select(
         "*", F.lit(True).alias("searches"), F.expr("pmod(xxhash64(doc_id), rows)").alias("row"),
         F.expr("explode(sequence(0, columns - 1))").alias("column"))
@@ -261,7 +263,7 @@ def _links_between_groups(members: DataFrame, shingle_words: int, threshold: flo
         return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
 
     return (searching.unionByName(searched)
-            .select("region", "row", "column", "searches", "doc_id", "group", "text")
+            .select("region", "row", "column", "searches", "doc_id", "group").join(texts, "doc_id")
             .groupBy("region", "row", "column").applyInArrow(compare, "a long, b long"))
 
 
