@@ -29,12 +29,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose five-word shingles overlap by 80%.
+    """Keep one row of each group whose five-word shingles overlap by 80%: that with the smallest id.
 
-    Rows without ``doc_id`` stay.
+    Rows are told apart by a written number, as ids may repeat or be null. A row without an id stays
+    only if its group has no row with one.
     """
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id")
+            .join(numbered.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(first).select("first.row"))
+    return numbered.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
