@@ -3,17 +3,19 @@
 Every vector starts with neighbours from a few random orders. Vectors that share a neighbour are
 then compared with each other, each keeps the best, and this repeats as long as new links turn up.
 Links at the threshold form groups. In a group larger than a neighbour list the lists are
-saturated, so they are enlarged to the whole group, compared block by block. An audit of some
-vectors against all others decides whether the search goes on from new orders.
+saturated and may lack its links to another such group, so groups that lie near enough to be linked
+are compared in full, block by block. An audit of some vectors against all others decides whether
+the search goes on from new orders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.hot_keys import join_spread
@@ -44,18 +46,16 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98) -> DataFram
     vectors = materialize(usable.groupBy("label", "unit").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
-    links, seed = None, 0
+    links, seed = _descend(vectors, threshold, 0), 0
     while True:
-        found = _descend(vectors, threshold, seed)
-        links = materialize(found if links is None else links.union(found).distinct(), "vector-links")
-        groups = materialize(connected_components(links).select(
-            F.col("node").alias("id"), "component"), "vector-groups")
-        if _recall(vectors, groups, threshold, seed) >= RECALL:
+        links = materialize(links.distinct(), "vector-links")
+        groups = _complete_groups(vectors, links, threshold)
+        if _recall(vectors, groups.withColumnRenamed("component_id", "component"), threshold, seed) >= RECALL:
             break
         seed += 1
-    counts = _links_in_groups(vectors.join(groups, "id"), threshold)
-    result = (vectors.join(groups, "id", "left").join(counts, "id", "left")
-              .select("label", "unit", F.coalesce("component", "id").alias("component_id"),
+        links = links.union(_descend(vectors, threshold, seed))
+    result = (vectors.join(groups, "id", "left")
+              .select("label", "unit", F.coalesce("component_id", "id").alias("component_id"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (all_rows.join(result, ["label", "unit"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -85,23 +85,24 @@ def matrix(units: list[bytes]) -> np.ndarray:
 
 
 def _descend(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Pairs ``a, b`` of linked vectors that the refined neighbour graph holds."""
+    """Pairs ``a, b`` that join all vectors joined by links among those the search compares."""
     lists = materialize(_first_neighbours(vectors, seed), "vector-neighbours")
     units = vectors.select(F.col("id").alias("other"), "unit")
     best = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    before = -1
+    before, joined = -1, []
     while True:
         members = lists.select("id", "other").union(lists.select("id", "id")).distinct()
         shared = (members.join(units, "other").groupBy("id")
                   .agg(F.collect_list(F.struct("other", "unit")).alias("near")))
-        compared = (shared.select("near.other", "near.unit").mapInArrow(
-            _compare, "id long, other long, cosine double").distinct())
-        lists = materialize(compared.withColumn("place", F.row_number().over(best))
+        compared = materialize(shared.select("near.other", "near.unit").mapInArrow(
+            _comparer(threshold), "id long, other long, cosine double").distinct(), "vector-pairs")
+        joined.append(compared.where("cosine IS NULL").select(
+            F.col("id").alias("a"), F.col("other").alias("b")))
+        lists = materialize(compared.where("cosine IS NOT NULL").withColumn("place", F.row_number().over(best))
                             .where(F.col("place") <= NEIGHBOURS).drop("place"), "vector-neighbours")
-        links = lists.where(F.col("cosine") >= threshold)
-        count = links.count()
+        count = lists.where(F.col("cosine") >= threshold).count()
         if count <= 1.001 * before or not count:
-            return links.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+            return reduce(DataFrame.union, joined)
         before = count
 
 
@@ -149,23 +150,47 @@ def _first_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
             .mapInArrow(adjacent, "id long, other long"))
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each list with each other; each reports its three closest."""
-    for batch in batches:
-        ones, others, cosines = [], [], []
-        for ids, units in zip(batch.column("other"), batch.column("unit")):
-            ids, values = ids.values.to_numpy(), matrix(units.as_py())
-            if len(ids) > 1:
-                cosine = values @ values.T
-                np.fill_diagonal(cosine, -2)
-                closest = np.argsort(-cosine, axis=1, kind="stable")[:, :min(3, len(ids) - 1)]
-                ones.append(np.repeat(ids, closest.shape[1]))
-                others.append(ids[closest].ravel())
-                cosines.append(np.take_along_axis(cosine, closest, axis=1).ravel())
-        if ones:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(ones)), pa.array(np.concatenate(others)),
-                 pa.array(np.round(np.concatenate(cosines), 12))], ["id", "other", "cosine"])
+def _comparer(threshold: float):
+    """A function over Arrow batches that compares the members of each list with each other.
+
+    Each member reports its three closest. Rows without a cosine join all members that are joined
+    by links, so no link is lost to the length of a list.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ones, others, cosines = [], [], []
+            for ids, units in zip(batch.column("other"), batch.column("unit")):
+                ids, values = ids.values.to_numpy(), matrix(units.as_py())
+                if len(ids) > 1:
+                    cosine = values @ values.T
+                    np.fill_diagonal(cosine, -2)
+                    closest = np.argsort(-cosine, axis=1, kind="stable")[:, :min(3, len(ids) - 1)]
+                    member, first = _joined(cosine >= threshold)
+                    ones += [np.repeat(ids, closest.shape[1]), ids[member]]
+                    others += [ids[closest].ravel(), ids[first]]
+                    cosines += [np.take_along_axis(cosine, closest, axis=1).ravel(),
+                                np.full(len(member), np.nan)]
+            if ones:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(ones)), pa.array(np.concatenate(others)),
+                     pa.array(np.round(np.concatenate(cosines), 12), from_pandas=True)],
+                    ["id", "other", "cosine"])
+
+    return run
+
+
+def _joined(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row that a symmetric matrix joins to an earlier one, and the first row so joined."""
+    first = np.arange(len(near))
+    rows, columns = np.nonzero(near)
+    while True:
+        lower = first.copy()
+        np.minimum.at(lower, rows, first[columns])
+        lower = lower[lower]
+        if (lower == first).all():
+            member = np.flatnonzero(first != np.arange(len(near)))
+            return member, first[member]
+        first = lower
 
 
 def _recall(vectors: DataFrame, groups: DataFrame, threshold: float, seed: int) -> float:
@@ -193,35 +218,107 @@ def _recall(vectors: DataFrame, groups: DataFrame, threshold: float, seed: int)
                                F.lit(1.0))).first()[0]
 
 
-def _links_in_groups(members: DataFrame, threshold: float) -> DataFrame:
-    """``id, links``: how many rows each vector is linked with, its own copies left out.
+def _complete_groups(vectors: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``id, component_id, links`` of each vector in a group.
 
-    Large groups are cut into blocks of about ``BLOCK`` vectors, and each pair of blocks is
-    compared in a task of its own.
+    ``links`` is how many rows the vector is linked with, its own copies left out. Groups that may
+    be linked with each other are compared in full, and those that are become one.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (join_spread(members, sizes, "component", "id").withColumn("block", block)
-             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", "id", "unit", "copies", "block",
-                     F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
+    groups = connected_components(links).select(F.col("node").alias("id"), "component")
+    members = materialize(vectors.join(groups, "id"), "vector-groups")
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    regions = connected_components(_near_groups(members, sizes, threshold)).toDF("component", "region")
+    sizes = materialize(sizes.join(regions, "component", "left")
+                        .withColumn("region", F.coalesce("region", "component")), "vector-regions")
+    blocks = sizes.groupBy("region").agg(_blocks(F.sum("size")))
+    dealt = _block_pairs(join_spread(members, sizes.join(blocks, "region"), "component", "id"), "id")
 
     def count(table: pa.Table) -> pa.Table:
-        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
+        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
         values, copies = matrix(table["unit"].to_pylist()), table["copies"].to_numpy()
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        links = np.zeros(len(ids), dtype=np.int64)
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        left, right = _sides(table)
         near = values[left] @ values[right].T >= threshold
-        if low == high:
-            np.fill_diagonal(near, False)
+        near &= ids[left][:, None] != ids[right]
+        links = np.zeros(len(ids), dtype=np.int64)
         links[left] = near @ copies[right]
-        if low != high:
-            links[right] = near.T @ copies[left]
-        return pa.table({"id": ids, "links": links})
+        links[right] = near.T @ copies[left]
+        one, other = np.nonzero(near & (component[left][:, None] != component[right]))
+        between = np.unique(np.stack([component[left][one], component[right][other]]), axis=1)
+        return pa.table({
+            "id": np.concatenate([ids, between[0]]),
+            "links": np.concatenate([links, np.zeros(between.shape[1], np.int64)]),
+            "other": pa.array([None] * len(ids) + between[1].tolist(), pa.int64())})
+
+    compared = materialize(
+        dealt.select("region", "low", "high", "block", "id", "component", "unit", "copies")
+        .groupBy("region", "low", "high").applyInArrow(count, "id long, links long, other long"),
+        "vector-link-counts")
+    merged = connected_components(
+        compared.where("other IS NOT NULL").select(F.col("id").alias("a"), F.col("other").alias("b")))
+    named = (sizes.join(merged.toDF("component", "merged"), "component", "left")
+             .select("component", F.coalesce("merged", "component").alias("component_id")))
+    counts = compared.where("other IS NULL").groupBy("id").agg(F.sum("links").alias("links"))
+    return materialize(join_spread(members.select("id", "component"), named, "component", "id")
+                       .join(counts, "id").select("id", "component_id", "links"), "vector-groups")
+
+
+def _near_groups(members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` that join all groups whose full neighbour lists may hide links between them.
+
+    A link is missing from the lists of both its ends only if each has more than ``NEIGHBOURS``
+    partners in its group. Two groups can be linked only if the angle between their first vectors
+    is at most the sum of both groups' reach around them and the angle of the threshold.
+    """
+    centres = (members.where("id = component").select("component", F.col("unit").alias("centre"))
+               .join(sizes.where(F.col("size") > NEIGHBOURS), "component"))
+
+    def angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosine = np.array([np.frombuffer(one) @ np.frombuffer(other) for one, other in zip(
+                batch.column("unit").to_pylist(), batch.column("centre").to_pylist())], dtype=float)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("component"), pa.array(np.arccos(np.clip(cosine, -1, 1)))],
+                ["component", "reach"])
+
+    reach = (join_spread(members.select("id", "component", "unit"), centres, "component", "id")
+             .select("component", "unit", "centre").mapInArrow(angles, "component long, reach double")
+             .groupBy("component").agg(F.max("reach").alias("reach")))
+    balls = materialize(
+        members.where("id = component").join(reach, "component")
+        .select("component", "label", F.length("unit").alias("length"), "unit", "reach"), "vector-balls")
+    blocks = balls.groupBy("label", "length").agg(_blocks(F.count("*")))
+    dealt = _block_pairs(balls.join(blocks, ["label", "length"]), "component")
+    widest = np.arccos(threshold) + 1e-6
+
+    def near(table: pa.Table) -> pa.Table:
+        ids, reach = table["component"].to_numpy(), table["reach"].to_numpy()
+        values = matrix(table["unit"].to_pylist())
+        angle = np.arccos(np.clip(values @ values.T, -1, 1))
+        member, first = _joined(angle <= reach[:, None] + reach + widest)
+        return pa.table({"a": ids[member], "b": ids[first]})
+
+    return dealt.groupBy("label", "length", "low", "high").applyInArrow(near, "a long, b long")
+
+
+def _blocks(rows: Column) -> Column:
+    return F.ceil(rows / BLOCK).cast("int").alias("blocks")
+
+
+def _block_pairs(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal rows into their number of ``blocks``, and copy each to all pairs ``low, high`` with its own.
+
+    So each pair of blocks can be compared in a task of its own, however large the whole is.
+    """
+    return (rows.withColumn("block", F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int"))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner")))
+
 
-    return (dealt.groupBy("component", "low", "high").applyInArrow(count, "id long, links long")
-            .groupBy("id").agg(F.sum("links").alias("links")))
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a pair's two blocks."""
+    block = table["block"].to_numpy()
+    return tuple(np.flatnonzero(block == table[end][0].as_py()) for end in ("low", "high"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

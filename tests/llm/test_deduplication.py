@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from logloom.llm import near_vectors
 from logloom.llm.near_duplicates import near_duplicates
 from logloom.llm.near_vectors import near_duplicate_vectors
 from logloom.llm.repeated_passages import remove_repeated
@@ -100,3 +101,28 @@ def test_vectors_match_all_pairs(spark):
     for row in near_duplicate_vectors(frame).collect():
         links = sum(linked(*sorted((row.vec_id, other))) for other in range(len(rows)) if other != row.vec_id)
         assert (row.n_links, row.component_id) == (links, expected[row.vec_id])
+
+
+def in_plane(degrees, rng):
+    angle = np.radians(degrees)
+    return [float(np.cos(angle)), float(np.sin(angle)), *(rng.normal(size=14) * 0.001).tolist()]
+
+
+def test_dense_groups_joined_by_one_link_are_one(spark):
+    rng = np.random.default_rng(8)
+    degrees = [0] * 30 + [0.4] + [0] * 30 + [12] * 30 + [11.6] + [12] * 30
+    frame = spark.createDataFrame([(i, in_plane(angle, rng), 1) for i, angle in enumerate(degrees)],
+                                  "vec_id long, embedding array<double>, label int")
+    for row in near_duplicate_vectors(frame).collect():
+        assert (row.component_id, row.n_links) == (0, 61 if row.vec_id in (30, 91) else 60)
+
+
+def test_full_lists_hide_no_link_between_groups(spark):
+    rng = np.random.default_rng(8)
+    units = [np.array(in_plane(angle, rng)) for angle in [0] * 60 + [0.4, 11.6] + [12] * 60 + [90] * 20]
+    vectors = spark.createDataFrame(
+        [(i, "1", (unit / np.linalg.norm(unit)).tobytes(), 1) for i, unit in enumerate(units)],
+        "id long, label string, unit binary, copies long")
+    links = [(0, i) for i in range(1, 61)] + [(61, i) for i in range(62, 122)] + [(122, i) for i in range(123, 142)]
+    groups = near_vectors._complete_groups(vectors, spark.createDataFrame(links, "a long, b long"), 0.98)
+    assert {row.id: row.component_id for row in groups.collect()} == {i: 0 if i < 122 else 122 for i in range(142)}
