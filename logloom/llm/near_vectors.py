@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.hot_keys import join_spread
@@ -50,7 +50,12 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98) -> DataFram
     while True:
         links = materialize(links.distinct(), "vector-links")
         groups = _complete_groups(vectors, links, threshold)
-        if _recall(vectors, groups.withColumnRenamed("component_id", "component"), threshold, seed) >= RECALL:
+        missed, enough = _audit(vectors, groups, threshold, seed)
+        if missed.isEmpty():
+            break
+        links = links.union(missed)
+        if enough:
+            groups = _complete_groups(vectors, materialize(links, "vector-links"), threshold)
             break
         seed += 1
         links = links.union(_descend(vectors, threshold, seed))
@@ -193,29 +198,64 @@ def _joined(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = lower
 
 
-def _recall(vectors: DataFrame, groups: DataFrame, threshold: float, seed: int) -> float:
-    """Share of the true links of some vectors, chosen by a hash, that lie inside a group."""
-    chosen = (vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED)
-              .select("id", "label", "unit").collect())
+def _audit(vectors: DataFrame, groups: DataFrame, threshold: float,
+           seed: int) -> tuple[DataFrame, bool]:
+    """Links ``a, b`` that run between groups, and whether no further search is needed.
 
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Vectors are drawn by a hash, a share at a time, and compared with all others until ``AUDITED``
+    of them have links. On average ``RECALL`` of a vector's links must lie inside its group. Where links
+    are rare the audit goes on, if need be through all vectors, and then has found every link itself.
+    """
+    grouped = materialize(vectors.join(groups.select("id", "component_id"), "id", "left").select(
+        "id", "label", "unit", F.coalesce("component_id", "id").alias("component")), "audit-vectors")
+    shares = -(-grouped.count() // BLOCK)
+    missed = grouped.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    linked, recall = 0, 0.0
+    for share in range(shares):
+        chosen = grouped.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(shares)) == share).collect()
+        found = materialize(grouped.mapInArrow(
+            _partners(chosen, threshold), "a long, b long, links long, inside boolean"), "audited-links")
+        seen = found.groupBy("a").agg(
+            (F.sum(F.expr("if(inside, links, 0)")) / F.sum("links")).alias("recall"))
+        count, total = seen.agg(F.count("*"), F.coalesce(F.sum("recall"), F.lit(0.0))).first()
+        linked, recall = linked + count, recall + total
+        missed = missed.union(found.where("NOT inside").select("a", "b"))
+        if linked >= AUDITED and share < shares - 1:
+            return missed, recall >= RECALL * linked
+    return missed, True
+
+
+def _partners(chosen: list[Row], threshold: float):
+    """A function over Arrow batches that finds the links of the ``chosen`` vectors.
+
+    For each of them and each group with partners, it gives one partner and their number.
+    """
+    spaces: dict[tuple[str, int], list[Row]] = {}
+    for row in chosen:
+        spaces.setdefault((row.label, len(row.unit)), []).append(row)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(zip(*(batch.column(name).to_pylist() for name in ("id", "label", "unit"))))
-            for space in {(row.label, len(row.unit)) for row in chosen}:
-                left = [row for row in chosen if (row.label, len(row.unit)) == space]
-                right = [row for row in rows if (row[1], len(row[2])) == space]
-                if right:
-                    near = matrix([row.unit for row in left]) @ matrix([row[2] for row in right]).T
-                    a, b = np.nonzero(near >= threshold)
-                    yield pa.RecordBatch.from_pydict({"a": pa.array([left[i].id for i in a], pa.int64()),
-                                                      "b": pa.array([right[i][0] for i in b], pa.int64())})
-
-    true = vectors.select("id", "label", "unit").mapInArrow(exact, "a long, b long").where("a != b")
-    for end in ("a", "b"):
-        true = true.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"in_{end}")),
-                         end, "left")
-    return true.agg(F.coalesce(F.avg(F.expr("if(in_a <=> in_b AND in_a IS NOT NULL, 1.0, 0.0)")),
-                               F.lit(1.0))).first()[0]
+            ids, component = batch.column("id").to_numpy(), batch.column("component").to_numpy()
+            units = batch.column("unit").to_pylist()
+            members: dict[tuple[str, int], list[int]] = {}
+            for i, label in enumerate(batch.column("label").to_pylist()):
+                members.setdefault((label, len(units[i])), []).append(i)
+            for space in spaces.keys() & members.keys():
+                left, right = spaces[space], np.array(members[space])
+                own = np.array([row.id for row in left])
+                near = matrix([row.unit for row in left]) @ matrix([units[i] for i in right]).T >= threshold
+                one, other = np.nonzero(near & (own[:, None] != ids[right]))
+                groups, group = np.unique(component[right], return_inverse=True)
+                _, place, links = np.unique(one * len(groups) + group[other],
+                                            return_index=True, return_counts=True)
+                one, other = one[place], right[other[place]]
+                home = np.array([row.component for row in left])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[one]), pa.array(ids[other]), pa.array(links),
+                     pa.array(home[one] == component[other])], ["a", "b", "links", "inside"])
+
+    return run
 
 
 def _complete_groups(vectors: DataFrame, links: DataFrame, threshold: float) -> DataFrame:

@@ -126,3 +126,15 @@ def test_full_lists_hide_no_link_between_groups(spark):
     links = [(0, i) for i in range(1, 61)] + [(61, i) for i in range(62, 122)] + [(122, i) for i in range(123, 142)]
     groups = near_vectors._complete_groups(vectors, spark.createDataFrame(links, "a long, b long"), 0.98)
     assert {row.id: row.component_id for row in groups.collect()} == {i: 0 if i < 122 else 122 for i in range(142)}
+
+
+def test_rare_pairs_beside_a_large_group_are_audited(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors = [in_plane(0, rng) for _ in range(150)] + rng.normal(size=(900, 16)).tolist()
+    vectors += [vector[:-1] + [vector[-1] + 0.01] for vector in vectors[150:155]]
+    frame = spark.createDataFrame([(i, vector, 1) for i, vector in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    descend = near_vectors._descend
+    monkeypatch.setattr(near_vectors, "_descend", lambda *given: descend(*given).where("a < 150 AND b < 150"))
+    found = {row.vec_id: row.component_id for row in near_duplicate_vectors(frame).collect()}
+    assert [found[1050 + i] for i in range(5)] == [150 + i for i in range(5)]
