@@ -29,8 +29,8 @@ DEPTH = 8
 MIN_PREFIX = 3
 REACH = 64
 NEIGHBOURS = 4
-#: A candidate is dropped unread when its estimated overlap is this far below the threshold,
-#: about four standard errors of the estimate.
+#: A candidate whose estimated overlap is this far below the threshold, about four standard errors
+#: of the estimate, is read as well but connects no groups unless the complete sets confirm it.
 MARGIN = 0.2
 BLOCK_BYTES = 2 << 20
 
@@ -52,7 +52,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         "near-duplicate-signatures")
     sets = materialize(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_hash")
-        .agg(F.min("doc_id").alias("set_id"), F.min_by("signature", "doc_id").alias("signature")),
+        .agg(F.min("doc_id").alias("set_id"), F.min_by("signature", "doc_id").alias("signature"),
+             F.max("n_shingles").alias("size")),
         "near-duplicate-sets")
     candidates = materialize(_candidates(sets, threshold), "near-duplicate-candidates")
     links = _confirmed(docs, candidates, shingle_words, threshold)
@@ -132,23 +133,24 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     partitions. A pair that a partition border parts in one tree meets in the others.
     """
     width = 2 * DEPTH
-    keyed = (sets.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    keyed = (sets.select("set_id", "size", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
                          .alias("tree"))
              .select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("key"),
-                     "set_id", F.expr(f"substring(signature, {TREES * width + 1})").alias("bits")))
+                     "set_id", "size", F.expr(f"substring(signature, {TREES * width + 1})").alias("bits")))
     order = ["tree", "key", "set_id"]
     return (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(_neighbours(threshold - MARGIN), "a long, b long, overlap float")
+            .mapInArrow(_neighbours(threshold), "a long, b long, overlap float")
             .groupBy("a", "b").agg(F.max("overlap").alias("overlap")))
 
 
-def _neighbours(least: float):
+def _neighbours(threshold: float):
     """A function over sorted Arrow batches that gives each row its best neighbours.
 
     Among the rows up to ``REACH`` places away that share a prefix with it, a row takes the
-    ``NEIGHBOURS`` with the highest estimated overlap on either side.
+    ``NEIGHBOURS`` with the highest estimated overlap on either side. Where the estimate is low,
+    rows are left out if their set sizes alone rule out the threshold.
     """
-    count = TREES * DEPTH
+    count, percent = TREES * DEPTH, round(100 * threshold)
 
     def best(rows: np.ndarray, overlap: np.ndarray) -> np.ndarray:
         order = np.lexsort((-overlap, rows))
@@ -162,7 +164,7 @@ def _neighbours(least: float):
             rows = pa.Table.from_batches([*held, batch]).combine_chunks()
             old = len(rows) - len(batch)
             held = rows.slice(max(0, len(rows) - REACH)).to_batches()
-            tree, ids = rows["tree"].to_numpy(), rows["set_id"].to_numpy()
+            tree, ids, sizes = (rows[name].to_numpy() for name in ("tree", "set_id", "size"))
             keys = np.frombuffer(b"".join(rows["key"].to_pylist()), ">u2").reshape(-1, DEPTH)
             region = np.cumsum(np.concatenate(([False], (tree[1:] != tree[:-1]) | (
                 keys[1:, :MIN_PREFIX] != keys[:-1, :MIN_PREFIX]).any(axis=1))))
@@ -175,7 +177,10 @@ def _neighbours(least: float):
                     break
                 unequal = np.bitwise_count(bits[row] ^ bits[row - step]).sum(axis=1)
                 likely = 1 - 2 * unequal / count
-                row, likely = row[likely >= least], likely[likely >= least]
+                one, other = sizes[row], sizes[row - step]
+                possible = (likely >= threshold - MARGIN) | (
+                    100 * np.minimum(one, other) >= percent * np.maximum(one, other))
+                row, likely = row[possible], likely[possible]
                 late.append(row)
                 early.append(row - step)
                 overlap.append(likely)
@@ -194,9 +199,11 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, shingle_words: int,
                threshold: float) -> DataFrame:
     """Links ``a, b`` that join every two documents that are joined by overlaps at the threshold.
 
-    The two most promising candidates of each document are read first, which settles most groups.
+    The two most promising candidates of each document are read first, which settles most groups,
+    and with them all whose estimate is low.
     A list of candidates may still miss the one partner that links two groups. So wherever
     candidates, confirmed or not, lead from one group to others, those groups are compared whole.
+    Of those with a low estimate only the confirmed ones count, so that regions do not grow.
     """
     ends = (candidates.select(F.col("a").alias("doc_id"))
             .union(candidates.select("b")).distinct())
@@ -205,9 +212,11 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, shingle_words: int,
         "near-duplicate-texts")
     best = Window.partitionBy("b").orderBy(F.desc("overlap"), "a")
     ranked = candidates.withColumn("place", F.row_number().over(best))
-    first = materialize(_linked(texts, ranked.where("place <= 2"), shingle_words, threshold),
-                        "near-duplicate-links")
-    regions = connected_components(candidates).toDF("doc_id", "region")
+    promising = F.col("overlap") >= threshold - MARGIN
+    first = materialize(_linked(texts, ranked.where((F.col("place") <= 2) | ~promising),
+                                shingle_words, threshold), "near-duplicate-links")
+    regions = connected_components(
+        candidates.where(promising).select("a", "b").union(first)).toDF("doc_id", "region")
     groups = connected_components(first).toDF("doc_id", "group")
     members = (texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes"))
                .join(regions, "doc_id").join(groups, "doc_id", "left")

@@ -59,6 +59,14 @@ def test_crowds_around_the_threshold_lose_no_link(spark):
     assert 1 < len(set(expected.values())) < 500
 
 
+def test_a_low_estimate_does_not_hide_a_link(spark):
+    # 80 of 100 words are shared; the signatures of these two pairs suggest less than 60.
+    for number in (6655, 7772):
+        texts = [" ".join(f"w{number}-{i}" for i in range(first, first + 90)) for first in (0, 10)]
+        frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert [row.component_id for row in near_duplicates(frame, 1).collect()] == [0, 0]
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
