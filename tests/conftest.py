@@ -172,9 +172,3 @@ def tables(spark) -> str:
                           "requested_at timestamp") \
         .coalesce(1).write.parquet(root + "/score_requests.parquet")
     return root
-
-
-def rows(df, *cols):
-    """Sorted tuples of the given columns, for order-insensitive comparison."""
-    cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)

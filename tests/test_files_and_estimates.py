@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from logloom.operators import approx
 from logloom.plans import estimates, ingest, logs
 from logloom.sources.logfiles import read_host_folders, read_host_logs, read_logs, write_host_logs

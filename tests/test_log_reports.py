@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from logloom.plans import estimates, logs
 
 

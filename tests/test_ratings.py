@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from logloom.operators import ratings as R
 from logloom.operators import recommend
 from logloom.plans import ratings

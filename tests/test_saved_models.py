@@ -6,7 +6,7 @@ from logloom.operators import recommend
 from logloom.plans import ratings
 from logloom.sources.ratings import load_ratings
 
-from conftest import rows
+from frames import rows
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ import datetime as dt
 from logloom.operators import logins, outages
 from logloom.sources.tables import load_logs
 
-from conftest import rows
+from frames import rows
 
 
 def at(*fields):

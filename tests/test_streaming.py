@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from logloom.operators import activity, sessions
 from logloom.sources.tables import labelled_lines, unique_lines
 from logloom.streaming import logs as S
