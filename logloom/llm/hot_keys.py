@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARES = 32
+HEAVY_KEYS = 1000
 
 
 def join_spread(rows: DataFrame, per_key: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -15,3 +16,15 @@ def join_spread(rows: DataFrame, per_key: DataFrame, key: str, row_id: str) -> D
     share = F.pmod(F.xxhash64(row_id), F.lit(SHARES)).cast("int")
     copies = per_key.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     return rows.withColumn("share", share).join(copies, [key, "share"]).drop("share")
+
+
+def join_by_weight(rows: DataFrame, per_key: DataFrame, key: str, weight: str, total: int) -> DataFrame:
+    """Add the columns of ``per_key`` to ``rows``, where ``weight`` says how many rows each key has.
+
+    ``total`` is the number of rows. Fewer than ``HEAVY_KEYS`` keys can have more than that part of
+    them; they are broadcast, and only the rows of the other keys are shuffled.
+    """
+    heavy = F.col(weight) * HEAVY_KEYS > total
+    few = F.broadcast(per_key.where(heavy))
+    others = rows.join(few.select(key), key, "left_anti").join(per_key.where(~heavy), key)
+    return rows.join(few, key).unionByName(others)
