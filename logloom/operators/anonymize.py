@@ -11,15 +11,19 @@ every position, and the join on (host, gram) yields candidate positions that are
 against the full name. Texts are first cut into short overlapping pieces, as reaching a position takes
 time in proportion to what lies before it. The work grows with the text, not with text times
 dictionary, and not faster for long lines.
+
+A dictionary too large to broadcast is joined by a shuffle. Keys that are frequent in the texts then
+grow by a character at a time until none holds a large share of the rows; names that are frequent as
+a whole are few, and are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.numbering import number_in_groups
 from logloom.session import materialize
-from logloom.sources.logfiles import number_in_order
 
 # Longest prefix used as the join key between names and text grams.
 KEY_CHARS = 3
@@ -27,6 +31,10 @@ KEY_CHARS = 3
 PIECE_CHARS = 64
 # Dictionaries with at most this many rows are broadcast to the gram scan.
 BROADCAST_MAX_ROWS = 2_000_000
+# A key with more than this share of the text positions grows longer.
+FREQUENT_SHARE = 0.005
+# Share of the text positions that frequent keys are looked for in; they only steer the shuffle.
+KEY_SAMPLE = 0.01
 # Pseudonym text: this prefix followed by the user's ordinal.
 PSEUDONYM_PREFIX = "user-"
 #: A marked pseudonym; the second step of a rewrite may have put another one inside it.
@@ -36,13 +44,12 @@ MARKED = "\u0001(?:[^\u0001\u0002]|\u0001[^\u0001\u0002]*\u0002)*\u0002"
 def user_ordinals(starts: DataFrame) -> DataFrame:
     """``host, ordinal, user_name``: each host's non-empty names in byte order, from 0.
 
-    The window sorts the distinct users of one host, so its size is bounded by the user
-    population of that host, never by the number of its lines.
+    The users are sorted in ranges of (host, name), so a host with very many users keeps many tasks
+    busy. The names stay in executor storage and are not written anywhere.
     """
     users = starts.where(F.col("user_name") != "").select("host", "user_name").distinct()
-    w = Window.partitionBy("host").orderBy("user_name")
-    return users.select("host", (F.row_number().over(w) - 1).cast("bigint").alias("ordinal"),
-                        "user_name")
+    return number_in_groups(users, "host", ["user_name"]).select(
+        "host", F.col("position").alias("ordinal"), "user_name")
 
 
 def pseudonym_map(starts: DataFrame) -> DataFrame:
@@ -55,38 +62,66 @@ def pseudonym_map(starts: DataFrame) -> DataFrame:
 def global_pseudonym_map(starts: DataFrame) -> DataFrame:
     """``user_name, ordinal, pseudonym, n_hosts``: one pseudonym per user over all hosts."""
     users = (starts.where(F.col("user_name") != "").groupBy("user_name")
-             .agg(F.count_distinct("host").alias("n_hosts"))
-             .withColumn("_all", F.lit(0))
-             .withColumn("_chunk", F.substring("user_name", 1, 2)))
-    numbered = number_in_order(users, "_all", ["_chunk"], "user_name")
-    ordinal = F.col("position") - 1
-    return numbered.select(
+             .agg(F.count_distinct("host").alias("n_hosts")).withColumn("all", F.lit(0)))
+    ordinal = F.col("position")
+    return number_in_groups(users, "all", ["user_name"]).select(
         "user_name", ordinal.alias("ordinal"),
         F.concat(F.lit(PSEUDONYM_PREFIX), ordinal.cast("string")).alias("pseudonym"), "n_hosts")
 
 
-def _dictionary_keys(dictionary: DataFrame) -> DataFrame:
-    klen = F.least(F.length("user_name"), F.lit(KEY_CHARS))
-    return dictionary.select(
-        "host", klen.alias("klen"), F.substring("user_name", 1, klen).alias("gram"),
-        "user_name", F.length("user_name").alias("nlen"), "ordinal", "pseudonym")
+def _frequent_keys(grams: DataFrame, longest: int, sample: float) -> DataFrame:
+    """``host, gram, longer``: frequent keys of a host, and their frequent continuations.
+
+    ``grams`` has ``host, gram, rest``, where ``gram`` starts the text ``rest``. Spark's frequent-items
+    sketch counts every continuation of the sampled grams in bounded memory. One is only kept if its
+    own beginnings are frequent too.
+    """
+    first = F.char_length("gram")
+    last = F.when(first < KEY_CHARS, first).otherwise(F.least(F.char_length("rest"), F.lit(longest)))
+    found = (grams.where(F.rand(7) < sample)
+             .select("host", "gram", "rest", F.explode(F.sequence(first, last)).alias("size"))
+             .agg(F.expr("approx_top_k(concat_ws('\\0', host, gram, left(rest, size)), 1000, 10000)").alias("top"),
+                  F.count_if(F.col("size") == first).alias("n")).first())
+    frequent: dict[tuple[str, str], set[str]] = {}
+    for item in sorted(found["top"] or [], key=lambda item: len(item["item"])):
+        host, gram, text = (item["item"].split("\0") + ["", ""])[:3]
+        group = frequent.setdefault((host, gram), set())
+        if item["count"] > FREQUENT_SHARE * found["n"] and (text == gram or text[:-1] in group):
+            group.add(text)
+    return grams.sparkSession.createDataFrame(
+        [(host, gram, sorted(texts)) for (host, gram), texts in frequent.items() if texts],
+        "host string, gram string, longer array<string>")
+
+
+def _lengthened(rows: DataFrame, text: str, frequent: DataFrame) -> DataFrame:
+    """Add ``n_frequent``, the length of the longest frequent key that ``text`` starts with, or 0."""
+    sizes = F.transform(F.filter("longer", lambda key: F.startswith(F.col(text), key)), F.char_length)
+    return (rows.join(F.broadcast(frequent), ["host", "gram"], "left")
+            .withColumn("n_frequent", F.coalesce(F.array_max(sizes), F.lit(0))).drop("longer"))
 
 
 def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
                key: str = "line_id", broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-               prefix_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               key_sample: float = KEY_SAMPLE, condition: Column | None = None) -> DataFrame:
     """Every occurrence of a dictionary name in a text of the same host.
 
     ``texts`` has ``key, host, <text>``; ``dictionary`` has ``host, user_name, ordinal,
     pseudonym``. Returns ``key, pos, nlen, user_name, ordinal, pseudonym`` (``pos`` 1-based),
-    overlapping occurrences included.
+    overlapping occurrences included. A ``condition`` on further columns of both (of different
+    names) limits which names are known to which text.
 
     The dictionary is counted first. Up to ``broadcast_max_rows`` rows it is broadcast and the
     gram scan, join and check run in one pass over the texts with no shuffle. Above that the
-    grams that start some name (a broadcast semi-join on the distinct key grams, when at most
-    ``prefix_max_rows`` of them exist) are shuffled against the dictionary and candidates are checked in a join back to the texts.
+    positions are shuffled against the dictionary by keys that are long enough to be rare;
+    ``key_sample`` is the share of positions that this is judged by.
     """
-    keys = _dictionary_keys(dictionary)
+    known = ["host", "user_name", "ordinal", "pseudonym"]
+    with_text, with_name = ([name for name in table.columns if condition is not None and name not in own]
+                            for table, own in ((texts, (key, "host", text)), (dictionary, known)))
+    klen = F.least(F.length("user_name"), F.lit(KEY_CHARS))
+    keys = dictionary.select(
+        *known, *with_name, klen.alias("klen"), F.substring("user_name", 1, klen).alias("gram"),
+        F.length("user_name").alias("nlen"))
     stats = keys.agg(F.count("*").alias("n"), F.collect_set("klen").alias("klens"),
                      F.collect_set(F.substring("user_name", 1, 1)).alias("firsts"),
                      F.max("nlen").alias("longest")).first()
@@ -100,32 +135,39 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     size = max(PIECE_CHARS, stats["longest"])
     # Each match takes ``size`` characters and looks ahead for a name that starts in them.
     piece = rf"(?s)(?=(.{{1,{size + stats['longest']}}})).{{1,{size}}}"
-    pieces = texts.select(key, "host", F.posexplode(
+    pieces = texts.select(key, "host", *with_text, F.posexplode(
         F.regexp_extract_all(text, F.lit(piece), F.lit(1))).alias("index", "piece"))
     starts = F.sequence(F.lit(1), F.least(F.length("piece"), F.lit(size)))
-    grams = (pieces.select(key, "host", "index", "piece", F.explode(starts).alias("at"))
+    rest = F.substring("piece", F.col("at"), F.lit(stats["longest"]))
+    grams = (pieces.select(key, "host", *with_text, "index", "piece", F.explode(starts).alias("at"))
              .where(F.substring("piece", F.col("at"), F.lit(1)).isin(sorted(stats["firsts"])))
-             .select(key, "host", "piece", "at", (F.col("index") * size + F.col("at")).alias("pos"),
-                     F.explode(F.array(*[
-                         F.struct(F.lit(k).alias("klen"),
-                                  F.substring("piece", F.col("at"), F.lit(k)).alias("gram"))
-                         for k in klens])).alias("start"))
-             .select(key, "host", "piece", "at", "pos", "start.*"))
-    out = [key, "pos", "nlen", "user_name", "ordinal", "pseudonym"]
-
-    def found(column: str, start: str) -> Column:
-        return F.substring(column, F.col(start), F.col("nlen")) == F.col("user_name")
-
+             .select(key, "host", *with_text, (F.col("index") * size + F.col("at")).alias("pos"),
+                     rest.alias("rest"))
+             .select("*", F.explode(F.array(*[
+                 F.struct(F.lit(k).alias("klen"), F.substring("rest", 1, k).alias("gram"))
+                 for k in klens])).alias("start"))
+             .select(key, "host", *with_text, "pos", "rest", "start.*"))
+
+    def matched(positions: DataFrame, names: DataFrame, on: list[str]) -> DataFrame:
+        found = positions.join(names, on).where(F.substring("rest", F.lit(1), F.col("nlen")) == F.col("user_name"))
+        if condition is not None:
+            found = found.where(condition)
+        return found.select(key, "pos", "nlen", "user_name", "ordinal", "pseudonym")
+
+    base = ["host", "klen", "gram"]
     if stats["n"] <= broadcast_max_rows:
-        hits = grams.join(F.broadcast(keys), ["host", "klen", "gram"])
-        return hits.where(found("piece", "at")).select(*out)
-    # Too many names to broadcast: shuffle only grams that start some name. The distinct key
-    # grams (without the host) are bounded by the alphabet, so they usually fit a broadcast.
-    prefixes = keys.select("klen", "gram").distinct()
-    if prefixes.count() <= prefix_max_rows:
-        grams = grams.join(F.broadcast(prefixes), ["klen", "gram"], "left_semi")
-    candidates = grams.drop("piece", "at").join(keys, ["host", "klen", "gram"])
-    return candidates.join(texts.select(key, text), key).where(found(text, "pos")).select(*out)
+        return matched(grams, F.broadcast(keys), base)
+    frequent = _frequent_keys(grams, stats["longest"], key_sample)
+    names = _lengthened(keys, "user_name", frequent)
+    whole = F.col("n_frequent") >= F.col("nlen")
+    longer = F.greatest("klen", F.col("n_frequent") + 1)
+    # A text position whose short key is frequent as a whole can only match a broadcast name.
+    rare = (_lengthened(grams, "rest", frequent).where((F.col("klen") == KEY_CHARS) | (F.col("n_frequent") == 0))
+            .withColumn("name_key", F.substring("rest", F.lit(1), longer)).drop("gram", "n_frequent"))
+    rare_names = (names.where(~whole).withColumn("name_key", F.substring("user_name", F.lit(1), longer))
+                  .drop("gram", "n_frequent"))
+    return matched(rare, rare_names, ["host", "klen", "name_key"]).unionByName(
+        matched(grams, F.broadcast(names.where(whole).drop("n_frequent")), base))
 
 
 def _replace_longest(text: Column, hits: Column) -> Column:
@@ -152,12 +194,13 @@ def _replace_longest(text: Column, hits: Column) -> Column:
 
 
 def anonymize_longest(texts: DataFrame, dictionary: DataFrame, text: str = "line",
-                      key: str = "line_id") -> DataFrame:
+                      key: str = "line_id", condition: Column | None = None) -> DataFrame:
     """Rewrite every text in one left-to-right pass, longest known name first at each position.
 
     Texts without a known name pass through unchanged; every input row gives one output row.
+    ``condition`` limits the names known to a text, as in :func:`find_names`.
     """
-    hits = find_names(texts, dictionary, text, key)
+    hits = find_names(texts, dictionary, text, key, condition=condition)
     plans = hits.groupBy(key).agg(F.collect_list(F.struct(
         F.col("pos").cast("int").alias("pos"), (-F.col("nlen")).cast("int").alias("neg_len"),
         F.col("nlen").cast("int").alias("nlen"), "pseudonym")).alias("_hits"))

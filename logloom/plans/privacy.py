@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.operators import anonymize as A
 from logloom.functions.text import is_error_line
 from logloom.operators import errors, sessions
+from logloom.operators.deliveries import anonymize_deliveries
 from logloom.plans.logs import BASE_SQL
-from logloom.session import job_dir, materialize
+from logloom.session import job_dir, materialize, remove_on_exit, run_dir
 from logloom.sources.logfiles import write_host_logs
 from logloom.sources.tables import load_logs
 
@@ -116,6 +118,27 @@ def anonymize_and_write_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rewritten.select("host", "line_id", "line")
 
 
+def anonymize_new_deliveries(spark: SparkSession, tables_dir: str, dictionary_dir: str | None = None,
+                             output_dir: str | None = None) -> DataFrame:
+    """Anonymise the collected files delivery by delivery; returns the rewritten lines.
+
+    All files of one name, over all hosts, are one delivery. The first run takes those that have piled
+    up, the second the newest one, with the dictionary that the first has kept. Without
+    ``dictionary_dir`` that goes to a folder of its own and is deleted when the application ends.
+    """
+    if dictionary_dir is None:
+        dictionary_dir = run_dir(spark, "pseudonym-dictionary")
+        remove_on_exit(spark, dictionary_dir)
+    output_dir = output_dir or run_dir(spark, "anonymized-deliveries")
+    lines = _texts(load_logs(spark, tables_dir)).select(
+        "line_id", "host", F.col("file_name").alias("delivery"), "line")
+    newest = lines.agg(F.max("delivery")).first()[0]
+    for arrived in (F.col("delivery") < newest, F.col("delivery") == newest):
+        anonymize_deliveries(lines.where(arrived), dictionary_dir, output_dir)
+    return spark.read.schema("line_id bigint, host string, line string, delivery string").parquet(
+        output_dir).select("line_id", "host", "line")
+
+
 def anonymized_lines_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line rewritten by the original first-match rule (other names stay in clear)."""
     logs = load_logs(spark, tables_dir)

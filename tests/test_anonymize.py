@@ -126,7 +126,7 @@ def test_shuffle_path_equals_broadcast_path(spark, tables):
     cols = ["line_id", "pos", "user_name"]
     small = A.find_names(texts, dictionary).select(*cols).collect()
     large = A.find_names(texts, dictionary, broadcast_max_rows=0,
-                         prefix_max_rows=0).select(*cols).collect()
+                         key_sample=1.0).select(*cols).collect()
     filtered = A.find_names(texts, dictionary, broadcast_max_rows=0).select(*cols).collect()
     assert sorted(small) == sorted(large) == sorted(filtered) and len(small) > 0
 
@@ -231,3 +231,23 @@ def test_names_are_found_wherever_a_long_text_is_cut(spark):
     for limit in (10, 0):
         hits = A.find_names(frame, names, broadcast_max_rows=limit)
         assert sorted((r.line_id, r.pos) for r in hits.collect()) == expected
+
+
+def test_frequent_keys_grow_until_they_are_rare(spark):
+    """Made-up logs in which most positions start with the same letters as thousands of names."""
+    names = spark.createDataFrame(
+        [("h", f"user{i:04}", i, f"user-{i}") for i in range(3000)] + [("h", "user", 3000, "user-3000")],
+        "host string, user_name string, ordinal bigint, pseudonym string")
+    texts = spark.createDataFrame([(i, "h", f"user user{i % 3000:04} user{i % 7:04}") for i in range(6000)],
+                                  "line_id bigint, host string, line string")
+    columns = ["line_id", "pos", "user_name"]
+    small = A.find_names(texts, names).select(*columns)
+    large = A.find_names(texts, names, broadcast_max_rows=0, key_sample=1.0)
+    assert sorted(large.select(*columns).collect()) == sorted(small.collect())
+    grams = texts.select("host", F.explode(F.expr(
+        "transform(sequence(1, length(line) - 2), at -> substring(line, at, 8))")).alias("rest")).select(
+            "host", F.substring("rest", 1, 3).alias("gram"), "rest").where("gram = 'use'")
+    frequent = A._frequent_keys(grams, 8, 1.0)
+    size = F.when(F.col("n_frequent") < 8, F.col("n_frequent") + 1)
+    shares = A._lengthened(grams, "rest", frequent).groupBy(F.substring("rest", F.lit(1), size).alias("key")).count()
+    assert shares.where("key IS NOT NULL").agg(F.max("count")).first()[0] <= 0.01 * grams.count()
