@@ -21,6 +21,8 @@ from logloom.sources.tables import read_table
 
 #: Labelled documents that the field is fitted on, at most.
 SAMPLE_DOCUMENTS = 4000
+#: Longer texts are scored, but not fitted on.
+SAMPLE_TEXT_BYTES = 1 << 16
 STEPS = 300
 
 
@@ -134,14 +136,20 @@ def fit(texts: list[str], good: list[bool]) -> LineField:
     return field
 
 
-def learn_quality(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LineField:
-    """Fit on up to ``sample`` rows of ``doc_id, text, quality``, chosen by a hash of their id.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LineField:
+    """Fit on up to ``sample`` documents with a label, chosen by a hash of their id.
 
-    Rows without text or quality are ignored. Without any rows every score is one half.
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, quality``. The labels are chosen before
+    any text is read, and only those documents' texts leave the tasks. Rows without text or quality and
+    texts of more than ``SAMPLE_TEXT_BYTES`` are not fitted on; of rows with the same id one is.
+    Without any rows every score is one half.
     """
-    rows = (labelled.where("text IS NOT NULL AND quality IS NOT NULL")
-            .select("text", "quality", F.xxhash64("doc_id").alias("order"))
-            .orderBy("order").limit(sample).collect())
+    chosen = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
+              .select("doc_id", "quality", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(sample))
+    short = F.octet_length("text") <= SAMPLE_TEXT_BYTES
+    rows = (docs.select("doc_id", "text").where(short).join(F.broadcast(chosen), "doc_id")
+            .dropDuplicates(["doc_id"]).collect())
+    rows.sort(key=lambda row: row.order)
     if not rows:
         return LineField(np.zeros(read_lines(*next(slices(pa.array([""])))[1:]).features.shape[1]), 0.0)
     return fit([row.text for row in rows], [row.quality == 1 for row in rows])
@@ -166,7 +174,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     apart = held_out(folds=5, fold=0)
     labels = read_table(spark, tables_dir, "labels").where(~apart).select("doc_id", "quality")
-    field = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    field = learn_quality(docs, labels)
     return (score_quality(docs, field)
             .select("doc_id", apart.alias("held_out"), "score",
                     F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")))
