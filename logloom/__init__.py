@@ -9,4 +9,11 @@ The package is organised by role:
 * ``logloom.streaming`` – Structured Streaming versions of the ingest and report jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in Python workers travel with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

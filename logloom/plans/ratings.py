@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logloom.operators import ratings as R
 from logloom.operators import recommend
 from logloom.operators.approx import approx_distinct_per_key
+from logloom.operators.best_items import best_items
 from logloom.operators.upsert import merge_latest, read_latest
 from logloom.session import ensure_checkpoint_dir, materialize, run_dir
 from logloom.sources.ratings import (load_rating_lines, load_ratings, split_rating_lines,
@@ -20,6 +21,8 @@ from logloom.sources.ratings import (load_rating_lines, load_ratings, split_rati
 from logloom.sources.tables import read_table
 
 RATING_COLUMNS = ("line_id", "user_id", "item_id", "rating")
+QUALITY_SCHEMA = ("n_users bigint, precision double, recall double, baseline_precision double, "
+                  "baseline_recall double")
 # The ratings file that arrives after the others.
 LATE_FILE = "ratings-late.tsv"
 
@@ -277,6 +280,73 @@ def score_new_ratings(spark: SparkSession, model_path: str, ratings: DataFrame)
     return scored
 
 
+def als_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save a model without every tenth user; later give those users factors of their own.
+
+    Returns the fixed item factors and the new users' factors, each with its number of ratings.
+    """
+    ensure_checkpoint_dir(spark)
+    ratings = materialize(load_ratings(spark, tables_dir), "ratings")
+    late = F.col("user_id") % 10 == 0
+    path = run_dir(spark, "als-model")
+    known = ratings.where(~late)
+    if known.isEmpty():
+        return spark.createDataFrame([], "kind string, id int, n_ratings bigint, features array<float>")
+    recommend.train_als(known).save(path)
+    counts = known.groupBy(F.col("item_id").alias("id")).agg(F.count("*").alias("n_ratings"))
+    items = ALSModel.load(path).itemFactors.join(counts, "id")
+    return (items.select(F.lit("item").alias("kind"), "id", "n_ratings", "features")
+            .unionByName(add_new_users(path, ratings.where(late)).select(
+                F.lit("new_user").alias("kind"), "id", "n_ratings", "features")))
+
+
+def add_new_users(model_path: str, ratings: DataFrame) -> DataFrame:
+    """Factors of the users in ``ratings`` by a saved model, which is only read."""
+    return recommend.new_user_factors(ratings, ALSModel.load(model_path).itemFactors)
+
+
+def als_recommendation_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Precision and recall of recommended items on held-out ratings, beside those of popular items.
+
+    Every fifth rating is held out. Nobody is recommended an item they have rated before, and an item is
+    relevant if the user rates it 4 or more in the held-out part. The recommendations are written below
+    ``recommended-items`` in the shared folder.
+    """
+    ensure_checkpoint_dir(spark)
+    ratings = materialize(load_ratings(spark, tables_dir), "ratings")
+    held = F.col("line_id") % 5 == 0
+    train, test = ratings.where(~held), ratings.where(held)
+    rated = train.select("user_id", "item_id").distinct()
+    relevant = (test.where("rating >= 4").select("user_id", "item_id").distinct()
+                .join(rated.select("user_id").distinct(), "user_id", "left_semi")
+                .join(rated.select("item_id").distinct(), "item_id", "left_semi")
+                .join(rated, ["user_id", "item_id"], "left_anti"))
+    relevant = materialize(relevant, "relevant-items")
+    users = relevant.select("user_id").distinct()
+    if users.isEmpty():
+        return spark.createDataFrame([(0, None, None, None, None)], QUALITY_SCHEMA)
+    rated = rated.join(users, "user_id", "left_semi")
+    path = run_dir(spark, "recommended-items")
+    recommend.recommend_for_users(recommend.train_als(train), users, k, rated).write.parquet(path)
+    popularity = train.groupBy(F.col("item_id").alias("id")).agg(
+        F.array(F.count("*").cast("float")).alias("features"))
+    one = users.select(F.col("user_id").alias("id"), F.array(F.lit(1.0).cast("float")).alias("features"))
+    popular = best_items(one, popularity, k, rated)
+
+    def hits(found: DataFrame, name: str) -> DataFrame:
+        both = found.join(relevant, ["user_id", "item_id"], "left_semi")
+        return both.groupBy("user_id").agg(F.count("*").alias(name))
+
+    per_user = (relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
+                .join(hits(spark.read.parquet(path), "hits"), "user_id", "left")
+                .join(hits(popular, "popular_hits"), "user_id", "left").fillna(0))
+    return per_user.agg(
+        F.count("*").alias("n_users"), F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("n_relevant")).alias("recall"),
+        F.avg(F.col("popular_hits") / k).alias("baseline_precision"),
+        F.avg(F.col("popular_hits") / F.col("n_relevant")).alias("baseline_recall"))
+
+
 def als_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare six models by their error on held-out ratings; refit and save the best on all."""
     ensure_checkpoint_dir(spark)
