@@ -16,13 +16,14 @@ SUDO_PATTERN = r"sudo: (\S+) : .*COMMAND=(.*)$"
 SSH_PATTERN = r"Accepted (\S+) for (\S+) from (\S+) port "
 
 
-def su_switches(logs: DataFrame) -> DataFrame:
-    """``line_id, host, user_name, target_user`` for each su line."""
+def su_switches(logs: DataFrame, with_time: bool = False) -> DataFrame:
+    """``line_id, host, user_name, target_user`` (+ ``event_time``) for each su line."""
     line = F.col("line")
-    return unique_lines(logs, [
-        "line_id", "host",
-        F.regexp_extract(line, SU_PATTERN, 2).alias("user_name"),
-        F.regexp_extract(line, SU_PATTERN, 1).alias("target_user")], line.rlike(SU_PATTERN))
+    columns = ["line_id", "host", F.regexp_extract(line, SU_PATTERN, 2).alias("user_name"),
+               F.regexp_extract(line, SU_PATTERN, 1).alias("target_user")]
+    if with_time:
+        columns.append(event_time(line).alias("event_time"))
+    return unique_lines(logs, columns, line.rlike(SU_PATTERN))
 
 
 def privilege_switches(logs: DataFrame) -> DataFrame:

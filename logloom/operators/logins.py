@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import event_time, is_session_start, session_user
 from logloom.operators.timeline import running_total, sums_around
+from logloom.session import materialize
 from logloom.sources.tables import unique_lines
 
 # The number of a session, in the line that starts it and in the line that removes it.
@@ -93,3 +94,24 @@ def ssh_break_ins(logs: DataFrame, min_failed: int = 10, period_seconds: int = 3
     before = sums_around(timed, failed, ["address"], {"n_failed": (-period_seconds, 0)})
     return (timed.join(before.where(F.col("n_failed") >= min_failed), ["address", "second"])
             .select("line_id", "host", "user_name", "address", "login_at", "n_failed"))
+
+
+def compromised_accounts(break_ins: DataFrame, switches: DataFrame) -> DataFrame:
+    """``host, user_name, compromised_at``: accounts that intruders could have reached, and since when.
+
+    ``break_ins`` has ``host, user_name, login_at``; ``switches`` has ``host, user_name, target_user,
+    event_time``. A switch of identity by a compromised user compromises the target from then on. Each
+    round follows the switches of the accounts that the last one reached, or reached earlier than known;
+    what it finds is written to the shared folder, and the rounds end when nothing changes.
+    """
+    account = ["host", "user_name"]
+    reached = materialize(break_ins.groupBy(*account).agg(F.min("login_at").alias("since")), "compromised")
+    latest = reached
+    while not latest.isEmpty():
+        followed = (switches.join(latest, account).where("event_time >= since")
+                    .groupBy("host", F.col("target_user").alias("user_name")).agg(F.min("event_time").alias("at")))
+        latest = materialize(followed.join(reached, account, "left").where("since IS NULL OR at < since")
+                             .select(*account, F.col("at").alias("since")), "compromised")
+        reached = materialize(reached.unionByName(latest).groupBy(*account).agg(F.min("since").alias("since")),
+                              "compromised")
+    return reached.withColumnRenamed("since", "compromised_at")

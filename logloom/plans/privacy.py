@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import anonymize as A
-from logloom.functions.text import is_error_line
+from logloom.functions.text import is_error_line, utc_day
 from logloom.operators import errors, sessions
 from logloom.operators.deliveries import anonymize_deliveries
-from logloom.plans.logs import BASE_SQL
+from logloom.plans.logs import BASE_SQL, EVENT_TIME_SQL
 from logloom.session import job_dir, materialize, remove_on_exit, run_dir
 from logloom.sources.logfiles import write_host_logs
 from logloom.sources.tables import load_logs
@@ -195,7 +195,40 @@ def anonymized_top_errors(spark: SparkSession, tables_dir: str, k: int = 5) -> D
         "line_id", "host", "line")), k)
 
 
+def reidentification_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How small a crowd hides each pseudonymous user from someone who knows of one of their logins.
+
+    The crowd of a login is everyone who started a session on the same host and day. Users appear by
+    their global pseudonym only.
+    """
+    starts = sessions.session_starts(load_logs(spark, tables_dir), case_sensitive=True, with_time=True)
+    place = ["host", "day"]
+    seen = (starts.where("event_time IS NOT NULL AND user_name <> ''")
+            .select("host", utc_day("event_time").alias("day"), "user_name").distinct())
+    crowds = seen.groupBy(*place).agg(F.count("*").alias("crowd"))
+    return (seen.join(crowds, place).groupBy("user_name")
+            .agg(F.count("*").alias("n_sightings"), F.count_if(F.col("crowd") == 1).alias("n_unique"),
+                 F.min("crowd").alias("smallest_crowd"))
+            .join(A.global_pseudonym_map(starts), "user_name")
+            .select("pseudonym", "n_sightings", "n_unique", "smallest_crowd"))
+
+
+def _reidentification_risk_sql() -> str:
+    return "WITH" + BASE_SQL + _STARTS_CS_SQL + f""",
+g AS (SELECT user_name, 'user-' || (row_number() OVER (ORDER BY user_name) - 1) AS pseudonym
+      FROM (SELECT DISTINCT user_name FROM cs WHERE user_name <> '')),
+t AS (
+  SELECT DISTINCT host, CAST({EVENT_TIME_SQL} AS DATE) AS day,
+         regexp_extract(line, '(?i)of user (\\S+?)\\.?\\s*$', 1) AS user_name
+  FROM ln WHERE contains(line, 'systemd: Starting Session ') AND {EVENT_TIME_SQL} IS NOT NULL),
+c AS (SELECT *, count(*) OVER (PARTITION BY host, day) AS crowd FROM t WHERE user_name <> '')
+SELECT pseudonym, count(*) AS n_sightings, count(*) FILTER (crowd = 1) AS n_unique, min(crowd) AS smallest_crowd
+FROM c JOIN g USING (user_name) GROUP BY pseudonym
+"""
+
+
 USER_ORDINALS_SQL = _user_ordinals_sql()
 PSEUDONYM_MAP_SQL = _pseudonym_map_sql()
 GLOBAL_PSEUDONYM_MAP_SQL = _global_pseudonym_map_sql()
 ANONYMIZED_LINES_FIRST_MATCH_SQL = _first_match_sql()
+REIDENTIFICATION_RISK_SQL = _reidentification_risk_sql()

@@ -6,8 +6,9 @@ Each job is a function of ``(spark, tables_dir)`` with its answer in plain SQL b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logloom.operators import logins, outages
+from logloom.operators import activity, logins, outages
 from logloom.plans.logs import BASE_SQL, EVENT_TIME_SQL
 from logloom.sources.tables import load_logs
 
@@ -141,3 +142,32 @@ SELECT r.line_id, r.host, r.user_name, r.service, r.ts AS restarted_at,
 FROM runs r LEFT JOIN errs e ON e.host = r.host AND e.program = r.service
 WHERE r.service <> '' GROUP BY 1, 2, 3, 4, 5
 """
+
+
+def compromised_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that SSH intruders could have reached by su, since when, and their sudo commands since."""
+    logs = load_logs(spark, tables_dir)
+    found = logins.compromised_accounts(ssh_break_ins(spark, tables_dir), activity.su_switches(logs, with_time=True))
+    account = ["host", "user_name"]
+    commands = (activity.sudo_runs(logs, with_time=True).join(found, account).where("event_time >= compromised_at")
+                .groupBy(*account).agg(F.count("*").alias("n_commands")))
+    return found.join(commands, account, "left").fillna(0, ["n_commands"])
+
+
+COMPROMISED_ACCOUNTS_SQL = ("WITH RECURSIVE" + _TIMED_LINES_SQL.removeprefix("WITH") + r""",
+broken AS (SELECT host, user_name, min(login_at) AS since FROM (""" + SSH_BREAK_INS_SQL + r""") GROUP BY 1, 2),
+su AS (
+  SELECT host, ts, regexp_extract(line, 'su: \(to (\S+?)\) (\S+) on ', 2) AS user_name,
+         regexp_extract(line, 'su: \(to (\S+?)\) (\S+) on ', 1) AS target
+  FROM timed WHERE ts IS NOT NULL AND regexp_matches(line, 'su: \(to (\S+?)\) (\S+) on ')),
+reached AS (
+  SELECT * FROM broken
+  UNION SELECT su.host, su.target, su.ts FROM reached r JOIN su USING (host, user_name) WHERE su.ts >= r.since),
+found AS (SELECT host, user_name, min(since) AS compromised_at FROM reached GROUP BY 1, 2),
+sudo AS (
+  SELECT host, ts, regexp_extract(line, 'sudo: (\S+) : .*COMMAND=(.*)$', 1) AS user_name
+  FROM timed WHERE regexp_matches(line, 'sudo: (\S+) : .*COMMAND=(.*)$'))
+SELECT f.host, f.user_name, f.compromised_at, count(s.ts) AS n_commands
+FROM found f LEFT JOIN sudo s ON s.host = f.host AND s.user_name = f.user_name AND s.ts >= f.compromised_at
+GROUP BY 1, 2, 3
+""")

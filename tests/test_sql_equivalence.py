@@ -59,6 +59,8 @@ CASES = {
     "peak_open_sessions": (security.peak_open_sessions, security.PEAK_OPEN_SESSIONS_SQL),
     "failed_ssh_logins": (security.failed_ssh_logins, security.FAILED_SSH_LOGINS_SQL),
     "ssh_break_ins": (security.ssh_break_ins, security.SSH_BREAK_INS_SQL),
+    "compromised_accounts": (security.compromised_accounts, security.COMPROMISED_ACCOUNTS_SQL),
+    "reidentification_risk": (privacy.reidentification_risk, privacy.REIDENTIFICATION_RISK_SQL),
     "host_silences": (security.host_silences, security.HOST_SILENCES_SQL),
     "restart_outcomes": (security.restart_outcomes, security.RESTART_OUTCOMES_SQL),
     "log_ingest": (ingest.log_ingest, ingest.LOG_INGEST_SQL),

@@ -5,6 +5,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from frames import rows
@@ -53,6 +54,34 @@ def test_search_reads_few_files_and_new_ones_once(spark, tmp_path):
     assert search_index._filters(spark, path).groupBy("file", "bitmap").count().where("count > 1").count() == 0
 
 
+def erased(line, names=("o'dell", "mira", "zoë")):
+    return regex.sub(rf"(?<![\p{{L}}\p{{Nd}}])(?:{'|'.join(names)})(?![\p{{L}}\p{{Nd}}])", "erased", line)
+
+
+def test_erased_users_of_collected_logs(spark, folder):
+    expected = set()
+    for log in ("log_lines", "auth_lines"):
+        for row in load_logs(spark, folder, table=log).collect():
+            if erased(row.line) != row.line:
+                expected.add((log, row.line_id, row.host, erased(row.line)))
+    assert sorted(map(tuple, jobs.erase_users(spark, folder).collect())) == sorted(expected)
+
+
+def test_erasing_rewrites_only_files_that_name_someone(spark, tmp_path):
+    """Made-up files; a second run changes nothing, and the mark can be searched for afterwards."""
+    path = tmp_path / "index"
+    schema = "log string, source_id long, line_id long, host string, file_name string, line string"
+    texts = ["user mira.", "miras, Mira, mira2 and émira", "/home/mira and mira-lou", "nobody"]
+    lines = [("syslog", i, i, "h", "day", text) for i, text in enumerate(texts)]
+    search_index.index_files(spark.createDataFrame(lines, schema), str(path))
+    before = {file: file.stat().st_mtime_ns for file in path.glob("lines/*/*.parquet")}
+    changed = search_index.erase_names(spark, str(path), ["mira", "mira-lou", ""])
+    assert rows(changed, "line_id", "line") == [(0, "user erased."), (2, "/home/erased and erased")]
+    assert sum(file.exists() and file.stat().st_mtime_ns == time for file, time in before.items()) == 2
+    assert search_index.erase_names(spark, str(path), ["mira", "mira-lou"]).count() == 0
+    assert search_index.search(spark, str(path), ["erased"])[0].count() == 2
+
+
 def test_frequent_errors_keep_their_bounds(spark, folder):
     exact = Counter(row.message for row in errors.error_messages(load_logs(spark, folder), with_time=True)
                     .where(utc_day("event_time").between("2026-03-05", "2026-03-18") & F.col("message").isNotNull())
