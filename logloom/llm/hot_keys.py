@@ -1,10 +1,12 @@
-"""A join for keys that may hold a large share of all rows."""
+"""Joins for keys that may hold a large share of all rows, and for texts that are better left in place."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARES = 32
 HEAVY_KEYS = 1000
+#: Most rows of numbers that are broadcast so that texts need no shuffle; about 160 MB in memory.
+BROADCAST_ROWS = 4_000_000
 
 
 def join_spread(rows: DataFrame, per_key: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -28,3 +30,8 @@ def join_by_weight(rows: DataFrame, per_key: DataFrame, key: str, weight: str, t
     few = F.broadcast(per_key.where(heavy))
     others = rows.join(few.select(key), key, "left_anti").join(per_key.where(~heavy), key)
     return rows.join(few, key).unionByName(others)
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """``rows`` of a few numbers each, to be broadcast in a join if there are few enough of them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

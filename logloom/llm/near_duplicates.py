@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.hot_keys import join_spread
+from logloom.llm.hot_keys import join_spread, small_side
 from logloom.llm.words import mixed, slices, split_words
 from logloom.operators.graph import connected_components
 from logloom.session import materialize
@@ -205,16 +205,16 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, shingle_words: int,
     candidates, confirmed or not, lead from one group to others, those groups are compared whole.
     Of those with a low estimate only the confirmed ones count, so that regions do not grow.
     """
-    ends = (candidates.select(F.col("a").alias("doc_id"))
-            .union(candidates.select("b")).distinct())
+    ends = materialize(candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct(),
+                       "near-duplicate-ends")
     texts = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi"),
+        docs.select(F.col("doc_id").cast("long"), "text").join(small_side(ends), "doc_id", "left_semi"),
         "near-duplicate-texts")
     best = Window.partitionBy("b").orderBy(F.desc("overlap"), "a")
     ranked = candidates.withColumn("place", F.row_number().over(best))
     promising = F.col("overlap") >= threshold - MARGIN
-    first = materialize(_linked(texts, ranked.where((F.col("place") <= 2) | ~promising),
-                                shingle_words, threshold), "near-duplicate-links")
+    pairs = materialize(ranked.where((F.col("place") <= 2) | ~promising).select("a", "b"), "near-duplicate-pairs")
+    first = materialize(_linked(texts, pairs, shingle_words, threshold), "near-duplicate-links")
     regions = connected_components(
         candidates.where(promising).select("a", "b").union(first)).toDF("doc_id", "region")
     groups = connected_components(first).toDF("doc_id", "group")
@@ -290,10 +290,9 @@ def _linked(texts: DataFrame, pairs: DataFrame, shingle_words: int, threshold: f
                 keep.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(end),
-                                        F.col("text").alias(f"text_{end}")), end)
-    return (pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
+    one, other = (texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b"))
+    return (one.join(small_side(pairs), "a").join(other, "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,8 +30,10 @@ def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
     being the remaining words joined by single spaces. Words are split at ASCII white space and
     compared as they are; a null text has none. A window recurs when its words also start
     anywhere else, in the same text or another row, and windows are judged on the texts as given.
+    Columns of ``docs`` with the names of the new ones are replaced.
     """
-    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    added = ("n_words", "n_removed", "kept")
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in added)).alias("row")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), row)
 
     phrases = texts.select("key", "row.text").mapInArrow(

@@ -16,8 +16,12 @@ def test_one_row_of_each_text_survives_whatever_its_id(spark):
     docs = spark.createDataFrame(
         [(3, copied, 0), (3, copied, 0), (None, copied, 0), (7, copied + " end", 0), (7, alone, 0),
          (None, nameless, 0), (None, nameless, 0), (3, other, 0)],
-        "doc_id long, text string, n_chars long").repartition(3)
+        "doc_id long, text string, n_chars long").selectExpr(
+            "*", "7 AS row", "8 AS n_words", "9 AS kept", "10 AS key").repartition(3)
     kept = drop_near_duplicates(spark, docs, "")
     expected = sorted([(3, copied), (7, alone), (None, nameless), (3, other)], key=repr)
     assert rows(kept) == expected
-    assert rows(cut_repeated_passages(spark, kept, "")) == expected
+    cut = cut_repeated_passages(spark, kept, "")
+    assert rows(cut) == expected
+    assert cut.columns == docs.columns
+    assert {tuple(row)[3:] for row in cut.collect()} == {(7, 8, 9, 10)}
