@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm.hot_keys import small_side
 from logloom.llm.languages import UNKNOWN, held_out, identify_languages, learn_languages
 from logloom.llm.near_duplicates import near_duplicates
 from logloom.llm.packing import pack_documents
@@ -31,26 +32,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group whose five-word shingles overlap by 80%: that with the smallest id.
 
-    Rows are told apart by a written number, as ids may repeat or be null. A row without an id stays
-    only if its group has no row with one.
+    Rows are told apart by a hash of their id and text, as ids may repeat or be null; of rows equal in
+    both, one stays. A row without an id stays only if its group has no row with one. Only the keys of
+    rows that go are joined to the texts.
     """
-    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = (groups.select(F.col("doc_id").alias("row"), "component_id")
-            .join(numbered.select("row", "doc_id"), "row")
-            .groupBy("component_id").agg(first).select("first.row"))
-    return numbered.join(kept, "row", "left_semi").select(docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("key")).agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
+    keys = materialize(groups.join(docs.select(key, "doc_id").distinct(), "key"), "document-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    chosen = keys.groupBy("component_id").agg(first).select("first.key")
+    dropped = materialize(keys.select("key").join(chosen, "key", "left_anti"), "dropped-documents")
+    repeated = keys.where("n_rows > 1").select("key")
+
+    rows = docs.select(key, F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")).join(
+        small_side(dropped), "key", "left_anti")
+    if not repeated.isEmpty():
+        copies = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        rows = rows.join(repeated, "key", "left_anti").unionByName(copies)
+    return rows.select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that recur; a text without any stays as it is, one that is all passages goes."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others"))
     changed = F.col("n_removed") > 0
-    return (remove_repeated(docs).where("n_removed = 0 OR n_removed < n_words")
-            .withColumn("n_chars", F.when(changed, F.char_length("kept").cast("long"))
+    return (remove_repeated(packed).where("n_removed = 0 OR n_removed < n_words")
+            .select("doc_id", F.when(changed, F.col("kept")).otherwise(F.col("text")).alias("text"),
+                    changed.alias("<changed>"), "others.*")
+            .withColumn("n_chars", F.when(F.col("<changed>"), F.char_length("text").cast("long"))
                         .otherwise(F.col("n_chars")))
-            .withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text")))
-            .select(docs.columns))
+            .select(*(F.col(f"`{name}`") for name in docs.columns)))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
