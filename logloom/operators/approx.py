@@ -25,11 +25,11 @@ def length_quantiles(lines: DataFrame, group: str = "host",
                      probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),
                      names: tuple[str, ...] = ("p50", "p90", "p99"),
                      accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of ``char_length(line)`` per group (Greenwald-Khanna summaries).
+    """Approximate quantiles of ``n_chars`` per group (Greenwald-Khanna summaries).
 
     Rank error is at most n/``accuracy``; the values returned are lengths that occur.
     """
-    q = F.percentile_approx(F.char_length("line"), list(probabilities), accuracy)
+    q = F.percentile_approx("n_chars", list(probabilities), accuracy)
     agg = lines.groupBy(group).agg(q.alias("_q"))
     return agg.select(group, *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 

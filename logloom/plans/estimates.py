@@ -22,7 +22,7 @@ def approx_distinct_users_per_host(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line length per host."""
-    lines = unique_lines(load_logs(spark, tables_dir), ["line_id", "host", "line"])
+    lines = unique_lines(load_logs(spark, tables_dir), ["line_id", "host", F.char_length("line").alias("n_chars")])
     return approx.length_quantiles(lines)
 
 

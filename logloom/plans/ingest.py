@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logloom.operators.numbering import number_in_groups
 from logloom.session import job_dir, run_dir
-from logloom.sources.logfiles import LINE_ORDER, number_in_order, read_host_folders, write_host_logs
+from logloom.sources.logfiles import LINE_ORDER, read_host_folders, write_host_logs
 from logloom.sources.tables import folder_hosts, read_table
 
 INGEST_COLUMNS = ["line_id", "host", "source_id", "source_path", "file_name", "line_no", "line",
@@ -68,12 +70,13 @@ def write_host_log_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = labelled.select("host", *LINE_ORDER, "line")
     path = job_dir(spark, "host-folders")
     write_host_logs(lines, path, drop_copies=True)
-    lines = lines.distinct()
     back = read_host_folders(spark, path)
-    expected = number_in_order(lines, "host", ["source_id", "file_name"], ["line_no", "line_id"])
-    return (back.join(expected.select("host", "position", "line_id"), ["host", "position"])
+    expected = number_in_groups(lines.select("host", *LINE_ORDER).distinct(), "host", LINE_ORDER)
+    place = (F.col("position") + 1).alias("position")
+    return (back.join(expected.select("host", place, "line_id"), ["host", "position"])
             .select("host", "line_id", "line"))
 
+
 LOG_STREAM_INGEST_SQL = LOG_INGEST_SQL.replace("l.source_id, s.source_path,", "l.source_id,")
 
 # Every distinct line comes back from its host's folder with its text unchanged.
