@@ -24,7 +24,9 @@ def fingerprint(text: Column | str) -> Column:
     """Fingerprint of a text, as a string; equal texts have equal ones.
 
     Shingles are runs of 16 UTF-8 bytes, and a shorter text is one shingle. A text none of whose
-    hashes is low enough keeps its lowest. An empty or null text has the empty fingerprint.
+    hashes is low enough keeps its lowest, which a longer text's fingerprint may lack: from about 150
+    bytes on, estimates of how much of a text another holds are reliable. An empty or null text has the
+    empty fingerprint.
     """
     return F.arrow_udf(_fingerprints, "string")(text)
 

@@ -85,7 +85,8 @@ def identify_languages(docs: DataFrame, languages: dict[str, list[str]]) -> Data
     """``doc_id, lang_pred, score`` for each row of ``docs`` (``doc_id, text``).
 
     ``score`` is how much shorter the winner's parse is than the next language's, from 0 to 1. A
-    text that is null or holds no letter is ``und`` with score 0.
+    text that is null or holds no letter is ``und`` with score 0; digits of other forms, such as a
+    superscript, are no letters. Languages that tie go by name.
     """
     names = list(languages)
 
@@ -109,7 +110,7 @@ def identify_languages(docs: DataFrame, languages: dict[str, list[str]]) -> Data
 
         def judge(text: str | None) -> tuple[str, float]:
             words = LETTERS.findall((text or "").lower())
-            if not words or not names:
+            if not names or not any(letter.isalpha() for word in words for letter in word):
                 return UNKNOWN, 0.0
             for word in set(words).difference(known):
                 known[word] = phrases(word)

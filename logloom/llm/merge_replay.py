@@ -16,12 +16,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.token_counts import WIDE_SPACE
+from logloom.llm.token_counts import pre_tokens
 from logloom.llm.vocabularies import SPLIT_PATTERN, read_ranks, vocabulary_path
 from logloom.sources.tables import read_table
 
-#: Distinct words that a task remembers before it starts over.
-CACHE_WORDS = 400_000
+#: Characters of distinct words that a task remembers before it starts over.
+CACHE_CHARS = 4_000_000
 
 
 class Merges:
@@ -119,30 +119,30 @@ class Replay:
     """Encodes texts from the ids of their words, which it learns for many texts at once.
 
     A word here reaches from one single space to the next, as the split pattern treats it alone
-    there. A text with wider white space is one such word.
+    there. Wider white space, such as a blank line, stays inside a word.
     """
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str):
         self.merges = Merges(ranks)
         self.parts = regex.compile(split_pattern)
-        self.wide = regex.compile(WIDE_SPACE)
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def words(self, text: str) -> list[str]:
         """The words of a text, each with the space before it."""
-        if self.wide.search(text):
-            return [text]
-        head, *rest = text.split(" ")
+        head, *rest = pre_tokens(text)
         return [head, *map(" ".__add__, rest)]
 
     def learn(self, blocks: list[pa.Array]) -> None:
         """Encode the words of some columns of texts that are not known yet."""
-        if len(self.known) > CACHE_WORDS:
+        if self.size > CACHE_CHARS:
             self.known.clear()
+            self.size = 0
         new = set()
         for block in blocks:
             new.update(*(self.words(text or "") for text in block.to_pylist()))
         new = list(new.difference(self.known))
+        self.size += sum(map(len, new))
         split = [[word] if word[:1] == " " and word[1:].isalpha() else self.parts.findall(word) for word in new]
         parts = list(set().union(*split))
         ids = dict(zip(parts, map(np.ndarray.tobytes,

@@ -10,6 +10,8 @@ Everything runs as built-in column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 ENCODED = "[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
+#: Matches of a text that are handled together.
+BLOCK = 128
 #: Share of random strings among those that are dismissed as not random, at most.
 FALSE_DISCOVERY_RATE = 0.01
 DIGITS = "0123456789"
@@ -34,16 +38,50 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + value)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def located(found: Column, gaps: Column, kind: str) -> Column:
-    """Spans ``start, rank, kind, end, text`` of matches, from the texts of and between them."""
-    def place(match: Column, number: Column) -> Column:
-        before = F.concat(F.slice(gaps, F.lit(1), number + 1), F.slice(found, F.lit(1), number))
-        start = F.aggregate(before, F.lit(0), lambda sum_, part: sum_ + F.char_length(part))
-        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                        F.lit(kind).alias("kind"), (start + F.char_length(match)).alias("end"),
-                        match.alias("text"))
+    """Spans ``start, rank, kind, end, text`` of matches, from the texts of and between them.
+
+    A position is that of the match's block plus what lies before it in the block, so a text with very
+    many matches costs little more for each.
+    """
+    def spans(lengths: Column, before: Column) -> Column:
+        def place(match: Column, number: Column) -> Column:
+            block = F.floor(number / BLOCK).cast("int")
+            end = (F.get(before, block) + F.aggregate(
+                F.slice(lengths, block * BLOCK + 1, number - block * BLOCK + 1), F.lit(0), lambda sum_, x: sum_ + x))
+            return F.struct((end - F.char_length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                            F.lit(kind).alias("kind"), end.alias("end"), match.alias("text"))
+
+        return F.transform(found, place)
 
-    return F.transform(found, place)
+    lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
+                         lambda gap, match: F.char_length(gap) + F.char_length(match))
+    return F.when(F.size(found) > 0, bound(lengths, lambda lengths: bound(
+        F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int")), lambda block: F.aggregate(
+            F.slice(lengths, F.lit(1), block * BLOCK), F.lit(0), lambda sum_, x: sum_ + x)),
+        lambda before: spans(lengths, before))))
+
+
+def outside(spans: Column, others: Column) -> Column:
+    """The ``spans`` that none of ``others``, which are in order, overlaps.
+
+    Each is compared with blocks of the others first, and with single ones in the blocks it meets only.
+    """
+    def meets(span: Column, other: Column) -> Column:
+        return (other["start"] < span["end"]) & (span["start"] < other["end"])
+
+    blocks = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(others), F.lit(1)), F.lit(BLOCK)),
+        lambda first: bound(F.slice(others, first, F.lit(BLOCK)), lambda part: F.struct(
+            F.array_min(part["start"]).alias("start"), F.array_max(part["end"]).alias("end"), part.alias("part"))))
+    return bound(blocks, lambda blocks: F.filter(spans, lambda span: ~F.exists(
+        blocks, lambda block: F.coalesce(meets(span, block), F.lit(False)) & F.exists(
+            block["part"], lambda other: meets(span, other)))))
 
 
 def with_matches(docs: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
@@ -61,37 +99,46 @@ def normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def is_mixed(token: Column) -> Column:
+    """Whether a token has a letter and a digit; others are words and numbers."""
+    return token.rlike("[0-9]") & token.rlike("[A-Za-z]")
+
+
 def randomness(token: Column) -> Column:
     """How likely a random string of the token's encoding is to look as irregular, from 0 to 1.
 
     Null for a token without both a letter and a digit: it is a word or a number.
     """
+    def tests(text: Column, size: Column, places: Column, n: Column, mean: Column) -> Column:
+        same = total(F.transform(F.array_distinct(F.split(text, "")), lambda letter: F.pow(
+            n - F.char_length(F.replace(text, letter, F.lit(""))), F.lit(2.0))))
+        spread = (size / n * same - n) / (size - 1)
+        chi_squared = normal_tail((F.cbrt(F.greatest(spread, F.lit(0.0))) - (1 - 2 / (9 * (size - 1))))
+                                  / F.sqrt(2 / (9 * (size - 1))))
+
+        following = F.slice(places, F.lit(2), F.size(places))
+        upper = total(F.transform(places, lambda place: F.when(place >= size / 2, 1.0).otherwise(0.0)))
+        steps = F.zip_with(following, places, lambda one, other: F.when(
+            (one >= size / 2) != (other >= size / 2), 1.0).otherwise(0.0))
+        expected = 2 * upper * (n - upper) / n
+        runs = bound(expected, lambda expected: 2 * normal_tail(F.abs(total(steps) - expected) / F.sqrt(
+            F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01)))))
+
+        products = F.zip_with(following, places, lambda one, other:
+                              F.coalesce((one - mean) * (other - mean), F.lit(0.0)))
+        squares = total(F.transform(places, lambda place: (place - mean) * (place - mean)))
+        serial = 2 * normal_tail(F.abs(total(products) / F.greatest(squares, F.lit(0.01)) + 1 / n) * F.sqrt(n))
+        return F.least(F.lit(1.0), 3 * F.least(chi_squared, runs, serial))
+
     alphabet = F.coalesce(*(F.when(token.rlike(form), letters) for form, letters in ALPHABETS))
-    size, n = F.char_length(alphabet).cast("double"), F.char_length(token).cast("double")
-    characters = F.split(F.translate(token, "-_", "+/"), "")
-    places = F.transform(characters, lambda letter: F.instr(alphabet, letter) - F.lit(1.0))
-    same = total(F.transform(characters, lambda letter: n - F.char_length(
-        F.replace(F.translate(token, "-_", "+/"), letter, F.lit("")))))
-    spread = (size / n * same - n) / (size - 1)
-    chi_squared = normal_tail((F.cbrt(F.greatest(spread, F.lit(0.0))) - (1 - 2 / (9 * (size - 1))))
-                              / F.sqrt(2 / (9 * (size - 1))))
-
-    high = F.transform(places, lambda place: F.when(place >= size / 2, 1.0).otherwise(0.0))
-    steps = F.zip_with(F.slice(high, F.lit(2), F.size(high)), high,
-                       lambda one, other: F.coalesce(F.abs(one - other), F.lit(0.0)))
-    upper = total(high)
-    expected = 2 * upper * (n - upper) / n
-    deviation = F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01)))
-    runs = 2 * normal_tail(F.abs(total(steps) - expected) / deviation)
-
-    mean = total(places) / n
-    products = F.zip_with(F.slice(places, F.lit(2), F.size(places)), places, lambda one, other:
-                          F.coalesce((one - mean) * (other - mean), F.lit(0.0)))
-    squares = total(F.transform(places, lambda place: (place - mean) * (place - mean)))
-    serial = 2 * normal_tail(F.abs(total(products) / F.greatest(squares, F.lit(0.01)) + 1 / n)
-                             * F.sqrt(n))
-    return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"),
-                  F.least(F.lit(1.0), 3 * F.least(chi_squared, runs, serial)))
+    given = F.struct(F.translate(token, "-_", "+/").alias("text"), alphabet.alias("alphabet"))
+    result = bound(given, lambda given: bound(
+        F.transform(F.split(given["text"], ""), lambda letter: F.instr(given["alphabet"], letter) - F.lit(1.0)),
+        lambda places: bound(
+            F.struct(F.char_length(given["alphabet"]).cast("double").alias("size"),
+                     F.size(places).cast("double").alias("n"), (total(places) / F.size(places)).alias("mean")),
+            lambda sums: tests(given["text"], sums["size"], places, sums["n"], sums["mean"]))))
+    return F.when(is_mixed(token), result)
 
 
 def length_class(token: Column) -> Column:
@@ -108,9 +155,10 @@ def irregular_below(docs: DataFrame, text: str = "text") -> dict[int, float]:
     token = F.col("token")
     tokens = docs.select(F.explode(F.regexp_extract_all(text, F.lit(ENCODED), F.lit(0)))
                          .alias("token"))
-    counts = (tokens.select(length_class(token).alias("class"),
-                            F.ceil(100 * F.log10(randomness(token) + 1e-12)).alias("power"))
-              .where("power IS NOT NULL").groupBy("class", "power").agg(F.count("*").alias("n")))
+    counts = (tokens.where(is_mixed(token))
+              .select(length_class(token).alias("class"),
+                      F.ceil(100 * F.log10(randomness(token) + 1e-12)).alias("power"))
+              .groupBy("class", "power").agg(F.count("*").alias("n")))
     by_class = Window.partitionBy("class")
     below = F.sum("n").over(by_class.orderBy("power"))
     limit = F.pow(F.lit(10.0), F.col("power") / 100)
@@ -148,13 +196,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             least = F.when(length_class(span["text"]) == number, limit).otherwise(least)
         return F.coalesce(randomness(span["text"]) > least, F.lit(False))
 
-    def apart(span: Column) -> Column:
-        return ~F.exists("base_spans", lambda other: (span["start"] < other["end"])
-                         & (other["start"] < span["end"]))
-
     return (found.withColumn("base_spans", base)
             .withColumn("spans", F.array_sort(F.concat("base_spans", F.filter(
-                spans["random"], lambda span: apart(span) & looks_random(span)))))
+                outside(spans["random"], F.col("base_spans")), looks_random))))
             .select("row.*", "base_spans", "spans"))
 
 

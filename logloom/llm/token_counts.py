@@ -1,7 +1,7 @@
 """Token counts of documents without encoding every word again.
 
 A byte-level tokenizer treats each stretch from one single space to the next on its own, so a
-text's count is the sum over these pre-tokens. The lengths of the corpus's frequent pre-tokens go
+text's count is the sum over these pre-tokens. Wider white space, such as a blank line, stays inside one. The lengths of the corpus's frequent pre-tokens go
 to every executor in one small table; the others are encoded once per task and remembered there.
 Only summaries of the frequent ones are ever shuffled.
 """
@@ -21,11 +21,16 @@ from logloom.sources.tables import read_table
 
 #: Entries of the table of frequent pre-tokens, whatever the size of the corpus.
 TABLE_ENTRIES = 50_000
-#: Pre-tokens that a task remembers besides before it starts over.
+#: Pre-tokens that a task counts before it forgets the rare ones.
 CACHE_ENTRIES = 500_000
-#: Two white-space characters in a row: only there can a pre-token depend on its neighbours.
+#: Characters of pre-tokens that a task remembers before it starts over.
+CACHE_CHARS = 8_000_000
+#: Two white-space characters in a row: only there can a word depend on its neighbours.
 WIDE_SPACE = "[\t-\r \x85\xa0  -     　]{2}"
 
+#: A space that surely starts a new word: a single one between other characters.
+SINGLE_SPACE = r"(?<=\S) (?=\S)"
+
 
 def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id, n_tokens`` for each row of ``docs`` (``doc_id, text``); a null text has none.
@@ -39,14 +44,16 @@ def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        known = dict(table)
+        known, size = dict(table), 0
         for batch in batches:
             texts = batch.column("text").to_pylist()
             counts = []
             for begin in range(0, len(texts), 256):
-                counts += _counted(texts[begin:begin + 256], tokenizer, known)
-                if len(known) > CACHE_ENTRIES:
-                    known = dict(table)
+                found, learned = _counted(texts[begin:begin + 256], tokenizer, known)
+                counts += found
+                size += learned
+                if size > CACHE_CHARS:
+                    known, size = dict(table), 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 
@@ -54,20 +61,25 @@ def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long")
 
 
-def _counted(texts: list[str | None], tokenizer, known: dict[str, int]) -> list[int]:
-    """Token counts of some texts; ``known`` gains the pre-tokens that it lacked."""
+def pre_tokens(text: str) -> list[str]:
+    """The stretches of a text between single spaces, without these spaces."""
+    return re.split(SINGLE_SPACE, text) if re.search(WIDE_SPACE, text) else text.split(" ")
+
+
+def _counted(texts: list[str | None], tokenizer, known: dict[str, int]) -> tuple[list[int], int]:
+    """Token counts of some texts; ``known`` gains the pre-tokens that it lacked, of so many characters."""
     def lengths(pieces: list[str]) -> list[int]:
         return [len(found) for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    wide = re.compile(WIDE_SPACE)
     heads, rests = [], []
     for text in texts:
-        head, *rest = [text or ""] if not text or wide.search(text) else text.split(" ")
+        head, *rest = pre_tokens(text or "")
         heads.append(head)
         rests.append(rest)
     new = list(set().union(*rests).difference(known))
     known.update(zip(new, lengths([" " + piece for piece in new])))
-    return [count + sum(map(known.__getitem__, rest)) for count, rest in zip(lengths(heads), rests)]
+    counts = [count + sum(map(known.__getitem__, rest)) for count, rest in zip(lengths(heads), rests)]
+    return counts, sum(map(len, new))
 
 
 def frequent_lengths(docs: DataFrame, tokenizer_json: str) -> dict[str, int]:
@@ -80,7 +92,7 @@ def frequent_lengths(docs: DataFrame, tokenizer_json: str) -> dict[str, int]:
         seen, total = Counter(), 0
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                pieces = (text or "").split(" ")[1:]
+                pieces = pre_tokens(text or "")[1:]
                 seen.update(pieces)
                 total += len(pieces)
             if len(seen) > CACHE_ENTRIES:
