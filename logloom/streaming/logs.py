@@ -85,16 +85,27 @@ def ingest_line_stream(stream: DataFrame, sources: DataFrame, table_path: str,
     return query
 
 
+# Types of the columns that counts are kept by.
+KEY_TYPES = {"host": "string", "user_name": "string", "window_start": "timestamp"}
+
+
+def _replace_batch(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write a batch's rows; those of an earlier attempt at the same batch are replaced."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions, "batch_id").parquet(path))
+
+
 def _delta_sink(path: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(*keys).agg(F.count("*").alias("delta"))
-         .withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path))
+        deltas = batch.groupBy(*keys).agg(F.count("*").alias("delta"))
+        _replace_batch(deltas.withColumn("batch_id", F.lit(batch_id)), path)
     return write
 
 
 def read_delta_table(spark: SparkSession, path: str, keys: list[str], out: str) -> DataFrame:
-    """Sum the per-batch deltas of a delta table (a replayed batch's repeats counted once)."""
-    deltas = spark.read.parquet(path).select(*keys, "delta", "batch_id").distinct()
+    """Sum the per-batch deltas of a delta table."""
+    schema = ", ".join(f"{key} {KEY_TYPES[key]}" for key in keys)
+    deltas = spark.read.schema(f"{schema}, delta bigint, batch_id bigint").parquet(path)
     return deltas.groupBy(*keys).agg(F.sum("delta").cast("bigint").alias(out))
 
 
@@ -160,13 +171,13 @@ def read_visit_table(spark: SparkSession, path: str, before_batch: int | None =
         snaps = snaps.where(F.col("batch_id") < before_batch)
     latest = snaps.groupBy("host", "user_name").agg(F.max("batch_id").alias("batch_id"))
     return (snaps.join(latest, ["host", "user_name", "batch_id"])
-            .select("host", "user_name", "visit_start", "visit_end", "n_starts").distinct())
+            .select("host", "user_name", "visit_start", "visit_end", "n_starts"))
 
 
 def _create_visit_table(spark: SparkSession, path: str) -> None:
     """Create the empty visit table on the first start; a restart finds it and keeps it."""
-    spark.createDataFrame([], VISIT_SCHEMA).write.mode("ignore").partitionBy("bucket") \
-        .parquet(path)
+    spark.createDataFrame([], VISIT_SCHEMA).write.mode("ignore") \
+        .partitionBy("bucket", "batch_id").parquet(path)
 
 
 def _visit_sink(path: str, gap_seconds: int):
@@ -182,9 +193,8 @@ def _visit_sink(path: str, gap_seconds: int):
             .unionByName(new)
         merged = sessionize(pieces, ["host", "user_name"], "visit_start", "visit_end",
                              gap_seconds, F.sum("n_starts").cast("bigint").alias("n_starts"))
-        (merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("bucket", _visit_bucket())
-         .write.mode("append").partitionBy("bucket").parquet(path))
+        _replace_batch(merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                       .withColumn("bucket", _visit_bucket()), path, "bucket")
         new.unpersist()
     return write
 

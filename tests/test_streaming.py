@@ -109,3 +109,14 @@ def test_rating_stream_partitions_lines(spark, tables, tmp_path):
     good, bad = split_rating_lines(raw)
     assert rows(spark.read.parquet(str(tmp_path / "r"))) == rows(good)
     assert rows(spark.read.parquet(str(tmp_path / "q"))) == rows(bad)
+
+
+def test_a_replayed_batch_is_replaced(spark, tmp_path):
+    """Between the attempts a folder was registered under another host."""
+    write, path = S._delta_sink(str(tmp_path / "d"), ["host", "user_name"]), str(tmp_path / "d")
+    schema = "host string, user_name string"
+    write(spark.createDataFrame([("a", "mira"), ("a", "mira")], schema), 0)
+    write(spark.createDataFrame([("a", "zoe"), ("b", "mira")], schema), 1)
+    write(spark.createDataFrame([("a", "zoe"), ("c", "mira")], schema), 1)
+    counts = S.read_delta_table(spark, path, ["host", "user_name"], "n")
+    assert rows(counts) == [("a", "mira", 2), ("a", "zoe", 1), ("c", "mira", 1)]
