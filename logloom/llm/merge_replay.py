@@ -21,7 +21,7 @@ from logloom.llm.vocabularies import SPLIT_PATTERN, read_ranks, vocabulary_path
 from logloom.sources.tables import read_table
 
 #: Characters of distinct words that a task remembers before it starts over.
-CACHE_CHARS = 4_000_000
+CACHE_CHARS = 2_000_000
 
 
 class Merges:

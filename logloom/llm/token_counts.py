@@ -24,7 +24,7 @@ TABLE_ENTRIES = 50_000
 #: Pre-tokens that a task counts before it forgets the rare ones.
 CACHE_ENTRIES = 500_000
 #: Characters of pre-tokens that a task remembers before it starts over.
-CACHE_CHARS = 8_000_000
+CACHE_CHARS = 1_500_000
 #: Two white-space characters in a row: only there can a word depend on its neighbours.
 WIDE_SPACE = "[\t-\r \x85\xa0  -     　]{2}"
 
