@@ -1,9 +1,10 @@
 """Token counts of documents without encoding every word again.
 
 A byte-level tokenizer treats each stretch from one single space to the next on its own, so a
-text's count is the sum over these pre-tokens. Wider white space, such as a blank line, stays inside one. The lengths of the corpus's frequent pre-tokens go
-to every executor in one small table; the others are encoded once per task and remembered there.
-Only summaries of the frequent ones are ever shuffled.
+text's count is the sum over these pre-tokens. Wider white space, such as a blank line, stays inside
+one. The lengths of the corpus's frequent pre-tokens go to every executor in one small table; the
+others are encoded once per task and remembered there. Only summaries of the frequent ones are ever
+shuffled.
 """
 
 from __future__ import annotations
