@@ -132,3 +132,12 @@ def test_made_up_templates_are_recovered(spark):
         assert rows(learn_templates(frame.repartition(partitions)), "template", "n_lines", "n_hosts") == [
             ("disk sda failed after <*> hours", 20, 1), ("disk sdb failed after <*> hours", 20, 1),
             ("disk sdc failed after <*> hours", 20, 1), ("user <*> left", 60, 1)]
+
+
+def test_a_log_file_is_stored_as_one_file(spark, tmp_path):
+    """Made-up files of many lines; all of them are found again."""
+    schema = "log string, source_id long, line_id long, host string, file_name string, line string"
+    lines = [("syslog", i % 3, i, "h", "day", f"line {i}") for i in range(9000)]
+    search_index.index_files(spark.createDataFrame(lines, schema), str(tmp_path))
+    assert len(list(tmp_path.glob("lines/*/*.parquet"))) == 3
+    assert search_index.search(spark, str(tmp_path), ["line 89"])[0].count() == 111
