@@ -141,3 +141,17 @@ def test_a_log_file_is_stored_as_one_file(spark, tmp_path):
     search_index.index_files(spark.createDataFrame(lines, schema), str(tmp_path))
     assert len(list(tmp_path.glob("lines/*/*.parquet"))) == 3
     assert search_index.search(spark, str(tmp_path), ["line 89"])[0].count() == 111
+
+
+def test_lines_are_read_once_to_index_them(spark, tmp_path):
+    schema = "log string, source_id long, line_id long, host string, file_name string, line string"
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = spark.createDataFrame([("syslog", i % 3, i, "h", "day", f"line {i}") for i in range(90)], schema)
+    search_index.index_files(lines.mapInArrow(counted, schema), str(tmp_path))
+    assert read.value == 90
