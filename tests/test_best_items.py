@@ -92,3 +92,16 @@ def test_recommendation_quality(spark, small_dir):
 
 def test_quality_without_test_users(spark, tables):
     assert tuple(jobs.als_recommendation_quality(spark, tables).first()) == (0, None, None, None, None)
+
+
+def test_few_pairs_are_scored_exactly(monkeypatch):
+    random = np.random.default_rng(5)
+    users, items = random.normal(size=(50, 8)), random.normal(size=(20_000, 8))
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    scored = []
+    exact = module.products
+    monkeypatch.setattr(module, "products", lambda a, b: scored.append(len(a) * len(b)) or exact(a, b))
+    scores, ids = module.improve(users, np.full((50, 3), -np.inf), np.full((50, 3), 10**9), np.arange(20_000), items,
+                                 [np.zeros(0, np.int64)] * 50)
+    assert (np.sort(ids) == np.sort(np.argsort(-exact(users, items), axis=1)[:, :3])).all()
+    assert sum(scored) < 2 * 50 * module.BLOCK_ITEMS
