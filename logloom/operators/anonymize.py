@@ -5,32 +5,38 @@ line there; user number ``i`` becomes ``user-<i>``. Names are matched as case-se
 substrings (even inside words), and only names in the dictionary are known: a user who never
 started a session is not replaced anywhere.
 
-Finding names in lines is an equi-join, not a scan of every name for every line: each
-dictionary name is keyed by its first few characters, each line emits the same-length grams at
-every position, and the join on (host, gram) yields candidate positions that are then checked
-against the full name. Texts are first cut into short overlapping pieces, as reaching a position takes
-time in proportion to what lies before it. The work grows with the text, not with text times
-dictionary, and not faster for long lines.
-
-A dictionary too large to broadcast is joined by a shuffle. Keys that are frequent in the texts then
-grow by a character at a time until none holds a large share of the rows; names that are frequent as
-a whole are few, and are broadcast.
+Lines and dictionary are brought together by host. A task gets the names of a host before its lines,
+builds one automaton from them and finds all names of a line in one pass over it. The lines of a host
+are dealt over several tasks, and no task holds more than one dictionary and a batch of lines.
+
+A host with very many names is searched by a join instead: each name is keyed by its first few
+characters, each line emits the same-length grams at every position, and the join on (host, gram)
+yields candidate positions that are then checked against the full name. Texts are first cut into short
+overlapping pieces, as reaching a position takes time in proportion to what lies before it. Keys that
+are frequent in the texts grow by a character at a time until none holds a large share of the rows;
+names that are frequent as a whole are few, and are broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logloom.operators.numbering import number_in_groups
-from logloom.session import materialize
 
 # Longest prefix used as the join key between names and text grams.
 KEY_CHARS = 3
 # Texts are searched in pieces of this many characters, or of the longest name if that is longer.
 PIECE_CHARS = 64
-# Dictionaries with at most this many rows are broadcast to the gram scan.
-BROADCAST_MAX_ROWS = 2_000_000
+# Hosts with at most this many names are searched by an automaton, which a task holds in memory.
+AUTOMATON_MAX_NAMES = 200_000
+# The lines of a host are dealt over this many tasks.
+HOST_PARTS = 16
 # A key with more than this share of the text positions grows longer.
 FREQUENT_SHARE = 0.005
 # Share of the text positions that frequent keys are looked for in; they only steer the shuffle.
@@ -100,63 +106,41 @@ def _lengthened(rows: DataFrame, text: str, frequent: DataFrame) -> DataFrame:
             .withColumn("n_frequent", F.coalesce(F.array_max(sizes), F.lit(0))).drop("longer"))
 
 
-def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
-               key: str = "line_id", broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-               key_sample: float = KEY_SAMPLE, condition: Column | None = None) -> DataFrame:
-    """Every occurrence of a dictionary name in a text of the same host.
-
-    ``texts`` has ``key, host, <text>``; ``dictionary`` has ``host, user_name, ordinal,
-    pseudonym``. Returns ``key, pos, nlen, user_name, ordinal, pseudonym`` (``pos`` 1-based),
-    overlapping occurrences included. A ``condition`` on further columns of both (of different
-    names) limits which names are known to which text.
-
-    The dictionary is counted first. Up to ``broadcast_max_rows`` rows it is broadcast and the
-    gram scan, join and check run in one pass over the texts with no shuffle. Above that the
-    positions are shuffled against the dictionary by keys that are long enough to be rare;
-    ``key_sample`` is the share of positions that this is judged by.
+def _join_names(texts: DataFrame, dictionary: DataFrame, text: str, key: str, key_sample: float) -> DataFrame:
+    """``key``, ``pos``, ``nlen`` and the dictionary's columns of every name in ``texts``, by a join on grams.
+
+    ``key_sample`` is the share of text positions by which frequent keys are judged.
     """
-    known = ["host", "user_name", "ordinal", "pseudonym"]
-    with_text, with_name = ([name for name in table.columns if condition is not None and name not in own]
-                            for table, own in ((texts, (key, "host", text)), (dictionary, known)))
+    named = [name for name in dictionary.columns if name != "host"]
     klen = F.least(F.length("user_name"), F.lit(KEY_CHARS))
     keys = dictionary.select(
-        *known, *with_name, klen.alias("klen"), F.substring("user_name", 1, klen).alias("gram"),
+        "host", *named, klen.alias("klen"), F.substring("user_name", 1, klen).alias("gram"),
         F.length("user_name").alias("nlen"))
-    stats = keys.agg(F.count("*").alias("n"), F.collect_set("klen").alias("klens"),
+    stats = keys.agg(F.collect_set("klen").alias("klens"),
                      F.collect_set(F.substring("user_name", 1, 1)).alias("firsts"),
                      F.max("nlen").alias("longest")).first()
-    if not stats or stats["n"] == 0:
-        return texts.sparkSession.createDataFrame(
-            [], f"{key} bigint, pos int, nlen int, user_name string, ordinal bigint, "
-                "pseudonym string")
     klens = sorted(stats["klens"])
     # Only positions whose character starts some name can start a match; the set of first
     # characters is bounded by the alphabet, whatever the size of the dictionary.
     size = max(PIECE_CHARS, stats["longest"])
     # Each match takes ``size`` characters and looks ahead for a name that starts in them.
     piece = rf"(?s)(?=(.{{1,{size + stats['longest']}}})).{{1,{size}}}"
-    pieces = texts.select(key, "host", *with_text, F.posexplode(
+    pieces = texts.select(key, "host", F.posexplode(
         F.regexp_extract_all(text, F.lit(piece), F.lit(1))).alias("index", "piece"))
     starts = F.sequence(F.lit(1), F.least(F.length("piece"), F.lit(size)))
     rest = F.substring("piece", F.col("at"), F.lit(stats["longest"]))
-    grams = (pieces.select(key, "host", *with_text, "index", "piece", F.explode(starts).alias("at"))
+    grams = (pieces.select(key, "host", "index", "piece", F.explode(starts).alias("at"))
              .where(F.substring("piece", F.col("at"), F.lit(1)).isin(sorted(stats["firsts"])))
-             .select(key, "host", *with_text, (F.col("index") * size + F.col("at")).alias("pos"),
-                     rest.alias("rest"))
+             .select(key, "host", (F.col("index") * size + F.col("at")).alias("pos"), rest.alias("rest"))
              .select("*", F.explode(F.array(*[
                  F.struct(F.lit(k).alias("klen"), F.substring("rest", 1, k).alias("gram"))
                  for k in klens])).alias("start"))
-             .select(key, "host", *with_text, "pos", "rest", "start.*"))
+             .select(key, "host", "pos", "rest", "start.*"))
 
     def matched(positions: DataFrame, names: DataFrame, on: list[str]) -> DataFrame:
         found = positions.join(names, on).where(F.substring("rest", F.lit(1), F.col("nlen")) == F.col("user_name"))
-        if condition is not None:
-            found = found.where(condition)
-        return found.select(key, "pos", "nlen", "user_name", "ordinal", "pseudonym")
+        return found.select(key, "pos", "nlen", *named)
 
-    base = ["host", "klen", "gram"]
-    if stats["n"] <= broadcast_max_rows:
-        return matched(grams, F.broadcast(keys), base)
     frequent = _frequent_keys(grams, stats["longest"], key_sample)
     names = _lengthened(keys, "user_name", frequent)
     whole = F.col("n_frequent") >= F.col("nlen")
@@ -167,17 +151,105 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     rare_names = (names.where(~whole).withColumn("name_key", F.substring("user_name", F.lit(1), longer))
                   .drop("gram", "n_frequent"))
     return matched(rare, rare_names, ["host", "klen", "name_key"]).unionByName(
-        matched(grams, F.broadcast(names.where(whole).drop("n_frequent")), base))
+        matched(grams, F.broadcast(names.where(whole).drop("n_frequent")), ["host", "klen", "gram"]))
+
+
+def _searcher(text: str, columns: list[str]):
+    """A function for ``mapInArrow`` that adds ``hits`` to texts, which follow the names of their host."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import ahocorasick
+
+        known, automaton, names = None, None, None
+        for batch in batches:
+            is_text = batch.column("names").is_null()
+            # ``base`` is where the names of the present host begin among those seen in this batch.
+            seen, base = ([], 0) if names is None else ([names], 0)
+            places, which, lengths, ends = [], [], [], [0]
+            rows = zip(is_text.to_pylist(), batch.column("host").to_pylist(), batch.column(text).to_pylist())
+            for row, (searched, host, line) in enumerate(rows):
+                if not searched:
+                    base = sum(map(len, seen))
+                    names = batch.column("names")[row].values
+                    seen.append(names)
+                    known, automaton = host, ahocorasick.Automaton()
+                    for i, name in enumerate(names.field("user_name").to_pylist()):
+                        automaton.add_word(name, (i, len(name)))
+                    automaton.make_automaton()
+                    continue
+                if line and automaton is not None and host == known:
+                    for end, (i, length) in automaton.iter(line):
+                        places.append(end - length + 2)
+                        which.append(base + i)
+                        lengths.append(length)
+                ends.append(len(places))
+            out = batch.filter(is_text)
+            if seen:
+                found = pa.concat_arrays(seen).take(pa.array(which, pa.int64()))
+                fields = dict(zip((field.name for field in found.type), found.flatten()))
+            else:
+                fields = {field.name: pa.nulls(0, field.type) for field in batch.schema.field("names").type.value_type}
+            hits = pa.StructArray.from_arrays(
+                [pa.array(places, pa.int32()), pa.array(lengths, pa.int32()), *fields.values()],
+                ["pos", "nlen", *fields])
+            yield pa.RecordBatch.from_arrays(
+                [*(out.column(name) for name in columns), pa.ListArray.from_arrays(np.array(ends, np.int32), hits)],
+                [*columns, "hits"])
+
+    return run
+
+
+def with_names(texts: DataFrame, dictionary: DataFrame, text: str = "line", key: str = "line_id",
+               max_names: int = AUTOMATON_MAX_NAMES, key_sample: float = KEY_SAMPLE) -> DataFrame:
+    """``texts`` with ``hits``, an array of every dictionary name of the same host that occurs in the text.
+
+    ``texts`` has ``key, host, <text>`` and any other columns; ``dictionary`` has ``host, user_name`` and
+    any others. A hit has ``pos`` (from 1), ``nlen`` and the dictionary's columns but the host;
+    overlapping occurrences are included. Hosts with more than ``max_names`` names are searched by a join.
+    """
+    dictionary = dictionary.where("host IS NOT NULL AND user_name <> ''")
+    named = [name for name in dictionary.columns if name != "host"]
+    large = dictionary.groupBy("host").count().where(F.col("count") > max_names).select("host")
+    any_large = not large.isEmpty()
+    small = dictionary.join(F.broadcast(large), "host", "left_anti") if any_large else dictionary
+    names = small.groupBy("host").agg(F.collect_list(F.struct(*named)).alias("names"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    lines = texts.withColumn("part", F.pmod(F.xxhash64(key), F.lit(HOST_PARTS)).cast("int"))
+    both = lines.unionByName(names.withColumn("part", parts), allowMissingColumns=True)
+    dealt = both.repartition("host", "part").sortWithinPartitions("host", F.col("names").isNull())
+    hit = StructType.fromDDL("pos int, nlen int")
+    for name in named:
+        hit.add(dictionary.schema[name].name, dictionary.schema[name].dataType)
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in texts.schema)
+    found = dealt.mapInArrow(_searcher(text, texts.columns), f"{schema}, hits array<{hit.simpleString()}>")
+    if not any_large:
+        return found
+    joined = _join_names(texts.join(F.broadcast(large), "host", "left_semi"),
+                         dictionary.join(F.broadcast(large), "host", "left_semi"), text, key, key_sample)
+    more = joined.groupBy(key).agg(F.collect_list(F.struct(
+        F.col("pos").cast("int").alias("pos"), F.col("nlen").cast("int").alias("nlen"), *named)).alias("_more"))
+    return found.join(more, key, "left").withColumn("hits", F.coalesce("_more", "hits")).drop("_more")
+
+
+def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
+               key: str = "line_id", broadcast_max_rows: int = AUTOMATON_MAX_NAMES,
+               key_sample: float = KEY_SAMPLE) -> DataFrame:
+    """The hits of :func:`with_names` as rows: ``key, pos, nlen`` and the dictionary's columns but the host.
+
+    Hosts with more than ``broadcast_max_rows`` names are searched by a join.
+    """
+    return with_names(texts, dictionary, text, key, broadcast_max_rows, key_sample).select(key, F.inline("hits"))
 
 
 def _replace_longest(text: Column, hits: Column) -> Column:
     """Rewrite ``text`` left to right, replacing at each position the longest hit starting there.
 
-    ``hits`` is an array of ``struct(pos, neg_len, nlen, pseudonym)``; sorting it puts hits in
+    Sorting the hits by ``pos, neg_len, nlen, pseudonym`` puts them in
     position order with the longest first at a tie. A fold keeps a hit only if it starts after
     the end of the previous kept hit, and a second fold assembles the output text.
     """
-    ordered = F.sort_array(hits)
+    ordered = F.sort_array(F.transform(hits, lambda hit: F.struct(
+        hit["pos"].alias("pos"), (-hit["nlen"]).alias("neg_len"), hit["nlen"].alias("nlen"),
+        hit["pseudonym"].alias("pseudonym"))))
     init = F.struct(F.lit(1).alias("next"),
                     F.array().cast("array<struct<pos:int,neg_len:int,nlen:int,pseudonym:string>>")
                     .alias("kept"))
@@ -193,58 +265,47 @@ def _replace_longest(text: Column, hits: Column) -> Column:
     return F.concat(built["out"], F.substring(text, built["cur"], F.length(text) + 1))
 
 
-def anonymize_longest(texts: DataFrame, dictionary: DataFrame, text: str = "line",
-                      key: str = "line_id", condition: Column | None = None) -> DataFrame:
+def anonymize_longest(texts: DataFrame, dictionary: DataFrame, text: str = "line", key: str = "line_id",
+                      condition: Callable[[Column], Column] | None = None) -> DataFrame:
     """Rewrite every text in one left-to-right pass, longest known name first at each position.
 
     Texts without a known name pass through unchanged; every input row gives one output row.
-    ``condition`` limits the names known to a text, as in :func:`find_names`.
+    ``condition`` gets a hit of :func:`with_names` and tells whether its name is known to the text.
     """
-    hits = find_names(texts, dictionary, text, key, condition=condition)
-    plans = hits.groupBy(key).agg(F.collect_list(F.struct(
-        F.col("pos").cast("int").alias("pos"), (-F.col("nlen")).cast("int").alias("neg_len"),
-        F.col("nlen").cast("int").alias("nlen"), "pseudonym")).alias("_hits"))
-    joined = texts.join(plans, key, "left")
-    rewritten = F.when(F.col("_hits").isNull(), F.col(text)).otherwise(
-        _replace_longest(F.col(text), F.col("_hits")))
-    return joined.withColumn(text, rewritten).drop("_hits")
-
-
-def _first_names(texts: DataFrame, dictionary: DataFrame, text: str, key: str,
-                 hits: DataFrame | None = None) -> DataFrame:
-    """``key, _ordinal``: per text, the lowest ordinal of a dictionary name found in it."""
-    if hits is None:
-        hits = find_names(texts, dictionary, text, key)
-    return hits.groupBy(key).agg(F.min("ordinal").alias("_ordinal"))
-
-
-def _replace_first(texts: DataFrame, first: DataFrame, dictionary: DataFrame, text: str,
-                   key: str) -> DataFrame:
-    """Replace every occurrence of each text's chosen name by its pseudonym."""
-    names = dictionary.select("host", F.col("ordinal").alias("_ordinal"),
-                              F.col("user_name").alias("_name"), F.col("pseudonym").alias("_new"))
-    joined = texts.join(first, key, "left").join(names, ["host", "_ordinal"], "left")
-    rewritten = F.when(F.col("_name").isNull(), F.col(text)).otherwise(
-        F.replace(F.col(text), F.col("_name"), F.col("_new")))
-    return joined.withColumn(text, rewritten).select(texts.columns)
+    found = with_names(texts, dictionary, text, key)
+    if condition is not None:
+        found = found.withColumn("hits", F.filter("hits", condition))
+    rewritten = F.when(F.size("hits") > 0, _replace_longest(F.col(text), F.col("hits"))).otherwise(F.col(text))
+    return found.withColumn(text, rewritten).drop("hits")
+
+
+def _replace_first(text: str) -> Column:
+    """``text`` with every occurrence of the lowest-ordinal name among its ``hits`` replaced."""
+    first = F.array_min(F.transform("hits", lambda hit: F.struct(
+        hit["ordinal"].alias("ordinal"), hit["user_name"].alias("name"), hit["pseudonym"].alias("new"))))
+    return F.coalesce(F.replace(F.col(text), first["name"], first["new"]), F.col(text))
+
+
+def _distinct_names(hits: str) -> Column:
+    return F.array_distinct(F.transform(hits, lambda hit: hit["user_name"]))
 
 
 def anonymize_first_match(texts: DataFrame, dictionary: DataFrame, text: str = "line",
-                          key: str = "line_id", hits: DataFrame | None = None) -> DataFrame:
+                          key: str = "line_id", keep_names: bool = False) -> DataFrame:
     """The original rule: replace only the lowest-ordinal name found, again if 'su:' remains.
 
     Names other than the chosen one stay in clear text (they leak), and a name that is a prefix
     of a longer one cuts that longer name apart. Kept for comparison with the default rule.
-    Only the ordinal of each text's chosen name is written to the shared folder, never the name:
-    both the texts that need no second step and those that do rebuild the first step from it. ``hits`` may pass in :func:`find_names` results for ``texts`` already computed.
+    With ``keep_names`` the column ``names_before`` lists the known names of the original text.
     """
-    first = materialize(_first_names(texts, dictionary, text, key, hits), "first-match-names")
-    once = _replace_first(texts, first, dictionary, text, key)
-    needs_second = F.col(text).contains("su:")
-    subset = once.where(needs_second)
-    again = _replace_first(subset, _first_names(subset, dictionary, text, key), dictionary, text,
-                           key)
-    return once.where(~needs_second).unionByName(again)
+    found = with_names(texts, dictionary, text, key)
+    kept = [_distinct_names("hits").alias("names_before")] if keep_names else []
+    others = [name for name in texts.columns if name != text]
+    once = found.select(*others, *kept, _replace_first(text).alias(text))
+    again = with_names(once.withColumn("_again", F.when(F.col(text).contains("su:"), F.col(text))),
+                       dictionary, "_again", key)
+    return again.withColumn(text, F.coalesce(_replace_first("_again"), F.col(text))).select(
+        *texts.columns, *(["names_before"] if keep_names else []))
 
 
 def marked_pseudonyms(dictionary: DataFrame) -> DataFrame:
@@ -253,28 +314,25 @@ def marked_pseudonyms(dictionary: DataFrame) -> DataFrame:
 
 
 def leaked_names(original: DataFrame, rewritten: DataFrame, dictionary: DataFrame,
-                 text: str = "line", key: str = "line_id",
-                 hits: DataFrame | None = None) -> DataFrame:
+                 text: str = "line", key: str = "line_id") -> DataFrame:
     """``key, host, leaked``: known names of a line still readable after its rewrite.
 
     A name leaks when it occurred in the original text and still occurs in the rewritten text
     outside the pseudonyms that the rewrite put in. ``rewritten`` must come from a dictionary
     with :func:`marked_pseudonyms`, so that these can be told from the same text in the original.
-    ``hits`` may pass in :func:`find_names` results for ``original``.
+    If it has ``names_before``, the original texts are not searched again.
 
     A rewrite step replaces every occurrence of its chosen name, so a line can only leak a name
     if its original text held at least two different names; only those lines are searched again.
     """
-    if hits is None:
-        hits = find_names(original, dictionary, text, key)
-    before = hits.select(key, "user_name").distinct()
-    several = before.groupBy(key).agg(F.count("*").alias("_n")).where("_n >= 2").select(key)
-    masked = rewritten.join(several, key, "left_semi").select(key, "host", F.regexp_replace(
-        F.col(text), MARKED, "\u0000").alias(text))
-    after = find_names(masked, dictionary, text, key).select(key, "user_name").distinct()
-    leaks = after.join(before, [key, "user_name"], "inner")
-    return (leaks.groupBy(key).agg(F.sort_array(F.collect_list("user_name")).alias("leaked"))
-            .join(rewritten.select(key, "host"), key))
+    if "names_before" not in rewritten.columns:
+        before = with_names(original, dictionary, text, key).select(key, _distinct_names("hits").alias("names_before"))
+        rewritten = rewritten.join(before, key)
+    masked = rewritten.where(F.size("names_before") >= 2).select(
+        key, "host", "names_before", F.regexp_replace(F.col(text), MARKED, "\u0000").alias(text))
+    leaked = F.sort_array(F.array_intersect("names_before", _distinct_names("hits")))
+    return with_names(masked, dictionary, text, key).select(key, "host", leaked.alias("leaked")).where(
+        F.size("leaked") > 0)
 
 
 def anonymize_logs(texts: DataFrame, dictionary: DataFrame, mode: str = "all",

@@ -58,7 +58,7 @@ def anonymize_deliveries(lines: DataFrame, dictionary_path: str, output_path: st
     """
     add_users(lines, dictionary_path)
     dictionary = read_dictionary(lines.sparkSession, dictionary_path).drop("run").persist()
-    (anonymize_longest(lines, dictionary, condition=F.col("since") <= F.col("delivery"))
+    (anonymize_longest(lines, dictionary, condition=lambda hit: hit["since"] <= F.col("delivery"))
      .select("line_id", "host", "line", "delivery")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(output_path))
     dictionary.unpersist()

@@ -19,8 +19,7 @@ _TEXT_COLUMNS = ["line_id", "host", "line", "source_id", "file_name", "line_no"]
 
 
 def _texts(logs: DataFrame) -> DataFrame:
-    """One row per line_id; grouping on line_id leaves the rows partitioned by it, so the later
-    joins of per-line rewrite plans on line_id need no second shuffle of the text."""
+    """One row per line_id."""
     return logs.select(*_TEXT_COLUMNS).dropDuplicates(["line_id"])
 
 
@@ -173,12 +172,8 @@ def anonymization_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = load_logs(spark, tables_dir)
     texts = _texts(logs).select("line_id", "host", "line")
     dictionary = A.marked_pseudonyms(_dictionary(logs))
-    places = materialize(A.find_names(texts, dictionary).select("line_id", "pos", "nlen", "ordinal"),
-                         "name-places")
-    hits = places.join(texts.select("line_id", "host"), "line_id").join(dictionary, ["host", "ordinal"])
-    rewritten = A.anonymize_first_match(texts, dictionary, hits=hits)
-    return A.leaked_names(texts, rewritten, dictionary, hits=hits).select(
-        "line_id", "host", "leaked")
+    rewritten = A.anonymize_first_match(texts, dictionary, keep_names=True)
+    return A.leaked_names(texts, rewritten, dictionary).select("line_id", "host", "leaked")
 
 
 def anonymized_top_errors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -131,6 +131,12 @@ def test_name_search_is_an_equi_join(spark, tables):
         assert bad not in plan
 
 
+@pytest.mark.parametrize("name", ["anonymization_leak_check"])
+def test_lines_are_not_cut_up_to_find_names(spark, tables, name):
+    from logloom.plans import privacy
+    assert "posexplode" not in physical_plan(spark, getattr(privacy, name)(spark, tables))
+
+
 def test_top_k_limits_before_the_shuffle(spark, tables):
     plan = physical_plan(spark, logs.top_error_messages(spark, tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
