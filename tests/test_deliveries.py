@@ -5,7 +5,9 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from logloom.operators.anonymize import anonymize_longest
 from logloom.operators.deliveries import anonymize_deliveries, read_dictionary
 from logloom.plans import privacy
 from logloom.sources.tables import load_logs
@@ -72,3 +74,13 @@ def test_deliveries_one_by_one(spark):
     assert repeated[1] == before[1]
     for root, _, files in os.walk(output):
         assert not any(b"zoe" in open(os.path.join(root, name), "rb").read() for name in files if "day3" in root)
+
+
+def test_a_condition_is_checked_beside_the_line(spark):
+    """Made-up names: the longer one is only known from the second delivery on."""
+    names = spark.createDataFrame([("h", "ann", 0, "user-0", "1"), ("h", "anna", 1, "user-1", "2")],
+                                  "host string, user_name string, ordinal bigint, pseudonym string, since string")
+    lines = spark.createDataFrame([(1, "h", "1", "by anna"), (2, "h", "2", "by anna")],
+                                  "line_id bigint, host string, delivery string, line string")
+    found = anonymize_longest(lines, names, condition=lambda hit: hit["since"] <= F.col("delivery"))
+    assert {row.line_id: row.line for row in found.collect()} == {1: "by user-0a", 2: "by user-1"}
