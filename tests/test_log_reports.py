@@ -131,8 +131,8 @@ def test_name_search_is_an_equi_join(spark, tables):
         assert bad not in plan
 
 
-@pytest.mark.parametrize("name", ["anonymization_leak_check", "anonymized_lines",
-                                  "anonymized_lines_first_match"])
+@pytest.mark.parametrize("name", ["anonymization_leak_check", "anonymized_lines", "anonymized_lines_first_match",
+                                  "anonymized_lines_global", "anonymized_top_errors"])
 def test_lines_are_not_cut_up_to_find_names(spark, tables, name):
     from logloom.plans import privacy
     assert "posexplode" not in physical_plan(spark, getattr(privacy, name)(spark, tables))
