@@ -125,8 +125,9 @@ def write_host_logs(lines: DataFrame, path: str, order: Sequence[str] = LINE_ORD
 def read_host_folders(spark: SparkSession, path: str) -> DataFrame:
     """Read back a folder written by :func:`write_host_logs`: ``host, position, line``.
 
-    ``position`` numbers each host's lines from 1 in file order. Numbering runs per file block
-    and then adds the lines of earlier blocks, so no single task has to hold a whole host.
+    ``position`` numbers each host's lines from 1 in file order. A block of a file is read by one task,
+    in order, so a line's place in its block is its distance from the block's first row. Only the small
+    table of blocks is sorted, and the lines stay where they were read.
     """
     raw = (spark.read.schema("value string, host string").option("lineSep", "\n")
            .option("basePath", path).text(path)
@@ -134,23 +135,9 @@ def read_host_folders(spark: SparkSession, path: str) -> DataFrame:
                    F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("row")))
-    return number_in_order(raw, "host", ["file_name", "block"], "row")
-
-
-def number_in_order(df: DataFrame, group: str, chunk: Sequence[str],
-                    row: str | Sequence[str]) -> DataFrame:
-    """Add ``position`` (1-based) per ``group`` ordered by ``chunk`` columns, then ``row``.
-
-    Rows are numbered inside each chunk, and chunk offsets come from a prefix sum over the
-    small table of chunk sizes, so a hot group is spread over many tasks.
-    """
-    chunk = list(chunk)
-    rows = [row] if isinstance(row, str) else list(row)
-    in_chunk = Window.partitionBy(group, *chunk).orderBy(*rows)
-    numbered = df.withColumn("_k", F.row_number().over(in_chunk))
-    sizes = numbered.groupBy(group, *chunk).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(group).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (numbered.join(offsets.drop("_n"), [group, *chunk])
-            .withColumn("position", (F.col("_off") + F.col("_k")).cast("bigint"))
-            .drop("_k", "_off"))
+    chunk = ["host", "file_name", "block"]
+    before = Window.partitionBy("host").orderBy("file_name", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = raw.groupBy(*chunk).agg(F.count("*").alias("n"), F.min("row").alias("first")).select(
+        *chunk, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return raw.join(blocks, chunk).select(
+        "host", "file_name", "block", "line", (F.col("row") + F.col("shift")).cast("bigint").alias("position"))

@@ -154,3 +154,13 @@ def test_source_folders_with_any_line_end(spark, tmp_path):
         *lines, (2, "pike-1,old", "old.gz", "d")]
     kept = read_source_folders(spark, str(tmp_path), sources.where("source_id = 1"), line_end="\n")
     assert rows(kept, "line") == [("",), ("a\r",), ("b\rc",)]
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    lines = spark.createDataFrame([("h", i, f"l{i}") for i in range(50)], "host string, line_id bigint, line string")
+    write_host_logs(lines, str(tmp_path / "out"), order=["line_id"])
+    back = read_host_folders(spark, str(tmp_path / "out"))
+    assert [row.line for row in back.orderBy("position").collect()] == [f"l{i}" for i in range(50)]
+    back.createOrReplaceTempView("numbered_lines")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM numbered_lines").first()[0]
+    assert plan.count("- Window (") == 1
