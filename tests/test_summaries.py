@@ -155,3 +155,19 @@ def test_lines_are_read_once_to_index_them(spark, tmp_path):
     lines = spark.createDataFrame([("syslog", i % 3, i, "h", "day", f"line {i}") for i in range(90)], schema)
     search_index.index_files(lines.mapInArrow(counted, schema), str(tmp_path))
     assert read.value == 90
+
+
+def test_searched_files_share_packs(spark, tmp_path):
+    """Made-up files: 300 log files of two lines take a few packs, and a search still skips most of them."""
+    schema = "log string, source_id long, line_id long, host string, file_name string, line string"
+    lines = [("syslog", i % 300, i, "h", "day", f"login of guest{i % 300:03}x{i}") for i in range(600)]
+    for part in (lines[::2], lines[1::2], lines):
+        search_index.index_files(spark.createDataFrame(part, schema), str(tmp_path), packed=True)
+    assert len([file for file in tmp_path.glob("packs/*")]) <= 12 and not list(tmp_path.glob("lines/*"))
+    found, report = search_index.search(spark, str(tmp_path), ["guest007", "GUEST2", "zz"])
+    assert sorted((row.search_text, row.line_id) for row in found.collect()) == sorted(
+        [("guest007", i) for i in (7, 307)] + [("GUEST2", i) for i in range(600) if i % 300 >= 200])
+    read = {row.search_text: row.n_read for row in report.collect()}
+    assert read["guest007"] <= 10 and read["zz"] == 300
+    with pytest.raises(Exception, match="packed"):
+        search_index.erase_names(spark, str(tmp_path), ["guest007x7"])
