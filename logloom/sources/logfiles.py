@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,11 @@ from logloom.functions.text import host_label
 
 # Order of lines inside a host's output folder.
 LINE_ORDER = ("source_id", "file_name", "line_no", "line_id")
+# Plain files above this size are split over several tasks.
+LARGE_FILE = 64 << 20
+# Bytes of a file that a task reads at a time, and lines of small files that it hands on together.
+CHUNK_BYTES = 4 << 20
+BATCH_LINES = 10_000
 
 
 def host_labels(sources: DataFrame) -> DataFrame:
@@ -89,17 +95,110 @@ def read_log_tree(spark: SparkSession, root: str, line_end: str | None = "\n") -
     return df.withColumn("host", parent)
 
 
+def _split_lines(file: pa.NativeFile, line_end: str | None) -> Iterator[list[bytes]]:
+    """The lines of a file, some at a time; with ``line_end=None`` they end at LF, CR or CRLF."""
+    end, rest = (line_end or "\n").encode(), b""
+    while chunk := file.read(CHUNK_BYTES):
+        data, held = rest + chunk, b""
+        if line_end is None:
+            # An LF that belongs to a CR at the end may follow in the next chunk.
+            held = b"\r" if data.endswith(b"\r") else b""
+            data = data.removesuffix(b"\r").replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+        *lines, rest = data.split(end)
+        rest += held
+        yield lines
+    if rest:
+        yield [rest.removesuffix(b"\r") if line_end is None else rest]
+
+
+def _folder_files(root: str):
+    """A function for ``mapInArrow`` that lists the log files of folders named by their ``source_id``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        store, path = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            found = [(source, host, file.base_name, file.size)
+                     for source, host in zip(batch.column("source_id").to_pylist(), batch.column("host").to_pylist())
+                     for file in store.get_file_info(fs.FileSelector(f"{path}/{source}", allow_not_found=True))
+                     if file.is_file and not file.base_name.startswith(("_", "."))]
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(("source_id", "host", "file_name", "size"), file)) for file in found],
+                pa.schema([("source_id", pa.int64()), ("host", pa.string()), ("file_name", pa.string()),
+                           ("size", pa.int64())]))
+
+    return run
+
+
+def _file_lines(root: str, line_end: str | None):
+    """A function for ``mapInArrow`` that reads the listed files, compressed ones too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        store, path = fs.FileSystem.from_uri(root)
+        labels, counts, waiting = [], [], []
+
+        def ready() -> pa.RecordBatch:
+            rows = pa.array([i for i, n in enumerate(counts) for _ in range(n)], pa.int64())
+            columns = [pa.array(values, kind).take(rows)
+                       for values, kind in zip(zip(*labels), (pa.int64(), pa.string(), pa.string()))]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(waiting, pa.binary())],
+                                              ["source_id", "host", "file_name", "line"])
+
+        for batch in batches:
+            for source, host, name in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                with store.open_input_stream(f"{path}/{source}/{name}") as file:
+                    for lines in _split_lines(file, line_end):
+                        labels.append((source, host, name))
+                        counts.append(len(lines))
+                        waiting += lines
+                        if len(waiting) >= BATCH_LINES:
+                            yield ready()
+                            labels, counts, waiting = [], [], []
+        if waiting:
+            yield ready()
+
+    return run
+
+
+def _arrow_opens(root: str) -> bool:
+    from pyarrow import fs
+
+    try:
+        fs.FileSystem.from_uri(root)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def read_source_folders(spark: SparkSession, root: str, sources: DataFrame,
                         line_end: str | None = None) -> DataFrame:
-    """``source_id, host, file_name, line`` for the folders ``<root>/<source_id>``, in one scan.
+    """``source_id, host, file_name, line`` for the folders ``<root>/<source_id>``.
 
     ``sources`` registers the folders (``source_id, source_path``); the last component of the
     registered path names the host. Folders that are not registered are left out.
+
+    Log files can be small and very many. The tasks therefore list the folders and read the files
+    themselves. Spark's own reader takes large plain files, which it splits, and stores that only it can open.
     """
     hosts = sources.select("source_id", host_label("source_path").alias("host"))
-    return (read_log_tree(spark, root, line_end)
-            .select(F.col("host").try_cast("bigint").alias("source_id"), "file_name", "line")
-            .join(hosts, "source_id").select("source_id", "host", "file_name", "line"))
+
+    def by_spark(lines: DataFrame) -> DataFrame:
+        folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
+        return (lines.select(folder.try_cast("bigint").alias("source_id"), "file_name", "line")
+                .join(hosts, "source_id").select("source_id", "host", "file_name", "line"))
+
+    if not _arrow_opens(root):
+        return by_spark(read_logs(spark, root.rstrip("/") + "/*", line_end=line_end))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = hosts.repartition(tasks).mapInArrow(
+        _folder_files(root), "source_id bigint, host string, file_name string, size bigint").persist()
+    is_large = (F.col("size") > LARGE_FILE) & ~F.col("file_name").rlike(r"\.(gz|bz2|zst|lz4)$")
+    large = [f"{root.rstrip('/')}/{row.source_id}/{row.file_name}" for row in files.where(is_large).collect()]
+    small = (files.where(~is_large).repartition(tasks)
+             .mapInArrow(_file_lines(root, line_end), "source_id bigint, host string, file_name string, line binary")
+             .withColumn("line", F.col("line").cast("string")))
+    return small.unionByName(by_spark(read_logs(spark, large, line_end=line_end))) if large else small
 
 
 def write_host_logs(lines: DataFrame, path: str, order: Sequence[str] = LINE_ORDER,

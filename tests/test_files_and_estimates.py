@@ -164,3 +164,21 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
     back.createOrReplaceTempView("numbered_lines")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM numbered_lines").first()[0]
     assert plan.count("- Window (") == 1
+
+
+def test_source_folders_are_read_without_a_task_for_each(spark, tmp_path, monkeypatch):
+    """Made-up files in 60 folders; lines and their ends may lie across chunks, and large files are split."""
+    from logloom.sources import logfiles
+    for folder in range(60):
+        (tmp_path / str(folder)).mkdir()
+        (tmp_path / str(folder) / "messages").write_bytes(b"first\r\nsecond\r\r\nlast" + b"x" * folder)
+    sources = spark.range(60).selectExpr("id AS source_id", "concat('/srv/logs/h', id) AS source_path")
+    expected = sorted((i, f"h{i}", "messages", line) for i in range(60)
+                      for line in ("first", "second", "", "last" + "x" * i))
+    for chunk, large in ((1, 1 << 20), (7, 1 << 20), (1 << 20, 40)):
+        monkeypatch.setattr(logfiles, "CHUNK_BYTES", chunk)
+        monkeypatch.setattr(logfiles, "LARGE_FILE", large)
+        found = logfiles.read_source_folders(spark, str(tmp_path), sources)
+        assert sorted(map(tuple, found.collect())) == expected
+        if large > 40:
+            assert found.rdd.getNumPartitions() <= 4
