@@ -6,8 +6,9 @@ substrings (even inside words), and only names in the dictionary are known: a us
 started a session is not replaced anywhere.
 
 Lines and dictionary are brought together by host. A task gets the names of a host before its lines,
-builds one automaton from them and finds all names of a line in one pass over it. The lines of a host
-are dealt over several tasks, and no task holds more than one dictionary and a batch of lines.
+builds one automaton from them, finds all names of a line in one pass over it and rewrites the line at
+once. The lines of a host are dealt over several tasks, and no task holds more than one dictionary and a
+batch of lines. Copies of a line meet in one task, which drops them.
 
 A host with very many names is searched by a join instead: each name is keyed by its first few
 characters, each line emits the same-length grams at every position, and the join on (host, gram)
@@ -208,20 +209,14 @@ def with_names(texts: DataFrame, dictionary: DataFrame, text: str = "line", key:
     """
     dictionary = dictionary.where("host IS NOT NULL AND user_name <> ''")
     named = [name for name in dictionary.columns if name != "host"]
-    large = dictionary.groupBy("host").count().where(F.col("count") > max_names).select("host")
-    any_large = not large.isEmpty()
-    small = dictionary.join(F.broadcast(large), "host", "left_anti") if any_large else dictionary
-    names = small.groupBy("host").agg(F.collect_list(F.struct(*named)).alias("names"))
-    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
-    lines = texts.withColumn("part", F.pmod(F.xxhash64(key), F.lit(HOST_PARTS)).cast("int"))
-    both = lines.unionByName(names.withColumn("part", parts), allowMissingColumns=True)
-    dealt = both.repartition("host", "part").sortWithinPartitions("host", F.col("names").isNull())
+    _, small, large = _without_large(texts, dictionary, max_names)
+    dealt = _dealt(texts, small, named, key)
     hit = StructType.fromDDL("pos int, nlen int")
     for name in named:
         hit.add(dictionary.schema[name].name, dictionary.schema[name].dataType)
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in texts.schema)
     found = dealt.mapInArrow(_searcher(text, texts.columns), f"{schema}, hits array<{hit.simpleString()}>")
-    if not any_large:
+    if large is None:
         return found
     joined = _join_names(texts.join(F.broadcast(large), "host", "left_semi"),
                          dictionary.join(F.broadcast(large), "host", "left_semi"), text, key, key_sample)
@@ -240,6 +235,107 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     return with_names(texts, dictionary, text, key, broadcast_max_rows, key_sample).select(key, F.inline("hits"))
 
 
+def _longest_names(line: str, automaton, until: str | None) -> str:
+    """``line`` with the longest name at each position replaced, from left to right.
+
+    Of names that carry the time since when they are known, those known ``until`` then count.
+    """
+    found = {}
+    for end, (length, pseudonym, _, since) in automaton.iter(line):
+        if since is None or since <= until:
+            # Of the names that start at one place the longest ends last.
+            found[end - length + 1] = end + 1, pseudonym
+    parts, at = [], 0
+    for start in sorted(found):
+        if start >= at:
+            parts += line[at:start], found[start][1]
+            at = found[start][0]
+    return "".join(parts) + line[at:]
+
+
+def _first_names(line: str, automaton, until: str | None) -> str:
+    """``line`` after the original rule's step, and after a second one if it then contains 'su:'."""
+    for step in range(2):
+        if step == 0 or "su:" in line:
+            found = [(ordinal, end - length + 1, end + 1, pseudonym)
+                     for end, (length, pseudonym, ordinal, _) in automaton.iter(line)]
+            if found:
+                _, start, end, pseudonym = min(found)
+                line = line.replace(line[start:end], pseudonym)
+    return line
+
+
+def _rewriter(rule: Callable, text: str, key: str, until: str | None, columns: list[str]):
+    """A function for ``mapInArrow`` that rewrites texts, which follow the names of their host.
+
+    Texts with the key of the text before them are copies and are dropped.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import ahocorasick
+
+        known, automaton, last = None, None, None
+        for batch in batches:
+            is_text = batch.column("names").is_null().to_pylist()
+            keys, lines = batch.column(key).to_pylist(), batch.column(text).to_pylist()
+            times = batch.column(until).to_pylist() if until else [None] * len(lines)
+            kept, rewritten = [], []
+            for row, (searched, host) in enumerate(zip(is_text, batch.column("host").to_pylist())):
+                if searched:
+                    if keys[row] is None or keys[row] != last:
+                        line, has_names = lines[row], automaton is not None and host == known
+                        kept.append(row)
+                        rewritten.append(rule(line, automaton, times[row]) if line and has_names else line)
+                    last = keys[row]
+                elif host != known:
+                    known, automaton = host, ahocorasick.Automaton()
+                    for name in batch.column("names")[row].as_py():
+                        automaton.add_word(name["user_name"], (
+                            len(name["user_name"]), name["pseudonym"], name.get("ordinal"), name.get("since")))
+                    automaton.make_automaton()
+            out = batch.select(columns).take(pa.array(kept, pa.int64()))
+            yield out.set_column(columns.index(text), text, pa.array(rewritten, out.schema.field(text).type))
+
+    return run
+
+
+def _without_large(texts: DataFrame, dictionary: DataFrame,
+                   max_names: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """``texts`` and ``dictionary`` without the hosts of more than ``max_names`` names, and these hosts if any."""
+    large = dictionary.groupBy("host").count().where(F.col("count") > max_names).select("host")
+    if large.isEmpty():
+        return texts, dictionary, None
+    return (texts.join(F.broadcast(large), "host", "left_anti"),
+            dictionary.join(F.broadcast(large), "host", "left_anti"), large)
+
+
+def _dealt(texts: DataFrame, dictionary: DataFrame, named: list[str], key: str) -> DataFrame:
+    """Texts and, before them, the ``names`` of their host, dealt over tasks by host and key."""
+    names = dictionary.groupBy("host").agg(F.collect_list(F.struct(*named)).alias("names"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    lines = texts.withColumn("part", F.pmod(F.xxhash64(key), F.lit(HOST_PARTS)).cast("int"))
+    both = lines.unionByName(names.withColumn("part", parts), allowMissingColumns=True)
+    return both.repartition("host", "part").sortWithinPartitions("host", F.col("names").isNull(), key)
+
+
+def _rewritten(texts: DataFrame, dictionary: DataFrame, text: str, key: str, rule: Callable,
+               by_hits: Callable[[DataFrame], DataFrame], until: str | None = None) -> DataFrame:
+    """``texts`` rewritten by ``rule`` in the tasks that hold their host's names, one row per key.
+
+    ``by_hits`` does the same with the result of :func:`with_names`, for hosts with very many names.
+    """
+    dictionary = dictionary.where("host IS NOT NULL AND user_name <> ''")
+    some, names, large = _without_large(texts, dictionary, AUTOMATON_MAX_NAMES)
+    named = [name for name in ("user_name", "pseudonym", "ordinal", *(["since"] if until else []))
+             if name in dictionary.columns]
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in texts.schema)
+    out = _dealt(some.select(*texts.columns), names, named, key).mapInArrow(
+        _rewriter(rule, text, key, until, texts.columns), schema)
+    if large is None:
+        return out
+    others = texts.join(F.broadcast(large), "host", "left_semi").select(*texts.columns).dropDuplicates([key])
+    return out.unionByName(by_hits(with_names(others, dictionary, text, key)).select(*texts.columns))
+
+
 def _replace_longest(text: Column, hits: Column) -> Column:
     """Rewrite ``text`` left to right, replacing at each position the longest hit starting there.
 
@@ -266,17 +362,24 @@ def _replace_longest(text: Column, hits: Column) -> Column:
 
 
 def anonymize_longest(texts: DataFrame, dictionary: DataFrame, text: str = "line", key: str = "line_id",
-                      condition: Callable[[Column], Column] | None = None) -> DataFrame:
+                      condition: Callable[[Column], Column] | None = None, until: str | None = None) -> DataFrame:
     """Rewrite every text in one left-to-right pass, longest known name first at each position.
 
-    Texts without a known name pass through unchanged; every input row gives one output row.
-    ``condition`` gets a hit of :func:`with_names` and tells whether its name is known to the text.
+    Texts without a known name pass through unchanged; every ``key`` gives one output row, and rows that
+    share one are copies. With ``until``, a column of ``texts``, only names whose ``since`` is not after it
+    are known to a text. Any other ``condition`` gets a hit of :func:`with_names` and tells the same.
     """
-    found = with_names(texts, dictionary, text, key)
+    def by_hits(found: DataFrame) -> DataFrame:
+        if until is not None:
+            found = found.withColumn("hits", F.filter("hits", lambda hit: hit["since"] <= F.col(until)))
+        if condition is not None:
+            found = found.withColumn("hits", F.filter("hits", condition))
+        rewritten = F.when(F.size("hits") > 0, _replace_longest(F.col(text), F.col("hits"))).otherwise(F.col(text))
+        return found.withColumn(text, rewritten).drop("hits")
+
     if condition is not None:
-        found = found.withColumn("hits", F.filter("hits", condition))
-    rewritten = F.when(F.size("hits") > 0, _replace_longest(F.col(text), F.col("hits"))).otherwise(F.col(text))
-    return found.withColumn(text, rewritten).drop("hits")
+        return by_hits(with_names(texts.dropDuplicates([key]), dictionary, text, key))
+    return _rewritten(texts, dictionary, text, key, _longest_names, by_hits, until)
 
 
 def _replace_first(text: str) -> Column:
@@ -298,14 +401,18 @@ def anonymize_first_match(texts: DataFrame, dictionary: DataFrame, text: str = "
     of a longer one cuts that longer name apart. Kept for comparison with the default rule.
     With ``keep_names`` the column ``names_before`` lists the known names of the original text.
     """
-    found = with_names(texts, dictionary, text, key)
-    kept = [_distinct_names("hits").alias("names_before")] if keep_names else []
-    others = [name for name in texts.columns if name != text]
-    once = found.select(*others, *kept, _replace_first(text).alias(text))
-    again = with_names(once.withColumn("_again", F.when(F.col(text).contains("su:"), F.col(text))),
-                       dictionary, "_again", key)
-    return again.withColumn(text, F.coalesce(_replace_first("_again"), F.col(text))).select(
-        *texts.columns, *(["names_before"] if keep_names else []))
+    def by_hits(found: DataFrame) -> DataFrame:
+        kept = [_distinct_names("hits").alias("names_before")] if keep_names else []
+        others = [name for name in texts.columns if name != text]
+        once = found.select(*others, *kept, _replace_first(text).alias(text))
+        again = with_names(once.withColumn("_again", F.when(F.col(text).contains("su:"), F.col(text))),
+                           dictionary, "_again", key)
+        return again.withColumn(text, F.coalesce(_replace_first("_again"), F.col(text))).select(
+            *texts.columns, *(["names_before"] if keep_names else []))
+
+    if keep_names:
+        return by_hits(with_names(texts.dropDuplicates([key]), dictionary, text, key))
+    return _rewritten(texts, dictionary, text, key, _first_names, by_hits)
 
 
 def marked_pseudonyms(dictionary: DataFrame) -> DataFrame:

@@ -50,15 +50,15 @@ def add_users(lines: DataFrame, path: str) -> None:
 def anonymize_deliveries(lines: DataFrame, dictionary_path: str, output_path: str) -> None:
     """Rewrite newly delivered ``lines`` and add them to the table at ``output_path``.
 
-    ``lines`` has ``line_id, host, delivery, line`` with one row per ``line_id``, from one delivery or
-    from several that have piled up; deliveries are ordered by name. First their new users join the
+    ``lines`` has ``line_id, host, delivery, line``, from one delivery or from several that have piled up;
+    rows that share a ``line_id`` are copies. Deliveries are ordered by name. First their new users join the
     dictionary. Then every name known up to a line's own delivery is replaced, the longest first, so
     the result does not depend on how many deliveries a run takes. Output of other deliveries stays
     as it is, and that of the same delivery is replaced: running one again changes nothing.
     """
     add_users(lines, dictionary_path)
     dictionary = read_dictionary(lines.sparkSession, dictionary_path).drop("run").persist()
-    (anonymize_longest(lines, dictionary, condition=lambda hit: hit["since"] <= F.col("delivery"))
+    (anonymize_longest(lines, dictionary, until="delivery")
      .select("line_id", "host", "line", "delivery")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(output_path))
     dictionary.unpersist()

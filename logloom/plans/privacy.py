@@ -19,8 +19,8 @@ _TEXT_COLUMNS = ["line_id", "host", "line", "source_id", "file_name", "line_no"]
 
 
 def _texts(logs: DataFrame) -> DataFrame:
-    """One row per line_id."""
-    return logs.select(*_TEXT_COLUMNS).dropDuplicates(["line_id"])
+    """The lines with what their order needs; copies are still there, and dropped where lines are rewritten."""
+    return logs.select(*_TEXT_COLUMNS)
 
 
 def _dictionary(logs: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ FROM s2
 def anonymization_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines where a known name survives the first-match rewrite."""
     logs = load_logs(spark, tables_dir)
-    texts = _texts(logs).select("line_id", "host", "line")
+    texts = _texts(logs).select("line_id", "host", "line").dropDuplicates(["line_id"])
     dictionary = A.marked_pseudonyms(_dictionary(logs))
     rewritten = A.anonymize_first_match(texts, dictionary, keep_names=True)
     return A.leaked_names(texts, rewritten, dictionary).select("line_id", "host", "leaked")

@@ -138,6 +138,11 @@ def test_lines_are_not_cut_up_to_find_names(spark, tables, name):
     assert "posexplode" not in physical_plan(spark, getattr(privacy, name)(spark, tables))
 
 
+def test_lines_are_rewritten_where_names_are_found(spark, tables):
+    from logloom.plans import privacy
+    assert "hits" not in physical_plan(spark, privacy.anonymized_lines(spark, tables))
+
+
 def test_top_k_limits_before_the_shuffle(spark, tables):
     plan = physical_plan(spark, logs.top_error_messages(spark, tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
