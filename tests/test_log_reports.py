@@ -143,6 +143,11 @@ def test_lines_are_rewritten_where_names_are_found(spark, tables):
     assert "hits" not in physical_plan(spark, privacy.anonymized_lines(spark, tables))
 
 
+def test_both_steps_of_the_first_match_rule_take_one_search(spark, tables):
+    from logloom.plans import privacy
+    assert "_again" not in physical_plan(spark, privacy.anonymized_lines_first_match(spark, tables))
+
+
 def test_top_k_limits_before_the_shuffle(spark, tables):
     plan = physical_plan(spark, logs.top_error_messages(spark, tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
