@@ -84,3 +84,12 @@ def test_a_condition_is_checked_beside_the_line(spark):
                                   "line_id bigint, host string, delivery string, line string")
     found = anonymize_longest(lines, names, condition=lambda hit: hit["since"] <= F.col("delivery"))
     assert {row.line_id: row.line for row in found.collect()} == {1: "by user-0a", 2: "by user-1"}
+
+
+def test_copies_of_a_delivered_line_are_written_once(spark):
+    """Made-up lines, each delivered three times."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [(i, "h", "day1", f"line {i}") for i in range(40)] * 3
+    anonymize_deliveries(spark.createDataFrame(lines, "line_id long, host string, delivery string, line string"),
+                         folder + "/names", folder + "/lines")
+    assert sorted(row.line_id for row in spark.read.parquet(folder + "/lines").collect()) == list(range(40))
