@@ -148,6 +148,11 @@ def test_both_steps_of_the_first_match_rule_take_one_search(spark, tables):
     assert "_again" not in physical_plan(spark, privacy.anonymized_lines_first_match(spark, tables))
 
 
+def test_global_pseudonyms_are_put_in_where_names_are_found(spark, tables):
+    from logloom.plans import privacy
+    assert "hits" not in physical_plan(spark, privacy.anonymized_lines_global(spark, tables))
+
+
 def test_top_k_limits_before_the_shuffle(spark, tables):
     plan = physical_plan(spark, logs.top_error_messages(spark, tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
