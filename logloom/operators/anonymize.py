@@ -20,6 +20,7 @@ names that are frequent as a whole are few, and are broadcast.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -210,7 +211,7 @@ def with_names(texts: DataFrame, dictionary: DataFrame, text: str = "line", key:
     dictionary = dictionary.where("host IS NOT NULL AND user_name <> ''")
     named = [name for name in dictionary.columns if name != "host"]
     _, small, large = _without_large(texts, dictionary, max_names)
-    dealt = _dealt(texts, small, named, key)
+    dealt = _dealt(texts, small, F.collect_list(F.struct(*named)), key)
     hit = StructType.fromDDL("pos int, nlen int")
     for name in named:
         hit.add(dictionary.schema[name].name, dictionary.schema[name].dataType)
@@ -240,16 +241,18 @@ def _longest_names(line: str, automaton, until: str | None) -> str:
 
     Of names that carry the time since when they are known, those known ``until`` then count.
     """
-    found = {}
-    for end, (length, pseudonym, _, since) in automaton.iter(line):
-        if since is None or since <= until:
-            # Of the names that start at one place the longest ends last.
-            found[end - length + 1] = end + 1, pseudonym
+    hits = [(end + 1 - len(name), end + 1, pseudonym) for end, (_, name, pseudonym, since) in automaton.iter(line)
+            if since is None or since <= until]
+    if not hits:
+        return line
+    if len(hits) > 1:
+        # Of the names that start at one place the longest ends last.
+        hits = sorted({hit[0]: hit for hit in hits}.values())
     parts, at = [], 0
-    for start in sorted(found):
+    for start, end, pseudonym in hits:
         if start >= at:
-            parts += line[at:start], found[start][1]
-            at = found[start][0]
+            parts += line[at:start], pseudonym
+            at = end
     return "".join(parts) + line[at:]
 
 
@@ -257,16 +260,21 @@ def _first_names(line: str, automaton, until: str | None) -> str:
     """``line`` after the original rule's step, and after a second one if it then contains 'su:'."""
     for step in range(2):
         if step == 0 or "su:" in line:
-            found = [(ordinal, end - length + 1, end + 1, pseudonym)
-                     for end, (length, pseudonym, ordinal, _) in automaton.iter(line)]
+            found = [name for _, name in automaton.iter(line)]
             if found:
-                _, start, end, pseudonym = min(found)
-                line = line.replace(line[start:end], pseudonym)
+                _, name, pseudonym, _ = min(found)
+                line = line.replace(name, pseudonym)
     return line
 
 
+def _values(column: pa.Array) -> list:
+    """The values of a column, several times faster than by ``to_pylist`` if none is null."""
+    # Numbers with nulls among them would become floats.
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _rewriter(rule: Callable, text: str, key: str, until: str | None, columns: list[str]):
-    """A function for ``mapInArrow`` that rewrites texts, which follow the names of their host.
+    """A function for ``mapInArrow`` that rewrites texts, which follow the names of their host, given as JSON.
 
     Texts with the key of the text before them are copies and are dropped.
     """
@@ -275,24 +283,29 @@ def _rewriter(rule: Callable, text: str, key: str, until: str | None, columns: l
 
         known, automaton, last = None, None, None
         for batch in batches:
-            is_text = batch.column("names").is_null().to_pylist()
-            keys, lines = batch.column(key).to_pylist(), batch.column(text).to_pylist()
-            times = batch.column(until).to_pylist() if until else [None] * len(lines)
-            kept, rewritten = [], []
-            for row, (searched, host) in enumerate(zip(is_text, batch.column("host").to_pylist())):
-                if searched:
+            is_text = batch.column("names").is_null()
+            texts, named = batch.select(columns).filter(is_text), batch.filter(batch.column("names").is_valid())
+            hosts, keys, lines = (_values(texts.column(name)) for name in ("host", key, text))
+            times = _values(texts.column(until)) if until else [None] * len(lines)
+            # The names of a host apply from this text on.
+            begins = np.flatnonzero(~np.array(is_text)) - np.arange(len(named))
+            kept, rewritten, row = [], [], 0
+            for end, host, names in zip([*begins.tolist(), len(lines)], [*_values(named.column("host")), None],
+                                        [*_values(named.column("names")), None]):
+                for row in range(row, end):
                     if keys[row] is None or keys[row] != last:
-                        line, has_names = lines[row], automaton is not None and host == known
+                        line, has_names = lines[row], automaton is not None and hosts[row] == known
                         kept.append(row)
                         rewritten.append(rule(line, automaton, times[row]) if line and has_names else line)
                     last = keys[row]
-                elif host != known:
+                row = end
+                if names is not None and host != known:
                     known, automaton = host, ahocorasick.Automaton()
-                    for name in batch.column("names")[row].as_py():
+                    for name in json.loads(names):
                         automaton.add_word(name["user_name"], (
-                            len(name["user_name"]), name["pseudonym"], name.get("ordinal"), name.get("since")))
+                            name.get("ordinal"), name["user_name"], name["pseudonym"], name.get("since")))
                     automaton.make_automaton()
-            out = batch.select(columns).take(pa.array(kept, pa.int64()))
+            out = texts.take(pa.array(kept, pa.int64())) if len(kept) < len(lines) else texts
             yield out.set_column(columns.index(text), text, pa.array(rewritten, out.schema.field(text).type))
 
     return run
@@ -308,13 +321,13 @@ def _without_large(texts: DataFrame, dictionary: DataFrame,
             dictionary.join(F.broadcast(large), "host", "left_anti"), large)
 
 
-def _dealt(texts: DataFrame, dictionary: DataFrame, named: list[str], key: str) -> DataFrame:
+def _dealt(texts: DataFrame, dictionary: DataFrame, names_of_host: Column, key: str) -> DataFrame:
     """Texts and, before them, the ``names`` of their host, dealt over tasks by host and key."""
-    names = dictionary.groupBy("host").agg(F.collect_list(F.struct(*named)).alias("names"))
+    names = dictionary.groupBy("host").agg(names_of_host.alias("names"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
     lines = texts.withColumn("part", F.pmod(F.xxhash64(key), F.lit(HOST_PARTS)).cast("int"))
     both = lines.unionByName(names.withColumn("part", parts), allowMissingColumns=True)
-    return both.repartition("host", "part").sortWithinPartitions("host", F.col("names").isNull(), key)
+    return both.repartition("host", "part").sortWithinPartitions("host", F.col("names").isNull(), key).drop("part")
 
 
 def _rewritten(texts: DataFrame, dictionary: DataFrame, text: str, key: str, rule: Callable,
@@ -328,7 +341,8 @@ def _rewritten(texts: DataFrame, dictionary: DataFrame, text: str, key: str, rul
     named = [name for name in ("user_name", "pseudonym", "ordinal", *(["since"] if until else []))
              if name in dictionary.columns]
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in texts.schema)
-    out = _dealt(some.select(*texts.columns), names, named, key).mapInArrow(
+    # Spark sizes up every column for every row that it hands to Python, which takes long for nested ones.
+    out = _dealt(some.select(*texts.columns), names, F.to_json(F.collect_list(F.struct(*named))), key).mapInArrow(
         _rewriter(rule, text, key, until, texts.columns), schema)
     if large is None:
         return out

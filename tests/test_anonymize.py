@@ -251,3 +251,17 @@ def test_frequent_keys_grow_until_they_are_rare(spark):
     size = F.when(F.col("n_frequent") < 8, F.col("n_frequent") + 1)
     shares = A._lengthened(grams, "rest", frequent).groupBy(F.substring("rest", F.lit(1), size).alias("key")).count()
     assert shares.where("key IS NOT NULL").agg(F.max("count")).first()[0] <= 0.01 * grams.count()
+
+
+@pytest.mark.parametrize("mode", ["all", "first_match"])
+def test_tasks_that_rewrite_lines_get_no_nested_columns(spark, monkeypatch, mode):
+    # Spark sizes up nested columns for every row that goes to Python, which made up half of the time.
+    texts = spark.createDataFrame([(1, "h", "bob met zoë"), (2, "h", None), (3, "other", "bob"), (3, "other", "bob")],
+                                  "line_id long, host string, line string")
+    names = spark.createDataFrame([("h", "bob", 0, "user-0"), ("h", "zoë", 1, "user-1")],
+                                  "host string, user_name string, ordinal long, pseudonym string")
+    given, run = [], type(texts).mapInArrow
+    monkeypatch.setattr(type(texts), "mapInArrow", lambda df, *args: given.append(df.schema) or run(df, *args))
+    lines = {r.line_id: r.line for r in A.anonymize_logs(texts, names, mode).collect()}
+    assert lines == {1: "user-0 met user-1" if mode == "all" else "user-0 met zoë", 2: None, 3: "bob"}
+    assert given and not [f.name for schema in given for f in schema if hasattr(f.dataType, "elementType")]
