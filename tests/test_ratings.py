@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from pyspark.ml.recommendation import ALSModel
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
 from frames import rows
@@ -174,3 +174,15 @@ def test_small_fit_error_is_decided_by_the_repeated_pair(spark):
     joined = R.join_predictions_per_pair(df, pairs)
     weighted = R.squared_error(joined).first()
     assert weighted.n == 9 and abs(weighted.mse - 4 / 9) < 0.01
+
+
+def test_training_sends_factors_to_fewer_blocks_than_tasks(spark, monkeypatch):
+    fitted, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda als, *args: fitted.append(als) or fit(als, *args))
+    ratings = spark.createDataFrame([(user, item, 1 + (user + item) % 5) for user in range(9) for item in range(7)],
+                                    "user_id int, item_id int, rating int")
+    model = recommend.train_als(ratings, max_iter=2)
+    assert (model.userFactors.count(), model.itemFactors.count()) == (9, 7)
+    tasks = spark.sparkContext.defaultParallelism
+    assert tasks > 1 and fitted[0].getNumUserBlocks() <= (tasks + 1) / 2
+    assert fitted[0].getNumItemBlocks() <= (tasks + 3) / 4
