@@ -94,8 +94,9 @@ def anonymized_lines_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     logs = load_logs(spark, tables_dir)
     starts = sessions.session_starts(logs, case_sensitive=True)
-    known = starts.where("user_name <> ''").select("host", "user_name").distinct()
-    dictionary = known.join(A.global_pseudonym_map(starts), "user_name").select(
+    # Kept, as it is read twice and far smaller than the logs.
+    known = starts.where("user_name <> ''").select("host", "user_name").distinct().persist()
+    dictionary = known.join(A.global_pseudonym_map(known), "user_name").select(
         "host", "user_name", "ordinal", "pseudonym").persist(StorageLevel.MEMORY_AND_DISK)
     return A.anonymize_longest(_texts(logs), dictionary).select("line_id", "host", "line")
 

@@ -265,3 +265,11 @@ def test_tasks_that_rewrite_lines_get_no_nested_columns(spark, monkeypatch, mode
     lines = {r.line_id: r.line for r in A.anonymize_logs(texts, names, mode).collect()}
     assert lines == {1: "user-0 met user-1" if mode == "all" else "user-0 met zoë", 2: None, 3: "bob"}
     assert given and not [f.name for schema in given for f in schema if hasattr(f.dataType, "elementType")]
+
+
+def test_global_pseudonyms_come_from_users_that_are_kept(spark, tables, monkeypatch):
+    # Otherwise the logs are searched for session starts a second time.
+    given, make = [], A.global_pseudonym_map
+    monkeypatch.setattr(A, "global_pseudonym_map", lambda starts: given.append(starts) or make(starts))
+    assert privacy.anonymized_lines_global(spark, tables).count() > 0
+    assert [starts.is_cached for starts in given] == [True]
