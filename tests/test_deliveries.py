@@ -93,3 +93,16 @@ def test_copies_of_a_delivered_line_are_written_once(spark):
     anonymize_deliveries(spark.createDataFrame(lines, "line_id long, host string, delivery string, line string"),
                          folder + "/names", folder + "/lines")
     assert sorted(row.line_id for row in spark.read.parquet(folder + "/lines").collect()) == list(range(40))
+
+
+def test_lines_of_a_delivery_are_rewritten_without_nested_columns(spark, monkeypatch):
+    # Spark sizes up nested columns for every row that goes to Python.
+    texts = spark.createDataFrame([(1, "h", "d1", "bob, ann"), (2, "h", "d2", "bob, ann")],
+                                  "line_id long, host string, delivery string, line string")
+    names = spark.createDataFrame([("h", "ann", "user-1", "d2"), ("h", "bob", "user-0", "d1")],
+                                  "host string, user_name string, pseudonym string, since string")
+    given, run = [], type(texts).mapInArrow
+    monkeypatch.setattr(type(texts), "mapInArrow", lambda df, *args: given.append(df.schema) or run(df, *args))
+    lines = {r.line_id: r.line for r in anonymize_longest(texts, names, until="delivery").collect()}
+    assert lines == {1: "user-0, ann", 2: "user-0, user-1"}
+    assert given and not [f.name for schema in given for f in schema if hasattr(f.dataType, "elementType")]
