@@ -21,10 +21,13 @@ names that are frequent as a whole are few, and are broadcast.
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +40,8 @@ KEY_CHARS = 3
 PIECE_CHARS = 64
 # Hosts with at most this many names are searched by an automaton, which a task holds in memory.
 AUTOMATON_MAX_NAMES = 200_000
+# So many names are looked for one after the other, which is faster than an automaton for few.
+FEW_NAMES = 50
 # The lines of a host are dealt over this many tasks.
 HOST_PARTS = 16
 # A key with more than this share of the text positions grows longer.
@@ -211,7 +216,8 @@ def with_names(texts: DataFrame, dictionary: DataFrame, text: str = "line", key:
     dictionary = dictionary.where("host IS NOT NULL AND user_name <> ''")
     named = [name for name in dictionary.columns if name != "host"]
     _, small, large = _without_large(texts, dictionary, max_names)
-    dealt = _dealt(texts, small, F.collect_list(F.struct(*named)), key)
+    dealt = _dealt(texts, small, F.collect_list(F.struct(*named)), key).sortWithinPartitions(
+        "host", F.col("names").isNull(), key)
     hit = StructType.fromDDL("pos int, nlen int")
     for name in named:
         hit.add(dictionary.schema[name].name, dictionary.schema[name].dataType)
@@ -236,35 +242,69 @@ def find_names(texts: DataFrame, dictionary: DataFrame, text: str = "line",
     return with_names(texts, dictionary, text, key, broadcast_max_rows, key_sample).select(key, F.inline("hits"))
 
 
-def _longest_names(line: str, automaton, until: str | None) -> str:
-    """``line`` with the longest name at each position replaced, from left to right.
+def _prepared(names: str) -> tuple[list[tuple], object]:
+    """``ordinal, name, pseudonym, since`` of the names in a JSON text, and an automaton if they are many."""
+    import ahocorasick
 
+    known = {name["user_name"]: (name.get("ordinal"), name["user_name"], name["pseudonym"], name.get("since"))
+             for name in json.loads(names)}
+    if len(known) <= FEW_NAMES:
+        return list(known.values()), None
+    automaton = ahocorasick.Automaton()
+    for name, entry in known.items():
+        automaton.add_word(name, entry)
+    automaton.make_automaton()
+    return [], automaton
+
+
+def _longest_names(lines: list[str | None], names: list[tuple], automaton, until: list | None) -> list[str | None]:
+    """The lines of a host with the longest name at each position replaced, from left to right.
+
+    All lines are searched as one text, and names that reach from one line into the next do not count.
     Of names that carry the time since when they are known, those known ``until`` then count.
     """
-    hits = [(end + 1 - len(name), end + 1, pseudonym) for end, (_, name, pseudonym, since) in automaton.iter(line)
-            if since is None or since <= until]
-    if not hits:
-        return line
-    if len(hits) > 1:
-        # Of the names that start at one place the longest ends last.
-        hits = sorted({hit[0]: hit for hit in hits}.values())
-    parts, at = [], 0
-    for start, end, pseudonym in hits:
-        if start >= at:
-            parts += line[at:start], pseudonym
-            at = end
-    return "".join(parts) + line[at:]
-
-
-def _first_names(line: str, automaton, until: str | None) -> str:
-    """``line`` after the original rule's step, and after a second one if it then contains 'su:'."""
-    for step in range(2):
-        if step == 0 or "su:" in line:
-            found = [name for _, name in automaton.iter(line)]
-            if found:
-                _, name, pseudonym, _ = min(found)
-                line = line.replace(name, pseudonym)
-    return line
+    out, lines = list(lines), [line or "" for line in lines]
+    text, ends = "".join(lines), list(accumulate(map(len, lines)))
+    hits = [] if automaton is None else [(last + 1 - len(name), -len(name), pseudonym, since)
+                                         for last, (_, name, pseudonym, since) in automaton.iter(text)]
+    for _, name, pseudonym, since in names:
+        at = text.find(name)
+        while at >= 0:
+            hits.append((at, -len(name), pseudonym, since))
+            at = text.find(name, at + 1)
+    # In the order of their places, and the longest first of those that start at one place.
+    hits.sort()
+    row, line_end, at, parts = 0, 0, 0, []
+    for start, size, pseudonym, since in hits:
+        if start < at:
+            continue
+        if start >= line_end:
+            if parts:
+                out[row], parts = "".join(parts) + text[at:line_end], []
+            row = bisect_right(ends, start, row)
+            line_end = ends[row]
+            at = line_end - len(lines[row])
+        if start - size <= line_end and (since is None or since <= until[row]):
+            parts += text[at:start], pseudonym
+            at = start - size
+    if parts:
+        out[row] = "".join(parts) + text[at:line_end]
+    return out
+
+
+def _first_names(lines: list[str | None], names: list[tuple], automaton, until: list | None) -> list[str | None]:
+    """The lines of a host after the original rule's step, and after a second one if they then contain 'su:'."""
+    out = []
+    for line in lines:
+        for step in range(2):
+            if line and (step == 0 or "su:" in line):
+                found = ([entry for entry in names if entry[1] in line] if automaton is None
+                         else [entry for _, entry in automaton.iter(line)])
+                if found:
+                    _, name, pseudonym, _ = min(found)
+                    line = line.replace(name, pseudonym)
+        out.append(line)
+    return out
 
 
 def _values(column: pa.Array) -> list:
@@ -278,35 +318,37 @@ def _rewriter(rule: Callable, text: str, key: str, until: str | None, columns: l
 
     Texts with the key of the text before them are copies and are dropped.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
+    def changes(column: pa.Array) -> np.ndarray:
+        """Whether each value but the first differs from the one before; nulls differ from everything."""
+        return pc.fill_null(pc.not_equal(column[1:], column[:-1]), True).to_numpy(zero_copy_only=False)
 
-        known, automaton, last = None, None, None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The names of hosts, with their place. Texts of the last place's hosts may go on in the next batch.
+        known, names, last, given = None, None, None, {}
         for batch in batches:
-            is_text = batch.column("names").is_null()
-            texts, named = batch.select(columns).filter(is_text), batch.filter(batch.column("names").is_valid())
-            hosts, keys, lines = (_values(texts.column(name)) for name in ("host", key, text))
-            times = _values(texts.column(until)) if until else [None] * len(lines)
-            # The names of a host apply from this text on.
-            begins = np.flatnonzero(~np.array(is_text)) - np.arange(len(named))
-            kept, rewritten, row = [], [], 0
-            for end, host, names in zip([*begins.tolist(), len(lines)], [*_values(named.column("host")), None],
-                                        [*_values(named.column("names")), None]):
-                for row in range(row, end):
-                    if keys[row] is None or keys[row] != last:
-                        line, has_names = lines[row], automaton is not None and hosts[row] == known
-                        kept.append(row)
-                        rewritten.append(rule(line, automaton, times[row]) if line and has_names else line)
-                    last = keys[row]
-                row = end
-                if names is not None and host != known:
-                    known, automaton = host, ahocorasick.Automaton()
-                    for name in json.loads(names):
-                        automaton.add_word(name["user_name"], (
-                            name.get("ordinal"), name["user_name"], name["pseudonym"], name.get("since")))
-                    automaton.make_automaton()
-            out = texts.take(pa.array(kept, pa.int64())) if len(kept) < len(lines) else texts
-            yield out.set_column(columns.index(text), text, pa.array(rewritten, out.schema.field(text).type))
+            named = batch.filter(batch.column("names").is_valid())
+            given.update(zip(_values(named.column("host")),
+                             zip(_values(named.column("place")), named.column("names"))))
+            texts = batch.select(columns).filter(batch.column("names").is_null())
+            if len(texts):
+                keys = texts.column(key)
+                first, last = last, keys[-1].as_py()
+                kept = np.append(keys[0].as_py() is None or keys[0].as_py() != first, changes(keys))
+                texts = texts if kept.all() else texts.filter(pa.array(kept))
+            if len(texts):
+                lines, hosts = _values(texts.column(text)), texts.column("host")
+                times = _values(texts.column(until)) if until else None
+                starts = [0, *(np.flatnonzero(changes(hosts)) + 1).tolist()]
+                for start, end, host in zip(starts, [*starts[1:], len(lines)], _values(hosts.take(pa.array(starts)))):
+                    if host != known:
+                        known, names = host, _prepared(given[host][1].as_py()) if host in given else None
+                    if names is not None:
+                        lines[start:end] = rule(lines[start:end], *names, times and times[start:end])
+                texts = texts.set_column(columns.index(text), text, pa.array(lines, texts.schema.field(text).type))
+            if given:
+                reached = max(place for place, _ in given.values())
+                given = {host: entry for host, entry in given.items() if entry[0] == reached}
+            yield texts
 
     return run
 
@@ -322,12 +364,12 @@ def _without_large(texts: DataFrame, dictionary: DataFrame,
 
 
 def _dealt(texts: DataFrame, dictionary: DataFrame, names_of_host: Column, key: str) -> DataFrame:
-    """Texts and, before them, the ``names`` of their host, dealt over tasks by host and key."""
+    """Texts and the ``names`` of their host, dealt over tasks by host and key, in no order."""
     names = dictionary.groupBy("host").agg(names_of_host.alias("names"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
     lines = texts.withColumn("part", F.pmod(F.xxhash64(key), F.lit(HOST_PARTS)).cast("int"))
     both = lines.unionByName(names.withColumn("part", parts), allowMissingColumns=True)
-    return both.repartition("host", "part").sortWithinPartitions("host", F.col("names").isNull(), key).drop("part")
+    return both.repartition("host", "part").drop("part")
 
 
 def _rewritten(texts: DataFrame, dictionary: DataFrame, text: str, key: str, rule: Callable,
@@ -342,8 +384,13 @@ def _rewritten(texts: DataFrame, dictionary: DataFrame, text: str, key: str, rul
              if name in dictionary.columns]
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in texts.schema)
     # Spark sizes up every column for every row that it hands to Python, which takes long for nested ones.
-    out = _dealt(some.select(*texts.columns), names, F.to_json(F.collect_list(F.struct(*named))), key).mapInArrow(
-        _rewriter(rule, text, key, until, texts.columns), schema)
+    dealt = _dealt(some.select(*texts.columns), names, F.to_json(F.collect_list(F.struct(*named))), key)
+    # One number, a hash of the host above one of the key, settles nearly every comparison of two rows. Names
+    # have 0 below, so they stand before the texts of their host and of any other host with that hash.
+    below = F.when(F.col("names").isNull(), F.shiftrightunsigned(F.xxhash64(key), 33) + 1).otherwise(0)
+    out = (dealt.withColumn("place", F.shiftleft(F.hash("host").cast("bigint"), 32) + below)
+           .sortWithinPartitions("place", "host", key)
+           .mapInArrow(_rewriter(rule, text, key, until, texts.columns), schema))
     if large is None:
         return out
     others = texts.join(F.broadcast(large), "host", "left_semi").select(*texts.columns).dropDuplicates([key])

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import is_session_start, session_user
+from logloom.functions.text import SESSION_USER_PATTERN, is_session_start
 from logloom.operators.anonymize import PSEUDONYM_PREFIX, anonymize_longest
 from logloom.operators.numbering import number_in_groups
 
@@ -36,8 +36,11 @@ def add_users(lines: DataFrame, path: str) -> None:
     The new entries appear all at once, so a run that fails can be repeated.
     """
     known = read_dictionary(lines.sparkSession, path)
+    # A line has one name or none. Taking them as a list matches each line once, and the few distinct rows
+    # are found by hashing, while the least of many texts would need all of them sorted.
+    names = F.regexp_extract_all("line", F.lit(SESSION_USER_PATTERN), F.lit(1))
     found = (lines.where(is_session_start("line", case_sensitive=True))
-             .select("host", session_user("line").alias("user_name"), "delivery").where("user_name <> ''")
+             .select("host", F.explode(names).alias("user_name"), "delivery").distinct()
              .groupBy("host", "user_name").agg(F.min("delivery").alias("since"))
              .join(known.select("host", "user_name"), ["host", "user_name"], "left_anti"))
     taken = known.groupBy("host").agg((F.max("ordinal") + 1).alias("taken"))

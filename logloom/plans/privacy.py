@@ -132,7 +132,7 @@ def anonymize_new_deliveries(spark: SparkSession, tables_dir: str, dictionary_di
     output_dir = output_dir or run_dir(spark, "anonymized-deliveries")
     lines = _texts(load_logs(spark, tables_dir)).select(
         "line_id", "host", F.col("file_name").alias("delivery"), "line")
-    newest = lines.agg(F.max("delivery")).first()[0]
+    newest = lines.select("delivery").distinct().agg(F.max("delivery")).first()[0]
     for arrived in (F.col("delivery") < newest, F.col("delivery") == newest):
         anonymize_deliveries(lines.where(arrived), dictionary_dir, output_dir)
     return spark.read.schema("line_id bigint, host string, line string, delivery string").parquet(

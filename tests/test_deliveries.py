@@ -4,9 +4,11 @@ import os
 import re
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.operators import anonymize
 from logloom.operators.anonymize import anonymize_longest
 from logloom.operators.deliveries import anonymize_deliveries, read_dictionary
 from logloom.plans import privacy
@@ -106,3 +108,25 @@ def test_lines_of_a_delivery_are_rewritten_without_nested_columns(spark, monkeyp
     lines = {r.line_id: r.line for r in anonymize_longest(texts, names, until="delivery").collect()}
     assert lines == {1: "user-0, ann", 2: "user-0, user-1"}
     assert given and not [f.name for schema in given for f in schema if hasattr(f.dataType, "elementType")]
+
+
+@pytest.mark.parametrize("few", [0, 50])
+def test_hosts_that_share_a_place_keep_their_own_names(monkeypatch, few):
+    """Made-up lines of two hosts whose hashes are equal, so that their lines are mixed, in several batches."""
+    monkeypatch.setattr(anonymize, "FEW_NAMES", few)
+    columns = ["line_id", "host", "delivery", "line", "names", "place"]
+    names = {"g": '[{"user_name": "ann", "pseudonym": "user-0", "since": "d1"}]',
+             "h": '[{"user_name": "anna", "pseudonym": "user-0", "since": "d2"},'
+                  ' {"user_name": "ann", "pseudonym": "user-1", "since": "d1"}]'}
+    rows = [(None, host, None, None, text, 0) for host, text in names.items()]
+    rows += [(1, "g", "d1", "anna", None, 1), (2, "h", "d1", "anna", None, 2), (2, "h", "d1", "anna", None, 2),
+             (3, "g", "d2", "by an", None, 3), (4, "g", "d2", "na, ann", None, 4), (5, "h", "d2", "", None, 5),
+             (6, "h", "d2", "annanna ann", None, 6), (7, "h", "d2", None, None, 7), (8, "f", "d2", "ann", None, 8)]
+    schema = pa.schema([(name, pa.int64() if name in ("line_id", "place") else pa.string()) for name in columns])
+    table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
+    for size in (1, 2, 3, len(rows)):
+        run = anonymize._rewriter(anonymize._longest_names, "line", "line_id", "delivery", columns[:4])
+        found = pa.Table.from_batches(list(run(iter(table.to_batches(max_chunksize=size)))))
+        assert list(zip(*(found.column(name).to_pylist() for name in ("line_id", "line")))) == [
+            (1, "user-0a"), (2, "user-1a"), (3, "by an"), (4, "na, user-0"), (5, ""),
+            (6, "user-0nna user-1"), (7, None), (8, "ann")]
